@@ -17,6 +17,7 @@ from carebridge.operators import cohort
 from carebridge.operators.common import persons
 from carebridge.operators.demographics import current_demographics
 from carebridge.operators.registry import home_keys
+from carebridge.plans.sql_parts import patient_ctes, patient_index_select, patient_index_sql, with_ctes
 from carebridge.sources.store import tables
 
 DEFAULT_AS_OF = "2022-04-01"
@@ -27,6 +28,21 @@ PATIENT_COLUMNS = (
     "distrito", "bairro", "ponto_referencia", "consentimento", "data_inicio_tarv", "location_uuid",
 )
 
+# Reference SQL (DuckDB) at the default parameters.
+PATIENT_INDEX_SQL = patient_index_sql(DEFAULT_AS_OF)
+PATIENT_EXTRACT_SQL = with_ctes(patient_ctes(DEFAULT_AS_OF) + [("idx", patient_index_select(DEFAULT_AS_OF))], """
+SELECT patientid AS patient_id, identifier AS "NID", full_name AS "NomeCompleto", given_name, middle_name, gender,
+       family_name, strftime(birth_date, '%d/%m/%Y') AS birthdate, idade_actual,
+       strftime(data_inicio_tarv, '%d/%m/%Y') AS data_inicio, distrito AS "Distrito", address2 AS "Padministrativo",
+       address6 AS "Localidade", bairro AS "Bairro", ponto_referencia AS "PontoReferencia", telefone,
+       activo_33_dia AS estado, programa_tarv AS state, CASE WHEN dead = 1 THEN '1' ELSE '' END AS death,
+       cause_of_death, strftime(death_date, '%d/%m/%Y') AS death_date, uuid, location_uuid AS location
+FROM idx""")
+PATIENTS_BY_SITE_SQL = with_ctes(patient_ctes(DEFAULT_AS_OF) + [("idx", patient_index_select(DEFAULT_AS_OF))], """
+SELECT patientid, uuid, full_name, birth_date, gender, idade_actual, programa_tarv, activo_33_dia, dead, identifier,
+       data_inicio_tarv, location_uuid
+FROM idx WHERE location_uuid = (SELECT min(uuid) FROM home)""")
+
 EXTRACT_COLUMNS = (
     "patient_id", "NID", "NomeCompleto", "given_name", "middle_name", "gender", "family_name", "birthdate",
     "idade_actual", "data_inicio", "Distrito", "Padministrativo", "Localidade", "Bairro", "PontoReferencia",

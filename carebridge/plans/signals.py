@@ -6,10 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carebridge.codebook import DEFAULT_CODEBOOK, Codebook
 from carebridge.operators import cohort, demographics
+from carebridge.plans.sql_parts import APPOINTMENT, DEATH, DEMOGRAPHICS, EXIT, HOME, START, with_ctes
 from carebridge.sources.store import tables
 
 DEFAULT_AS_OF = "2022-04-01"
 
+# Reference SQL (DuckDB) at the default parameters.
+ART_START_DATE_SQL = with_ctes([("home", HOME)], START.format(as_of=DEFAULT_AS_OF))
+LATEST_APPOINTMENT_SQL = with_ctes([("home", HOME)], APPOINTMENT.format(as_of=DEFAULT_AS_OF, grace=28))
+OPEN_EXIT_STATE_SQL = with_ctes([("home", HOME)], EXIT.format(as_of=DEFAULT_AS_OF))
+CAUSE_OF_DEATH_SQL = DEATH
+CURRENT_DEMOGRAPHICS_SQL = DEMOGRAPHICS
+
 
 def art_start_date(spark: SparkSession, store, as_of=DEFAULT_AS_OF, book: Codebook = DEFAULT_CODEBOOK) -> DataFrame:
     """Each patient's therapy start date (start_ts) and the signal that set it (start_source)."""
