@@ -58,7 +58,8 @@ def patient_profile(src, as_of=DEFAULT_AS_OF, book: Codebook = DEFAULT_CODEBOOK,
     keys = ["site", "patient_id"]
     sig = cohort.patient_signals(src, as_of, book, home=home)
     sig = cohort.with_retention(cohort.with_start(sig), as_of, grace, book)
-    cohort_rows = sig.where(F.col("start_ts").isNotNull()).select(*keys, "start_ts", "status")
+    cohort_rows = sig.where(F.col("start_ts").isNotNull()).select(
+        *keys, "start_ts", "start_source", "next_ts", "days_late", "status")
     people = persons(src, columns=("uuid", "gender", "birthdate"))
     demo = current_demographics(src, phone=extract, book=book).withColumnRenamed("person_id", "patient_id")
     exits = cohort.open_exit_state(src, as_of, book, home=home).select(*keys, F.col("label").alias("exit_label"))
