@@ -118,7 +118,7 @@ def conform_patient(staged: DataFrame) -> DataFrame:
     """Map the staged extract onto the index columns: parse the text dates, turn the death flag into 0/1, set an
     empty consent and drop the phone and extra address fields."""
     def parse(c):
-        return F.try_to_date(F.col(c), F.lit(PATIENT_DATE_FORMAT))
+        return F.try_to_date(F.col(c), PATIENT_DATE_FORMAT)
     return staged.select(
         F.col("patient_id").alias("patientid"), "uuid", "given_name", "middle_name", "family_name",
         F.col("NomeCompleto").alias("full_name"), parse("birthdate").alias("birth_date"), "gender",
