@@ -156,3 +156,29 @@ def cause_of_death(src: SourceTables, book: Codebook = DEFAULT_CODEBOOK) -> Data
         F.count_distinct("obs_id").alias("records"))
     return per_person.select("site", "person_id", "d.cause", F.to_date("d.obs_datetime").alias("death_date"),
                              F.col("d.uuid").alias("obs_uuid"), "records")
+
+
+def start_evidence(src: SourceTables, book: Codebook = DEFAULT_CODEBOOK) -> DataFrame:
+    """Every start-date evidence value (site, patient_id, ts) without a cutoff, for live patients.
+
+    A cohort as of date d holds exactly the patients whose earliest evidence value is at or before d, since
+    each signal's cutoff applies to the value it contributes."""
+    far = "9999-12-31"
+    sig = patient_signals(src, far, book, appointment=False)
+    # One row per patient with the four signal minima; their least is the earliest evidence.
+    return sig.select("site", "patient_id", F.least("s1", "s2", "s3", "s4").alias("ts"))
+
+
+def appointment_events(src: SourceTables, book: Codebook = DEFAULT_CODEBOOK) -> DataFrame:
+    """Booked consultation or pickup dates with the time of their encounter (site, patient_id,
+    encounter_datetime, value_datetime), under the same conditions as the latest appointment, without a
+    cutoff."""
+    home = home_keys(src, book)
+    enc = home_encounters(src, home, book.appointment_types).select(
+        "site", "encounter_id", "patient_id", "encounter_datetime")
+    obs = (src["obs"].where((F.col("voided") == 0)
+                            & F.col("concept_id").isin(book.next_visit_concept, book.next_pickup_concept)
+                            & F.col("value_datetime").isNotNull())
+           .select("site", "encounter_id", "value_datetime"))
+    ev = enc.join(obs, ["site", "encounter_id"]).select("site", "patient_id", "encounter_datetime", "value_datetime")
+    return ev.join(patient_keys(src), ["site", "patient_id"], "left_semi")

@@ -263,3 +263,67 @@ def location_coverage(spark: SparkSession, store, book: Codebook = DEFAULT_CODEB
     j = per.join(home, "site", "left")
     return j.select("site", "location_id", "encounters", "patients",
                     F.coalesce(F.col("location_id") == F.col("home_id"), F.lit(False)).alias("is_home"))
+
+
+def retention_series(spark: SparkSession, store, first="2021-01-01", last="2022-04-01",
+                     grace_days: int = 28, book: Codebook = DEFAULT_CODEBOOK) -> DataFrame:
+    """Cohort size and active count per site on the first day of each month from ``first`` to ``last``, each
+    as if the index had been computed on that day.
+
+    Instead of recomputing the cohort once per month, each piece of evidence is turned into the range of months
+    it affects: a patient belongs to the cohort from the first month start on or after their earliest start
+    evidence, and a booked date keeps a patient active from the month start after its encounter up to the
+    booked date plus the grace period. The months are then counted, so the cost does not grow with the number
+    of months times the history.
+    """
+    src = tables(spark, store)
+    lo, hi = date_lit(first), date_lit(last)
+
+    def ceil_day(ts):
+        d = F.to_date(ts)
+        return F.when(ts == d.cast("timestamp_ntz"), d).otherwise(F.date_add(d, 1))
+
+    def month_on_or_after(d):
+        m = F.trunc(d, "month")
+        return F.greatest(F.when(m == d, m).otherwise(F.add_months(m, 1)), lo)
+
+    entry = (cohort.start_evidence(src, book).groupBy("site", "patient_id")
+             .agg(F.min("ts").alias("e"))
+             .select("site", "patient_id", month_on_or_after(ceil_day(F.col("e"))).alias("from_month"))
+             .where(F.col("from_month") <= hi))
+    entered = entry.groupBy("site", "from_month").agg(F.count(F.lit(1)).alias("n"))
+    months = (entered.groupBy("site").agg(F.min("from_month").alias("m0"))
+              .select("site", F.explode(F.sequence("m0", hi, F.expr("INTERVAL 1 MONTH"))).alias("as_of")))
+    w = Window.partitionBy("site").orderBy("as_of").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sizes = (months.join(entered.withColumnRenamed("from_month", "as_of"), ["site", "as_of"], "left")
+             .withColumn("cohort", F.sum(F.coalesce("n", F.lit(0))).over(w).cast("long"))
+             .select("site", "as_of", "cohort"))
+    events = cohort.appointment_events(src, book)
+    first_month = month_on_or_after(ceil_day(F.col("encounter_datetime")))
+    last_month = F.least(F.trunc(F.date_add(F.to_date("value_datetime"), grace_days), "month"), hi)
+    active_months = (events.select("site", "patient_id", first_month.alias("m1"), last_month.alias("m2"))
+                     .where(F.col("m1") <= F.col("m2"))
+                     .select("site", "patient_id",
+                             F.explode(F.sequence("m1", "m2", F.expr("INTERVAL 1 MONTH"))).alias("as_of"))
+                     .distinct())
+    active_months = active_months.join(entry, ["site", "patient_id"]).where(
+        (F.col("as_of") >= F.col("from_month")) & (F.col("as_of") <= hi))
+    active = active_months.groupBy("site", "as_of").agg(F.count(F.lit(1)).alias("active"))
+    out = sizes.join(active, ["site", "as_of"], "left")
+    return out.select("site", "as_of", "cohort", F.coalesce("active", F.lit(0)).cast("long").alias("active")) \
+        .where(F.col("cohort") >= 1)
+
+
+def chart_review_sample(spark: SparkSession, store, as_of=DEFAULT_AS_OF, per_site: int = 20, seed: int = 17,
+                        book: Codebook = DEFAULT_CODEBOOK) -> DataFrame:
+    """A repeatable uniform random sample of ``per_site`` index rows per site.
+
+    Each row gets a pseudo-random key from a hash of the seed and the row's identity; the lowest keys per site
+    are kept. The per-site limit is planned as a window group limit, so every task keeps only its own top
+    rows before the shuffle and a large site never gathers all its rows in one task.
+    """
+    idx = patient_master(spark, store, as_of, book)
+    key = F.xxhash64(F.lit(seed), F.col("location_uuid"), F.col("patientid"), F.col("uuid"))
+    w = Window.partitionBy("location_uuid").orderBy(key, "patientid")
+    return (idx.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= per_site)
+            .select("location_uuid", "patientid", "uuid", "full_name", "activo_33_dia"))
