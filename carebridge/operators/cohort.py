@@ -27,7 +27,8 @@ def home_encounters(src: SourceTables, home: DataFrame, types) -> DataFrame:
 
 
 def patient_signals(src: SourceTables, as_of, book: Codebook = DEFAULT_CODEBOOK, *,
-                    start: bool = True, appointment: bool = True, home: DataFrame | None = None) -> DataFrame:
+                    start: bool = True, appointment: bool = True, home: DataFrame | None = None,
+                    restrict: bool = True) -> DataFrame:
     """One row per (site, patient_id) with any start or appointment evidence up to ``as_of``.
 
     Columns s1..s4 are the earliest timestamps of the four start signals (regimen answer, recorded start date,
@@ -82,6 +83,8 @@ def patient_signals(src: SourceTables, as_of, book: Codebook = DEFAULT_CODEBOOK,
     if appointment:
         aggs.append(F.max("next_ts").alias("next_ts"))
     per_patient = rows.groupBy("site", "patient_id").agg(*aggs)
+    if not restrict:
+        return per_patient
     return per_patient.join(patient_keys(src), ["site", "patient_id"], "left_semi")
 
 
@@ -118,7 +121,7 @@ def latest_appointment(src: SourceTables, as_of="2022-04-01", grace_days: int |
 
 
 def open_exit_state(src: SourceTables, as_of="2022-04-01", book: Codebook = DEFAULT_CODEBOOK,
-                    home: DataFrame | None = None) -> DataFrame:
+                    home: DataFrame | None = None, restrict: bool = True) -> DataFrame:
     """Each patient's open exit state (no end date, started by ``as_of``) in the therapy program at the home
     location; the latest start wins, then the highest state id."""
     home = home if home is not None else home_keys(src, book)
@@ -131,7 +134,8 @@ def open_exit_state(src: SourceTables, as_of="2022-04-01", book: Codebook = DEFA
                      & F.col("end_date").isNull() & (F.col("start_date") <= date_lit(as_of))))
     best = states.groupBy("site", "patient_id").agg(
         F.max(F.struct("start_date", "patient_state_id", "state", "patient_program_id")).alias("b"))
-    best = best.join(patient_keys(src), ["site", "patient_id"], "left_semi")
+    if restrict:
+        best = best.join(patient_keys(src), ["site", "patient_id"], "left_semi")
     return best.select("site", "patient_id", "b.state",
                        state_label(F.col("b.state"), book, book.exit_states).alias("label"),
                        "b.start_date", "b.patient_program_id")
@@ -143,9 +147,9 @@ def cause_of_death(src: SourceTables, book: Codebook = DEFAULT_CODEBOOK) -> Data
     The earliest record wins, then the lowest obs id. The concept dictionary is a fixed-size lookup and is
     broadcast.
     """
+    # The concept dictionary holds each name once per site (a fixed-size lookup).
     names = (src["concept_name"].where(F.col("locale") == book.death_name_locale)
-             .select("site", F.col("concept_name_id").alias("value_coded_name_id"), F.col("name").alias("cause"))
-             .distinct())
+             .select("site", F.col("concept_name_id").alias("value_coded_name_id"), F.col("name").alias("cause")))
     deaths = (src["obs"]
               .where((F.col("concept_id") == book.cause_of_death_concept) & (F.col("voided") == 0)
                      & F.col("value_coded_name_id").isNotNull())

@@ -36,9 +36,32 @@ def home_locations(src: SourceTables, book: Codebook = DEFAULT_CODEBOOK) -> Data
     return best.select("site", "home.location_id", "home.name", "home.description", "home.uuid")
 
 
+def local_table(spark, rows, schema) -> DataFrame:
+    """A small DataFrame of literal rows, planned on the JVM (no Python worker is needed to read it)."""
+    if not rows:
+        return spark.createDataFrame([], schema)
+    structs = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, schema.fields)])
+               for row in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))
+
+
+def home_table(src: SourceTables, book: Codebook = DEFAULT_CODEBOOK) -> DataFrame:
+    """The home locations as a local table, resolved once per set of source tables.
+
+    The result has at most one row per site and the site lookups do not grow with the data, so it is
+    gathered once and embedded in every plan that needs it (a broadcast of a few dozen rows), instead of
+    re-running the lookup join in each of them.
+    """
+    key = f"home:{book.default_location_property}"
+    if key not in src.memo:
+        homes = home_locations(src, book)
+        src.memo[key] = local_table(src.spark, homes.collect(), homes.schema)
+    return src.memo[key]
+
+
 def home_keys(src: SourceTables, book: Codebook = DEFAULT_CODEBOOK) -> DataFrame:
     """(site, location_id, location_uuid) of each home location, marked for broadcast: one row per site."""
-    return F.broadcast(home_locations(src, book).select(
+    return F.broadcast(home_table(src, book).select(
         "site", "location_id", F.col("uuid").alias("location_uuid")))
 
 

@@ -56,13 +56,15 @@ def patient_profile(src, as_of=DEFAULT_AS_OF, book: Codebook = DEFAULT_CODEBOOK,
     grace = book.grace_days if grace_days is None else grace_days
     home = home_keys(src, book)
     keys = ["site", "patient_id"]
-    sig = cohort.patient_signals(src, as_of, book, home=home)
+    # Signals and exit states skip their own live-patient check: the inner join with live patients below does it.
+    sig = cohort.patient_signals(src, as_of, book, home=home, restrict=False)
     sig = cohort.with_retention(cohort.with_start(sig), as_of, grace, book)
     cohort_rows = sig.where(F.col("start_ts").isNotNull()).select(
         *keys, "start_ts", "start_source", "next_ts", "days_late", "status")
-    people = persons(src, columns=("uuid", "gender", "birthdate"))
+    people = persons(src, patient=True, columns=("uuid", "gender", "birthdate"))
     demo = current_demographics(src, phone=extract, book=book).withColumnRenamed("person_id", "patient_id")
-    exits = cohort.open_exit_state(src, as_of, book, home=home).select(*keys, F.col("label").alias("exit_label"))
+    exits = cohort.open_exit_state(src, as_of, book, home=home, restrict=False).select(
+        *keys, F.col("label").alias("exit_label"))
     deaths = cohort.cause_of_death(src, book).withColumnRenamed("person_id", "patient_id").select(
         *keys, "cause", "death_date")
     df = (cohort_rows.join(people, keys)

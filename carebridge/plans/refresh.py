@@ -278,3 +278,71 @@ def patient_master_refresh(spark: SparkSession, store, target_root: str | None =
     schema = patient_master(spark, src, as_of, book).schema
     report = load_patients(spark, src, target_root, as_of, book)
     return central.read_table(spark, report.table_path, schema).select(*PATIENT_COLUMNS)
+
+
+def merge_site_extract(spark: SparkSession, new: DataFrame, table_path: str,
+                       site_column: str = central.SITE_COLUMN) -> DataFrame:
+    """Merge a new extract into a central table site by site: the extract's sites are replaced whole, all
+    other site partitions stay untouched. Returns the table."""
+    central.replace_sites(new, table_path, site_column)
+    return central.read_table(spark, table_path, new.schema).select(*new.columns)
+
+
+def replace_by_patient(old: DataFrame, new: DataFrame, refreshed_patients: DataFrame,
+                       key: str = "patient_uuid") -> DataFrame:
+    """For a table without a site column: drop the old rows of the refreshed sites' indexed patients, then add
+    the new rows. Other patients' rows are kept as they were."""
+    kept = old.join(refreshed_patients.select(key).distinct(), key, "left_anti")
+    return kept.unionByName(new.select(*old.columns))
+
+
+def changed_sites(spark: SparkSession, store, since, state_path: str | None = None) -> DataFrame:
+    """Per site with a home location: whether encounter or obs rows were created at or after ``since``."""
+    src = tables(spark, store)
+    since_ts = F.lit(since).cast("timestamp_ntz")
+    enc = src["encounter"].where(F.col("date_created") >= since_ts).select("site")
+    obs = src["obs"].where(F.col("date_created") >= since_ts).select("site")
+    touched = enc.unionByName(obs).distinct().withColumn("changed", F.lit(True))
+    homes = home_keys(src, DEFAULT_CODEBOOK).select("site")
+    return homes.join(touched, "site", "left").select(
+        "site", F.coalesce("changed", F.lit(False)).alias("changed"))
+
+
+INCREMENTAL_JOBS = ("visit_refresh", "drug_pickup_refresh", "viral_load_refresh", "program_history_refresh")
+
+
+def incremental_refresh(spark: SparkSession, store, target_root: str, book: Codebook = DEFAULT_CODEBOOK) -> DataFrame:
+    """Refresh the four fact tables only for sites whose encounter or obs rows changed since the last run.
+
+    The last change time seen per site (the greatest date_created of its encounter and obs rows) is kept in
+    ``_state/last_change``; a site whose latest change time moved on is re-extracted and its partitions are
+    replaced, every other site is left as it is. Returns one row per site with a home location: changed and
+    refreshed.
+    """
+    src = tables(spark, store)
+    homes = home_keys(src, book).select("site", "location_uuid")
+    enc = src["encounter"].select("site", "date_created")
+    obs = src["obs"].select("site", "date_created")
+    latest = (enc.unionByName(obs).groupBy("site").agg(F.max("date_created").alias("last_change"))
+              .join(homes.select("site"), "site", "right"))
+    state_path = os.path.join(target_root, "_state", "last_change")
+    if central.exists(spark, state_path):
+        seen = central.read_table(spark, state_path).select("site", F.col("last_change").alias("seen"))
+    else:
+        seen = spark.createDataFrame([], "site string, seen timestamp_ntz")
+    status = latest.join(seen, "site", "left").select(
+        "site", "last_change",
+        (F.col("last_change").isNotNull()
+         & (F.col("seen").isNull() | (F.col("last_change") > F.col("seen")))).alias("changed"))
+    status = src.spark.createDataFrame(status.collect(), status.schema)  # one row per site
+    todo = status.where("changed").join(homes, "site").select("location_uuid")
+    for job in INCREMENTAL_JOBS:
+        table, build = FACT_JOBS[job]
+        extract = build(src, book).join(F.broadcast(todo), "location_uuid", "left_semi")
+        staged, staged_path = _stage(spark, extract, target_root, table)
+        central.replace_sites(staged, central.table_path(target_root, table), sort_by=("patient_uuid",))
+        _delete(spark, staged_path)
+    status.select("site", "last_change").coalesce(1).write.mode("overwrite").parquet(state_path + "_next")
+    central.read_table(spark, state_path + "_next").write.mode("overwrite").parquet(state_path)
+    _delete(spark, state_path + "_next")
+    return status.select("site", "changed", F.col("changed").alias("refreshed"))

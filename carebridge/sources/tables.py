@@ -25,6 +25,7 @@ class SourceTables:
         self.spark = spark
         self.root = root
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self.memo: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         if self.root is None:
@@ -40,7 +41,10 @@ class SourceTables:
 
     def with_frames(self, **frames: DataFrame) -> "SourceTables":
         """A copy where the named tables are replaced by the given DataFrames."""
-        return SourceTables(self.spark, self.root, {**self._frames, **frames})
+        replaced = SourceTables(self.spark, self.root, {**self._frames, **frames})
+        if not set(frames) & {"clinic_location", "global_property"}:
+            replaced.memo.update(self.memo)
+        return replaced
 
     def filtered(self, **conditions) -> "SourceTables":
         """A copy where the named tables keep only rows meeting a Column condition."""
