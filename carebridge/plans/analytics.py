@@ -14,6 +14,7 @@ from carebridge.codebook import DEFAULT_CODEBOOK, Codebook
 from carebridge.functions.dates import date_lit, month_start
 from carebridge.operators import cohort, facts
 from carebridge.plans.patient_index import patient_master, patient_profile
+from carebridge.plans.sql_parts import APPOINTMENT, DEATH, HOME, START, fact_ctes, index_ctes, with_ctes
 from carebridge.sources.store import tables
 
 DEFAULT_AS_OF = "2022-04-01"
@@ -73,7 +74,8 @@ def start_cohort_outcomes(spark: SparkSession, store, as_of=DEFAULT_AS_OF,
     idx = patient_master(spark, store, as_of, book)
     dead = F.col("dead") == 1
     active = (F.col("activo_33_dia") == book.active_label) & ~dead & F.col("programa_tarv").isNull()
-    transferred = ~dead & (F.col("programa_tarv") == book.state_labels[book.transfer_out_state])
+    transferred = ~dead & F.coalesce(F.col("programa_tarv") == book.state_labels[book.transfer_out_state],
+                                     F.lit(False))
     return idx.groupBy("location_uuid", F.year("data_inicio_tarv").alias("start_year")).agg(
         F.count(F.lit(1)).alias("started"),
         _count_if(active).alias("active"),
@@ -327,3 +329,129 @@ def chart_review_sample(spark: SparkSession, store, as_of=DEFAULT_AS_OF, per_sit
     w = Window.partitionBy("location_uuid").orderBy(key, "patientid")
     return (idx.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= per_site)
             .select("location_uuid", "patientid", "uuid", "full_name", "activo_33_dia"))
+
+
+# Reference SQL (DuckDB) at the default parameters, used by the tests.
+
+COHORT_STATUS_BY_SITE_SQL = with_ctes(index_ctes(), """
+SELECT location_uuid, count(*) AS patients,
+       count(*) FILTER (WHERE activo_33_dia = 'ACTIVO EM TARV') AS active,
+       count(*) FILTER (WHERE activo_33_dia = 'ABANDONO NAO NOTIFICADO') AS lost,
+       count(*) FILTER (WHERE dead = 1) AS dead,
+       count(*) FILTER (WHERE programa_tarv IS NOT NULL) AS exit_state,
+       count(*) FILTER (WHERE activo_33_dia = 'ACTIVO EM TARV' AND dead = 0 AND programa_tarv IS NULL) AS retained
+FROM idx GROUP BY location_uuid""")
+
+NEW_ON_ART_BY_MONTH_SQL = with_ctes([("home", HOME), ("start", START.format(as_of="2022-04-01"))], """
+SELECT site, CAST(date_trunc('month', start_ts) AS DATE) AS month, count(*) AS new_patients
+FROM start GROUP BY ALL""")
+
+START_SIGNAL_BREAKDOWN_SQL = with_ctes([("home", HOME), ("start", START.format(as_of="2022-04-01"))], """
+SELECT site, start_source, count(*) AS patients,
+       count(*) / sum(count(*)) OVER (PARTITION BY site) AS share
+FROM start GROUP BY site, start_source""")
+
+START_COHORT_OUTCOMES_SQL = with_ctes(index_ctes(), """
+SELECT location_uuid, CAST(year(data_inicio_tarv) AS INTEGER) AS start_year, count(*) AS started,
+       count(*) FILTER (WHERE activo_33_dia = 'ACTIVO EM TARV' AND dead = 0 AND programa_tarv IS NULL) AS active,
+       count(*) FILTER (WHERE dead = 1) AS dead,
+       count(*) FILTER (WHERE dead = 0 AND programa_tarv = 'TRANSFERIDO PARA') AS transferred_out,
+       count(*) FILTER (WHERE dead = 0 AND programa_tarv IS DISTINCT FROM 'TRANSFERIDO PARA'
+                        AND NOT (activo_33_dia = 'ACTIVO EM TARV' AND programa_tarv IS NULL)) AS other
+FROM idx GROUP BY ALL""")
+
+AGE_SEX_BREAKDOWN_SQL = with_ctes(index_ctes(), """
+SELECT location_uuid,
+       CASE WHEN upper(trim(gender)) IN ('F', 'M') THEN upper(trim(gender)) ELSE 'U' END AS sex,
+       CASE WHEN idade_actual IS NULL OR idade_actual < 0 THEN 'unknown' WHEN idade_actual <= 14 THEN '0-14'
+            WHEN idade_actual <= 24 THEN '15-24' WHEN idade_actual <= 49 THEN '25-49' ELSE '50+' END AS age_band,
+       count(*) AS patients, count(*) FILTER (WHERE activo_33_dia = 'ACTIVO EM TARV') AS active
+FROM idx GROUP BY ALL""")
+
+COHORT_CONSISTENCY_FLAGS_SQL = with_ctes(index_ctes(), """
+SELECT location_uuid, patientid, 'dead_but_active' AS flag FROM idx WHERE dead = 1 AND activo_33_dia = 'ACTIVO EM TARV'
+UNION ALL SELECT location_uuid, patientid, 'died_state_without_death' FROM idx WHERE programa_tarv = 'OBITOU' AND dead = 0
+UNION ALL SELECT location_uuid, patientid, 'born_after_start' FROM idx WHERE birth_date > data_inicio_tarv
+UNION ALL SELECT location_uuid, patientid, 'implausible_age' FROM idx WHERE idade_actual < 0 OR idade_actual > 110
+UNION ALL SELECT location_uuid, patientid, 'no_name' FROM idx WHERE given_name IS NULL AND family_name IS NULL
+UNION ALL SELECT location_uuid, patientid, 'no_identifier' FROM idx WHERE identifier IS NULL""")
+
+DEATH_SUMMARY_SQL = with_ctes([("d", DEATH)], """
+SELECT site, cause, CAST(year(death_date) AS INTEGER) AS year, count(*) AS deaths FROM d GROUP BY ALL""")
+
+_LATEST_VL = """
+SELECT location_uuid, patient_uuid, data_cv, viral_load_value, viral_load_type, uuid, results FROM (
+  SELECT *, row_number() OVER (PARTITION BY location_uuid, patient_uuid
+                               ORDER BY data_cv DESC, CASE WHEN viral_load_type = 'Numerico' THEN 0 ELSE 1 END, uuid) AS rn,
+         count(*) OVER (PARTITION BY location_uuid, patient_uuid) AS results
+  FROM vls) WHERE rn = 1"""
+
+LATEST_VIRAL_LOAD_SQL = with_ctes(fact_ctes(), _LATEST_VL)
+
+VIRAL_LOAD_COVERAGE_SQL = with_ctes(index_ctes() + fact_ctes(home=False), """
+SELECT i.location_uuid, count(*) AS eligible,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM vls v WHERE v.patient_uuid = i.uuid AND v.location_uuid = i.location_uuid
+                                      AND v.data_cv >= DATE '2022-04-01' - INTERVAL 365 DAY AND v.data_cv < DATE '2022-04-01')) AS covered,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM vls v WHERE v.patient_uuid = i.uuid AND v.location_uuid = i.location_uuid
+                                      AND v.data_cv >= DATE '2022-04-01' - INTERVAL 365 DAY AND v.data_cv < DATE '2022-04-01'))
+         / count(*) AS coverage
+FROM idx i WHERE activo_33_dia = 'ACTIVO EM TARV' AND date_diff('day', data_inicio_tarv, DATE '2022-04-01') >= 180
+GROUP BY i.location_uuid""")
+
+_LABELS = ("'Nivel baixo de detencao', 'Indectetavel', 'Menor que 10 copias/ml', 'Menor que 20 copias/ml', "
+           "'Menor que 40 copias/ml', 'Menor que 400 copias/ml', 'Menor que 839 copias/ml'")
+
+VIRAL_SUPPRESSION_BY_SITE_SQL = with_ctes(fact_ctes() + [("last", _LATEST_VL)], f"""
+SELECT location_uuid, count(*) AS tested,
+       count(*) FILTER (WHERE TRY_CAST(viral_load_value AS DOUBLE) < 1000 OR viral_load_value IN ({_LABELS})) AS suppressed,
+       count(*) FILTER (WHERE TRY_CAST(viral_load_value AS DOUBLE) >= 1000) AS unsuppressed,
+       count(*) FILTER (WHERE viral_load_value = '') AS unknown,
+       CASE WHEN count(*) FILTER (WHERE TRY_CAST(viral_load_value AS DOUBLE) IS NOT NULL OR viral_load_value IN ({_LABELS})) > 0
+            THEN count(*) FILTER (WHERE TRY_CAST(viral_load_value AS DOUBLE) < 1000 OR viral_load_value IN ({_LABELS}))
+                 / count(*) FILTER (WHERE TRY_CAST(viral_load_value AS DOUBLE) IS NOT NULL OR viral_load_value IN ({_LABELS})) END AS rate
+FROM last WHERE data_cv >= DATE '2022-04-01' - INTERVAL 365 DAY AND data_cv < DATE '2022-04-01'
+GROUP BY location_uuid""")
+
+TIME_TO_FIRST_VIRAL_LOAD_SQL = with_ctes([("home", HOME), ("start", START.format(as_of="2022-04-01"))]
+                                         + fact_ctes(home=False), """
+SELECT h.uuid AS location_uuid, p.uuid AS patient_uuid, CAST(s.start_ts AS DATE) AS start_date,
+       min(v.data_cv) AS first_vl_date,
+       CAST(date_diff('day', CAST(s.start_ts AS DATE), min(v.data_cv)) AS INTEGER) AS days_to_first_vl
+FROM start s JOIN (SELECT DISTINCT site, person_id, uuid FROM person) p ON p.site = s.site AND p.person_id = s.patient_id
+JOIN home h ON h.site = s.site
+LEFT JOIN vls v ON v.patient_uuid = p.uuid AND v.location_uuid = h.uuid AND v.data_cv >= CAST(s.start_ts AS DATE)
+     AND v.data_cv < DATE '2022-04-01'
+GROUP BY h.uuid, p.uuid, s.start_ts""")
+
+DEFAULTER_TRACING_LIST_SQL = with_ctes(index_ctes() + [("ph", """
+SELECT location_uuid, patient_uuid, list_sort(list_distinct(list(value))) AS phones FROM (
+  SELECT p.uuid AS patient_uuid, a.value, h.uuid AS location_uuid
+  FROM person_attribute a JOIN (SELECT DISTINCT site, person_id, uuid FROM person WHERE voided = 0) p
+    ON p.site = a.site AND p.person_id = a.person_id JOIN home h ON h.site = a.site
+  WHERE a.person_attribute_type_id = 9 AND a.voided = 0 AND a.value IS NOT NULL AND rtrim(a.value) <> '')
+GROUP BY ALL""")], """
+SELECT i.location_uuid, i.patientid, i.full_name, CAST(a.next_ts AS DATE) AS next_date, a.days_late,
+       coalesce(ph.phones, []) AS phones
+FROM idx i JOIN home h ON h.uuid = i.location_uuid
+JOIN appt a ON a.site = h.site AND a.patient_id = i.patientid
+LEFT JOIN ph ON ph.location_uuid = i.location_uuid AND ph.patient_uuid = i.uuid
+WHERE i.dead = 0 AND i.programa_tarv IS NULL AND a.days_late BETWEEN 1 AND 60""")
+
+APPOINTMENT_CALENDAR_SQL = with_ctes([("home", HOME), ("appt", APPOINTMENT.format(as_of="2022-04-01", grace=28))], """
+SELECT site, CAST(next_ts AS DATE) AS day, count(*) AS expected FROM appt
+WHERE CAST(next_ts AS DATE) BETWEEN DATE '2022-04-01' AND DATE '2022-04-14' GROUP BY ALL""")
+
+TRANSFER_FLOWS_SQL = """
+WITH st AS (SELECT site, patient_id, program_id, voided AS pvoided, UNNEST(states) AS s FROM patient_program),
+q AS (SELECT DISTINCT site, patient_id, s.state AS state, CAST(date_trunc('month', s.start_date) AS DATE) AS month
+      FROM st WHERE pvoided = 0 AND program_id = 2 AND s.voided = 0 AND s.start_date IS NOT NULL AND s.state IN (7, 29))
+SELECT site, month, count(*) FILTER (WHERE state = 7) AS transfers_out, count(*) FILTER (WHERE state = 29) AS transfers_in
+FROM q GROUP BY ALL"""
+
+LOCATION_COVERAGE_SQL = with_ctes([("home", HOME)], """
+SELECT e.site, e.location_id, count(*) AS encounters, count(DISTINCT e.patient_id) AS patients,
+       coalesce(bool_or(h.location_id IS NOT NULL AND e.location_id = h.location_id), false) AS is_home
+FROM (SELECT DISTINCT site, location_id, encounter_id, patient_id FROM encounter WHERE voided = 0) e
+LEFT JOIN home h ON h.site = e.site
+GROUP BY e.site, e.location_id""")
+

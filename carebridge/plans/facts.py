@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carebridge.codebook import DEFAULT_CODEBOOK, Codebook
 from carebridge.operators import facts
-from carebridge.plans.sql_parts import HOME, LIVE_PERSON, STATE_LABEL, obs_fact_sql, with_ctes
+from carebridge.plans.sql_parts import HOME, LIVE_PERSON, STATE_LABEL, VL_VALUE, obs_fact_sql, with_ctes
 from carebridge.sources.store import tables
 
 # Reference SQL (DuckDB) for each extract, used by the tests.
@@ -18,16 +18,6 @@ PICKUP_SQL = with_ctes([("home", HOME), ("f", obs_fact_sql("5096", "18"))], """
 SELECT CAST(encounter_datetime AS DATE) AS pickup_date, CAST(value_datetime AS DATE) AS next_scheduled, uuid,
        patient_uuid, location_uuid FROM f""")
 
-VL_VALUE = """coalesce(
-  CASE WHEN value_numeric IS NULL THEN NULL
-       WHEN value_numeric = floor(value_numeric) AND abs(value_numeric) < 1e18
-         THEN CAST(CAST(value_numeric AS HUGEINT) AS VARCHAR)
-       ELSE rtrim(rtrim(CAST(CAST(value_numeric AS DECIMAL(38, 10)) AS VARCHAR), '0'), '.') END,
-  CASE value_coded WHEN 1306 THEN 'Nivel baixo de detencao' WHEN 23814 THEN 'Indectetavel'
-       WHEN 23905 THEN 'Menor que 10 copias/ml' WHEN 23906 THEN 'Menor que 20 copias/ml'
-       WHEN 23907 THEN 'Menor que 40 copias/ml' WHEN 23908 THEN 'Menor que 400 copias/ml'
-       WHEN 23904 THEN 'Menor que 839 copias/ml' ELSE '' END)"""
-
 VIRAL_LOAD_SQL = with_ctes([("home", HOME), ("f", obs_fact_sql("856, 1305", "6, 9, 13, 53"))], f"""
 SELECT f.uuid, {VL_VALUE} AS viral_load_value,
        CASE WHEN value_coded IS NULL THEN 'Numerico' ELSE 'Qualitativa' END AS viral_load_type,

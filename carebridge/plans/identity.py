@@ -15,6 +15,7 @@ from carebridge.codebook import DEFAULT_CODEBOOK, Codebook
 from carebridge.functions.text import name_key, normalise_identifier
 from carebridge.operators.components import connected_components
 from carebridge.operators.demographics import current_demographics
+from carebridge.plans.sql_parts import DEMOGRAPHICS, repaired, with_ctes
 from carebridge.sources.store import tables
 
 MATCH_KEY = ["given_name", "family_name", "birthdate", "sex"]
@@ -122,3 +123,21 @@ def transfer_linkage(spark: SparkSession, store, tolerance_days: int = 90,
         F.col("start_date").alias("transfer_out_date"), F.col("next_in.site").alias("to_site"),
         F.col("next_in.person_id").alias("to_person_id"), F.col("next_in.start_date").alias("transfer_in_date"),
         F.datediff("next_in.start_date", "start_date").alias("days_between"))
+
+
+# Reference SQL (DuckDB), used by the tests.
+def _key(col: str) -> str:
+    return f"regexp_replace(trim(lower(nfc_normalize({repaired(col)}))), ' +', ' ', 'g')"
+
+
+CROSS_SITE_DUPLICATES_SQL = with_ctes([("demo", DEMOGRAPHICS), ("k", f"""
+SELECT DISTINCT p.site, p.person_id, p.birthdate, upper(trim(p.gender)) AS sex,
+       {_key('d.given_name')} AS given_name, {_key('d.family_name')} AS family_name
+FROM person p JOIN demo d ON d.site = p.site AND d.person_id = p.person_id
+WHERE p.voided = 0"""), ("kk", """
+SELECT * FROM k WHERE given_name IS NOT NULL AND family_name IS NOT NULL AND given_name <> '' AND family_name <> ''
+  AND birthdate IS NOT NULL AND birthdate <> DATE '1900-01-01' AND sex IS NOT NULL""")], """
+SELECT a.site AS site_a, a.person_id AS person_id_a, b.site AS site_b, b.person_id AS person_id_b,
+       a.given_name, a.family_name, a.birthdate, a.sex
+FROM kk a JOIN kk b ON a.given_name = b.given_name AND a.family_name = b.family_name AND a.birthdate = b.birthdate
+  AND a.sex = b.sex AND a.site < b.site""")

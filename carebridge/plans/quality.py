@@ -13,6 +13,7 @@ from carebridge.functions.text import normalise_identifier, phone_digits
 from carebridge.operators import cohort
 from carebridge.operators.registry import home_keys, known_sites
 from carebridge.schemas import SOURCE_KEYS, SOURCE_SCHEMAS, SOURCE_TABLES
+from carebridge.plans.sql_parts import HOME, START, with_ctes
 from carebridge.sources.store import tables
 
 DEFAULT_AS_OF = "2022-04-01"
@@ -221,3 +222,89 @@ def approx_monthly_patients(spark: SparkSession, store, rsd: float = 0.01) -> Da
     enc = tables(spark, store)["encounter"].where(F.col("voided") == 0)
     return enc.groupBy("site", F.trunc(F.to_date("encounter_datetime"), "month").alias("month")).agg(
         F.approx_count_distinct("patient_id", rsd).alias("approx_patients"))
+
+
+# Reference SQL (DuckDB) at the default parameters, used by the tests.
+LATE_ENTRIES_SQL = """
+SELECT DISTINCT site, encounter_id, patient_id, encounter_type, encounter_datetime, date_created,
+       CAST(floor(epoch(date_created - encounter_datetime) / 86400) AS INTEGER) AS lag_days
+FROM encounter WHERE voided = 0 AND date_created > encounter_datetime + INTERVAL 30 DAY"""
+
+ORPHAN_ROWS_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{child}.{ref}' AS relation, k.site, count(*) AS children,
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.site = k.site AND p.{pid} = k.ref)) AS orphans
+FROM (SELECT DISTINCT site, {cid} AS cid, {ref} AS ref FROM {child} WHERE {ref} IS NOT NULL) k GROUP BY k.site"""
+                                       for child, ref, cid, parent, pid in ORPHAN_RELATIONS)
+
+_DATE_CHECKS = [("encounter", "encounter_datetime", "encounter_id"), ("obs", "obs_datetime", "obs_id"),
+                ("obs", "value_datetime", "obs_id"), ("patient_program", "date_enrolled", "patient_program_id"),
+                ("patient_program", "date_completed", "patient_program_id")]
+IMPLAUSIBLE_DATES_SQL = "WITH v AS (\n" + "\nUNION ALL\n".join(
+    f"SELECT DISTINCT '{t}' AS table_name, '{c}' AS column_name, site, {k} AS k, {c} AS v, "
+    f"({c} < TIMESTAMP '2000-01-01' OR {c} >= TIMESTAMP '2023-04-01') AS bad FROM {t} WHERE voided = 0 AND {c} IS NOT NULL"
+    for t, c, k in _DATE_CHECKS) + """
+UNION ALL
+SELECT DISTINCT 'person', 'birthdate', site, person_id, CAST(birthdate AS TIMESTAMP),
+       (birthdate < DATE '1900-01-02' OR CAST(birthdate AS TIMESTAMP) > date_created)
+FROM person WHERE voided = 0 AND birthdate IS NOT NULL)
+SELECT table_name, column_name, site, count(*) AS checked, count(*) FILTER (WHERE bad) AS implausible,
+       min(v) FILTER (WHERE bad) AS earliest, max(v) FILTER (WHERE bad) AS latest
+FROM v GROUP BY ALL"""
+
+SHARED_IDENTIFIERS_SQL = """
+WITH i AS (SELECT DISTINCT site, replace(trim(identifier), '-', '/') AS identifier, patient_id
+           FROM patient_identifier WHERE voided = 0 AND replace(trim(identifier), '-', '/') <> '')
+SELECT site, identifier, count(*) AS patients, list_sort(list(patient_id)) AS patient_ids
+FROM i GROUP BY site, identifier HAVING count(*) >= 2"""
+
+PHONE_DIRECTORY_SQL = """
+WITH a AS (
+  SELECT DISTINCT a.site, a.person_id, a.person_attribute_id, a.person_attribute_type_id,
+         regexp_replace(a.value, '[^0-9]', '', 'g') AS number
+  FROM person_attribute a
+  WHERE a.person_attribute_type_id IN (8, 9) AND a.voided = 0
+    AND EXISTS (SELECT 1 FROM person p WHERE p.site = a.site AND p.person_id = a.person_id AND p.voided = 0))
+SELECT site, person_id, number, list_sort(list(DISTINCT person_attribute_type_id)) AS types,
+       count(DISTINCT person_attribute_id) AS attributes
+FROM a WHERE length(number) BETWEEN 7 AND 15 GROUP BY ALL"""
+
+PROGRAM_STATE_CONFLICTS_SQL = """
+WITH s AS (
+  SELECT DISTINCT pp.site, pp.patient_program_id, pp.patient_id, st.s AS s
+  FROM patient_program pp, UNNEST(pp.states) AS st(s) WHERE pp.voided = 0 AND st.s.voided = 0
+), ne AS (
+  SELECT *, s.start_date IS NOT NULL AND (s.end_date IS NULL OR s.end_date > s.start_date) AS nonempty FROM s
+), ov AS (
+  SELECT a.site, a.patient_program_id, a.patient_id, count(DISTINCT a.s) AS n
+  FROM ne a JOIN ne b ON a.site = b.site AND a.patient_program_id = b.patient_program_id AND a.s <> b.s
+  WHERE a.nonempty AND b.nonempty AND (b.s.end_date IS NULL OR a.s.start_date < b.s.end_date)
+    AND (a.s.end_date IS NULL OR b.s.start_date < a.s.end_date)
+  GROUP BY ALL
+)
+SELECT site, patient_program_id, 'several_open' AS issue, patient_id, count(*) AS states
+FROM s WHERE s.end_date IS NULL GROUP BY ALL HAVING count(*) >= 2
+UNION ALL SELECT site, patient_program_id, 'overlap', patient_id, n FROM ov
+UNION ALL SELECT site, patient_program_id, 'missing_start', patient_id, count(*) FROM s WHERE s.start_date IS NULL GROUP BY ALL
+UNION ALL SELECT site, patient_program_id, 'end_before_start', patient_id, count(*) FROM s
+  WHERE s.end_date < s.start_date GROUP BY ALL"""
+
+SITE_FRESHNESS_SQL = """
+WITH e AS (SELECT site, max(date_created) FILTER (WHERE date_created <= TIMESTAMP '2022-04-01') AS ec,
+                  max(encounter_datetime) FILTER (WHERE voided = 0 AND encounter_datetime <= TIMESTAMP '2022-04-01') AS ed
+           FROM encounter GROUP BY site),
+o AS (SELECT site, max(date_created) FILTER (WHERE date_created <= TIMESTAMP '2022-04-01') AS oc FROM obs GROUP BY site),
+s AS (SELECT site FROM e UNION SELECT site FROM o)
+SELECT s.site, e.ec AS last_encounter_entry, o.oc AS last_obs_entry, e.ed AS last_encounter,
+       CAST(date_diff('day', CAST(greatest(e.ec, o.oc) AS DATE), DATE '2022-04-01') AS INTEGER) AS days_stale
+FROM s LEFT JOIN e ON e.site = s.site LEFT JOIN o ON o.site = s.site"""
+
+SITE_ERROR_LOG_SQL = with_ctes([("home", HOME), ("start", START.format(as_of="2022-04-01"))], """
+SELECT site, 'no default location' AS reason FROM (SELECT site FROM clinic_location UNION SELECT site FROM global_property) s
+WHERE site NOT IN (SELECT site FROM home)
+UNION ALL
+SELECT site, 'no patients' FROM home WHERE site NOT IN (SELECT site FROM start)""")
+
+BUSIEST_PATIENTS_SQL = """
+WITH c AS (SELECT site, patient_id, count(DISTINCT encounter_id) AS approx_encounters FROM encounter WHERE voided = 0
+           GROUP BY ALL)
+SELECT * FROM c WHERE approx_encounters > 0.01 * (SELECT sum(approx_encounters) FROM c)"""

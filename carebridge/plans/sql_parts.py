@@ -170,9 +170,9 @@ SELECT site, person_id, value AS telefone FROM (
 """
 
 
-def patient_ctes(as_of: str = AS_OF, grace: int = 28) -> list[tuple[str, str]]:
-    return [
-        ("home", HOME),
+def patient_ctes(as_of: str = AS_OF, grace: int = 28, home: bool = True) -> list[tuple[str, str]]:
+    """The pieces of the patient index (with the home CTE unless ``home`` is False)."""
+    return ([("home", HOME)] if home else []) + [
         ("start", START.format(as_of=as_of)),
         ("appt", APPOINTMENT.format(as_of=as_of, grace=grace)),
         ("exits", EXIT.format(as_of=as_of)),
@@ -234,3 +234,37 @@ WHERE o.voided = 0 AND e.voided = 0 AND o.concept_id IN ({concepts}) AND e.encou
 """
 
 
+
+
+VL_VALUE = """coalesce(
+  CASE WHEN value_numeric IS NULL THEN NULL
+       WHEN value_numeric = floor(value_numeric) AND abs(value_numeric) < 1e18
+         THEN CAST(CAST(value_numeric AS HUGEINT) AS VARCHAR)
+       ELSE rtrim(rtrim(CAST(CAST(value_numeric AS DECIMAL(38, 10)) AS VARCHAR), '0'), '.') END,
+  CASE value_coded WHEN 1306 THEN 'Nivel baixo de detencao' WHEN 23814 THEN 'Indectetavel'
+       WHEN 23905 THEN 'Menor que 10 copias/ml' WHEN 23906 THEN 'Menor que 20 copias/ml'
+       WHEN 23907 THEN 'Menor que 40 copias/ml' WHEN 23908 THEN 'Menor que 400 copias/ml'
+       WHEN 23904 THEN 'Menor que 839 copias/ml' ELSE '' END)"""
+
+
+def fact_ctes(home: bool = True) -> list[tuple[str, str]]:
+    """visits, pickups (with site, patient_id and encounter time) and vls, as in the fact extracts."""
+    return ([("home", HOME)] if home else []) + [
+        ("visit_f", obs_fact_sql("1410", "6, 9")),
+        ("visits", """SELECT CAST(encounter_datetime AS DATE) AS date_visit, CAST(value_datetime AS DATE) AS next_scheduled,
+       uuid, patient_uuid, location_uuid FROM visit_f"""),
+        ("pickup_f", obs_fact_sql("5096", "18")),
+        ("pickups", """SELECT CAST(encounter_datetime AS DATE) AS pickup_date, CAST(value_datetime AS DATE) AS next_scheduled,
+       uuid, patient_uuid, location_uuid, site, patient_id, encounter_datetime FROM pickup_f"""),
+        ("vl_f", obs_fact_sql("856, 1305", "6, 9, 13, 53")),
+        ("vls", f"""SELECT f.uuid, {VL_VALUE} AS viral_load_value,
+       CASE WHEN value_coded IS NULL THEN 'Numerico' ELSE 'Qualitativa' END AS viral_load_type,
+       CAST(encounter_datetime AS DATE) AS data_cv, fm.name AS origem_result, location_uuid, patient_uuid
+FROM vl_f f LEFT JOIN (SELECT DISTINCT site, form_id, name FROM encounter_form) fm
+  ON fm.site = f.site AND fm.form_id = f.form_id"""),
+    ]
+
+
+def index_ctes(as_of: str = AS_OF) -> list[tuple[str, str]]:
+    """home, the patient index pieces and ``idx`` (the index rows plus extract-only columns)."""
+    return patient_ctes(as_of) + [("idx", patient_index_select(as_of))]

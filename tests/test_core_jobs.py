@@ -2,7 +2,7 @@
 
 import pytest
 
-from carebridge.plans import facts, patient_index, registry, signals
+from carebridge.plans import analytics, care_gaps, facts, history, identity, patient_index, quality, registry, signals
 from tests.compare import assert_same
 
 CASES = [
@@ -28,3 +28,64 @@ CASES = [
 def test_matches_reference_sql(spark, sf001, job, sql):
     n = assert_same(job(spark, sf001), sql, sf001)
     assert n > 0
+
+
+ANALYTICS = [
+    (analytics.cohort_status_by_site, analytics.COHORT_STATUS_BY_SITE_SQL),
+    (analytics.new_on_art_by_month, analytics.NEW_ON_ART_BY_MONTH_SQL),
+    (analytics.start_signal_breakdown, analytics.START_SIGNAL_BREAKDOWN_SQL),
+    (analytics.start_cohort_outcomes, analytics.START_COHORT_OUTCOMES_SQL),
+    (analytics.age_sex_breakdown, analytics.AGE_SEX_BREAKDOWN_SQL),
+    (analytics.cohort_consistency_flags, analytics.COHORT_CONSISTENCY_FLAGS_SQL),
+    (analytics.death_summary, analytics.DEATH_SUMMARY_SQL),
+    (analytics.latest_viral_load, analytics.LATEST_VIRAL_LOAD_SQL),
+    (analytics.viral_load_coverage, analytics.VIRAL_LOAD_COVERAGE_SQL),
+    (analytics.viral_suppression_by_site, analytics.VIRAL_SUPPRESSION_BY_SITE_SQL),
+    (analytics.time_to_first_viral_load, analytics.TIME_TO_FIRST_VIRAL_LOAD_SQL),
+    (analytics.defaulter_tracing_list, analytics.DEFAULTER_TRACING_LIST_SQL),
+    (analytics.appointment_calendar, analytics.APPOINTMENT_CALENDAR_SQL),
+    (analytics.transfer_flows, analytics.TRANSFER_FLOWS_SQL),
+    (analytics.location_coverage, analytics.LOCATION_COVERAGE_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", ANALYTICS, ids=[c[0].__name__ for c in ANALYTICS])
+def test_analytics_match_reference_sql(spark, sf001, job, sql):
+    assert_same(job(spark, sf001), sql, sf001)
+
+
+GAPS = [
+    (care_gaps.missed_pickups, care_gaps.MISSED_PICKUPS_SQL),
+    (care_gaps.on_time_return_rate, care_gaps.ON_TIME_RETURN_RATE_SQL),
+    (care_gaps.treatment_episodes, care_gaps.TREATMENT_EPISODES_SQL),
+    (care_gaps.reengaged_patients, care_gaps.REENGAGED_PATIENTS_SQL),
+    (care_gaps.pickup_coverage, care_gaps.PICKUP_COVERAGE_SQL),
+    (care_gaps.visit_interval_profile, care_gaps.VISIT_INTERVAL_PROFILE_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", GAPS, ids=[c[0].__name__ for c in GAPS])
+def test_care_gaps_match_reference_sql(spark, sf001, job, sql):
+    assert_same(job(spark, sf001), sql, sf001)
+
+
+MORE = [
+    (quality.late_entries, quality.LATE_ENTRIES_SQL),
+    (quality.orphan_rows, quality.ORPHAN_ROWS_SQL),
+    (quality.implausible_dates, quality.IMPLAUSIBLE_DATES_SQL),
+    (quality.shared_identifiers, quality.SHARED_IDENTIFIERS_SQL),
+    (quality.phone_directory, quality.PHONE_DIRECTORY_SQL),
+    (quality.program_state_conflicts, quality.PROGRAM_STATE_CONFLICTS_SQL),
+    (quality.site_freshness, quality.SITE_FRESHNESS_SQL),
+    (quality.site_error_log, quality.SITE_ERROR_LOG_SQL),
+    (quality.busiest_patients, quality.BUSIEST_PATIENTS_SQL),
+    (history.patient_history, history.PATIENT_HISTORY_SQL),
+    (history.legacy_pickup_export, history.LEGACY_PICKUP_EXPORT_SQL),
+    (history.fanout_fact_extract, history.FANOUT_FACT_EXTRACT_SQL),
+    (identity.cross_site_duplicates, identity.CROSS_SITE_DUPLICATES_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", MORE, ids=[c[0].__name__ for c in MORE])
+def test_quality_and_history_match_reference_sql(spark, sf001, job, sql):
+    assert_same(job(spark, sf001), sql, sf001)
