@@ -25,17 +25,20 @@ def latin1_bytes_as_utf8(c) -> Column:
     return F.when(candidate, F.encode(c, "ISO-8859-1").cast("string"))
 
 
+def repaired_or_null(c) -> Column:
+    """The repair of a mis-decoded value (its Latin-1 bytes read as UTF-8); NULL for every other value."""
+    return F.try_validate_utf8(latin1_bytes_as_utf8(c))
+
+
 def is_misdecoded(c) -> Column:
     """True when the value is UTF-8 text whose bytes were read as Latin-1 (for example ``JoÃ£o``)."""
-    raw = latin1_bytes_as_utf8(c)
-    return F.coalesce(F.is_valid_utf8(raw), F.lit(False))
+    return repaired_or_null(c).isNotNull()
 
 
 def repair_text(c) -> Column:
     """Repair a mis-decoded value; every other value, NULL included, is returned unchanged."""
     c = as_col(c)
-    raw = latin1_bytes_as_utf8(c)
-    return F.when(F.coalesce(F.is_valid_utf8(raw), F.lit(False)), raw).otherwise(c)
+    return F.coalesce(repaired_or_null(c), c)
 
 
 def full_name(given, middle, family) -> Column:

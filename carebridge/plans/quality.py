@@ -20,20 +20,31 @@ DEFAULT_AS_OF = "2022-04-01"
 
 
 def source_profile(spark: SparkSession, store) -> DataFrame:
-    """Per table, site and column: distinct rows, NULLs and blank strings. One aggregation per table."""
+    """Per table, site and column: distinct rows, NULLs and blank strings.
+
+    Each row is first reduced to its key and one NULL flag and one blank flag per column; the distinct rows are
+    then counted on that narrow projection, so the shuffle carries a few bytes per row instead of its text (rows
+    equal in site and key are copies of each other). One aggregation per table.
+    """
     src = tables(spark, store)
     out = None
     for name in SOURCE_TABLES:
         schema = SOURCE_SCHEMAS[name]
+        key = SOURCE_KEYS[name]
         cols = [f for f in schema.fields if f.name != "site"]
-        df = src[name].distinct()
-        aggs = [F.count(F.lit(1)).alias("rows")]
+        flags = []
         for f in cols:
             c = F.col(f.name)
-            aggs.append(F.count(F.when(c.isNull(), 1)).alias(f"n_{f.name}"))
+            flags.append(c.isNull().cast("tinyint").alias(f"n_{f.name}"))
             blank = (F.trim(c) == "") if isinstance(f.dataType, StringType) else F.lit(False)
-            aggs.append(F.count(F.when(blank, 1)).alias(f"b_{f.name}"))
-        per_site = df.groupBy("site").agg(*aggs)
+            flags.append(F.coalesce(blank, F.lit(False)).cast("tinyint").alias(f"b_{f.name}"))
+        narrow = src[name].select("site", F.col(key).alias("_key"), F.xxhash64(*[F.col(f.name) for f in cols])
+                                  .alias("_row"), *flags).distinct()
+        aggs = [F.count(F.lit(1)).alias("rows")]
+        for f in cols:
+            aggs.append(F.sum(f"n_{f.name}").alias(f"n_{f.name}"))
+            aggs.append(F.sum(f"b_{f.name}").alias(f"b_{f.name}"))
+        per_site = narrow.groupBy("site").agg(*aggs)
         stack = F.explode(F.array(*[
             F.struct(F.lit(f.name).alias("column_name"), F.col(f"n_{f.name}").alias("nulls"),
                      F.col(f"b_{f.name}").alias("blanks")) for f in cols]))
@@ -308,3 +319,20 @@ BUSIEST_PATIENTS_SQL = """
 WITH c AS (SELECT site, patient_id, count(DISTINCT encounter_id) AS approx_encounters FROM encounter WHERE voided = 0
            GROUP BY ALL)
 SELECT * FROM c WHERE approx_encounters > 0.01 * (SELECT sum(approx_encounters) FROM c)"""
+
+
+def _profile_sql() -> str:
+    parts = []
+    for name in SOURCE_TABLES:
+        for f in SOURCE_SCHEMAS[name].fields:
+            if f.name == "site":
+                continue
+            blank = (f"count(*) FILTER (WHERE trim({f.name}) = '')" if isinstance(f.dataType, StringType)
+                     else "CAST(0 AS BIGINT)")
+            parts.append(f"SELECT '{name}' AS table_name, site, '{f.name}' AS column_name, count(*) AS rows, "
+                         f"count(*) FILTER (WHERE {f.name} IS NULL) AS nulls, {blank} AS blanks "
+                         f"FROM (SELECT DISTINCT * FROM {name}) GROUP BY site")
+    return "\nUNION ALL\n".join(parts)
+
+
+SOURCE_PROFILE_SQL = _profile_sql()

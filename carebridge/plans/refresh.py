@@ -334,11 +334,19 @@ def incremental_refresh(spark: SparkSession, store, target_root: str, book: Code
         "site", "last_change",
         (F.col("last_change").isNotNull()
          & (F.col("seen").isNull() | (F.col("last_change") > F.col("seen")))).alias("changed"))
-    status = src.spark.createDataFrame(status.collect(), status.schema)  # one row per site
-    todo = status.where("changed").join(homes, "site").select("location_uuid")
+    collected = status.collect()  # one row per site with a home location
+    status = src.spark.createDataFrame(collected, status.schema)
+    changed = sorted(r.site for r in collected if r.changed)
+    # Only the changed sites' rows are read: the site filter reaches the parquet scans (and prunes site
+    # partitions of a site-partitioned raw store).
+    big = ("person", "encounter", "obs", "patient_program")
+    only_changed = src.filtered(**{t: F.col("site").isin(changed) for t in big})
+    only_changed.memo.update(src.memo)
     for job in INCREMENTAL_JOBS:
         table, build = FACT_JOBS[job]
-        extract = build(src, book).join(F.broadcast(todo), "location_uuid", "left_semi")
+        if not changed:
+            break
+        extract = build(only_changed, book)
         staged, staged_path = _stage(spark, extract, target_root, table)
         central.replace_sites(staged, central.table_path(target_root, table), sort_by=("patient_uuid",))
         _delete(spark, staged_path)

@@ -46,15 +46,14 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
     return reader.parquet(path)
 
 
-def replace_sites(df: DataFrame, path: str, site_column: str = SITE_COLUMN, files_per_site: int = 8,
-                  sort_by: tuple[str, ...] = ()) -> None:
+def replace_sites(df: DataFrame, path: str, site_column: str = SITE_COLUMN, sort_by: tuple[str, ...] = ()) -> None:
     """Write ``df`` replacing only the site partitions it holds.
 
-    Rows are spread over up to ``files_per_site`` writer tasks per site (hash of the whole row), so one large
-    site is written in parallel rather than by a single task.
+    The rows are rebalanced on the site column: adaptive execution keeps a small site's rows together and splits
+    a large site into chunks of the advisory partition size, so a site holding a third of all rows is written by
+    many tasks in parallel rather than by one.
     """
-    spread = F.pmod(F.hash(*[F.col(c) for c in df.columns]), F.lit(files_per_site))
-    out = df.repartition(F.col(site_column), spread)
+    out = df.hint("rebalance", site_column)
     if sort_by:
         out = out.sortWithinPartitions(site_column, *sort_by)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

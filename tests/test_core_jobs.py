@@ -70,6 +70,7 @@ def test_care_gaps_match_reference_sql(spark, sf001, job, sql):
 
 
 MORE = [
+    (quality.source_profile, quality.SOURCE_PROFILE_SQL),
     (quality.late_entries, quality.LATE_ENTRIES_SQL),
     (quality.orphan_rows, quality.ORPHAN_ROWS_SQL),
     (quality.implausible_dates, quality.IMPLAUSIBLE_DATES_SQL),
