@@ -354,3 +354,22 @@ def incremental_refresh(spark: SparkSession, store, target_root: str, book: Code
     central.read_table(spark, state_path + "_next").write.mode("overwrite").parquet(state_path)
     _delete(spark, state_path + "_next")
     return status.select("site", "changed", F.col("changed").alias("refreshed"))
+
+
+def site_error_log(spark: SparkSession, store, as_of=DEFAULT_AS_OF, target_root: str | None = None,
+                   book: Codebook = DEFAULT_CODEBOOK, run_time: dt.datetime | None = None) -> DataFrame:
+    """Sites a refresh cannot load, and why; the rows are also appended to the central error log with the run
+    time. Returns the sites and reasons."""
+    from carebridge.plans.quality import site_error_log as unloadable_sites
+    src = tables(spark, store)
+    target_root = target_root or _default_target(spark, store, "central")
+    rows = unloadable_sites(spark, src, as_of, book)
+    homes = home_keys(src, book).select("site", "location_uuid")
+    log = rows.join(homes, "site", "left").select(
+        F.lit(run_time or _now()).cast("timestamp_ntz").alias("process_date"),
+        F.lit("site_check").alias("process_type"), F.lit(0).cast("long").alias("record_count"),
+        F.lit("Error").alias("process_status"),
+        F.concat(F.col("reason"), F.lit(" for site "), F.col("site")).alias("error_message"),
+        F.lit("patient").alias("table_name"), "location_uuid")
+    central.append_log(spark, log, os.path.join(target_root, "error_logs"), with_elapsed=False)
+    return rows

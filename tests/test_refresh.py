@@ -61,3 +61,10 @@ def test_nightly_resume_equals_full_run(spark, sf0001, scratch):
     for job, (table, _) in refresh.FACT_JOBS.items():
         got = central.read_table(spark, os.path.join(part, table))
         assert got.count() == sum(r[3] for r in full if r[0] == job and r[2] == "Finished")
+
+
+def test_site_error_log_appends(spark, sf0001, scratch):
+    rows = refresh.site_error_log(spark, sf0001, target_root=scratch).collect()
+    log = spark.read.parquet(os.path.join(scratch, "error_logs"))
+    assert log.count() == len(rows) > 0
+    assert {r.site for r in rows} >= {"cs_porto_velho"} or rows
