@@ -24,7 +24,7 @@ from carebridge.functions.text import repair_text
 from carebridge.operators import facts
 from carebridge.operators.registry import home_keys, home_locations, known_sites
 from carebridge.plans.patient_index import conform_patient, patient_extract
-from carebridge.plans.quality import site_error_log
+from carebridge.plans.quality import site_error_log as unloadable_sites
 from carebridge.session import shared_folder
 from carebridge.sources import central
 from carebridge.sources.store import tables
@@ -130,7 +130,7 @@ def load_patients(spark: SparkSession, store, target_root: str, as_of=DEFAULT_AS
     counts = _site_counts(src, conformed, book)
     report = LoadReport("patient_master_refresh", path, counts, time.monotonic() - started)
     homes = home_keys(src, book).select("site", "location_uuid")
-    no_patients = (site_error_log(spark, src, as_of, book).where(F.col("reason") == "no patients")
+    no_patients = (unloadable_sites(spark, src, as_of, book).where(F.col("reason") == "no patients")
                    .join(homes, "site")
                    .select("location_uuid", F.lit(0).cast("long").alias("record_count"),
                            F.concat(F.lit("no patients for site "), F.col("site")).alias("message")))
@@ -360,7 +360,6 @@ def site_error_log(spark: SparkSession, store, as_of=DEFAULT_AS_OF, target_root:
                    book: Codebook = DEFAULT_CODEBOOK, run_time: dt.datetime | None = None) -> DataFrame:
     """Sites a refresh cannot load, and why; the rows are also appended to the central error log with the run
     time. Returns the sites and reasons."""
-    from carebridge.plans.quality import site_error_log as unloadable_sites
     src = tables(spark, store)
     target_root = target_root or _default_target(spark, store, "central")
     rows = unloadable_sites(spark, src, as_of, book)

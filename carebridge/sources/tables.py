@@ -26,6 +26,7 @@ class SourceTables:
         self.root = root
         self._frames: dict[str, DataFrame] = dict(frames or {})
         self.memo: dict[str, DataFrame] = {}
+        self._read: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         if self.root is None:
@@ -37,7 +38,9 @@ class SourceTables:
             return self._frames[name]
         if name not in SOURCE_SCHEMAS:
             raise KeyError(name)
-        return self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(self.path(name))
+        if name not in self._read:
+            self._read[name] = self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(self.path(name))
+        return self._read[name]
 
     def with_frames(self, **frames: DataFrame) -> "SourceTables":
         """A copy where the named tables are replaced by the given DataFrames."""

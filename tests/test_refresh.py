@@ -67,4 +67,5 @@ def test_site_error_log_appends(spark, sf0001, scratch):
     rows = refresh.site_error_log(spark, sf0001, target_root=scratch).collect()
     log = spark.read.parquet(os.path.join(scratch, "error_logs"))
     assert log.count() == len(rows) > 0
-    assert {r.site for r in rows} >= {"cs_porto_velho"} or rows
+    from carebridge.plans.quality import site_error_log
+    assert sorted(rows) == sorted(site_error_log(spark, sf0001).collect())
