@@ -45,17 +45,48 @@ def local_table(spark, rows, schema) -> DataFrame:
     return spark.range(1).select(F.inline(F.array(*structs)))
 
 
+# Resolved home tables of lookup files, keyed by the files' paths, sizes and modification times.
+_RESOLVED: dict[tuple, list] = {}
+
+
+def _lookup_identity(src: SourceTables) -> tuple | None:
+    """Identity of the two lookup files (path, length, modification time), or None when they are not files."""
+    if src.root is None or {"clinic_location", "global_property"} & set(src._frames):
+        return None
+    spark = src.spark
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for name in ("clinic_location", "global_property"):
+        path = jvm.org.apache.hadoop.fs.Path(src.path(name))
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            return None
+        summary = fs.getContentSummary(path)
+        parts.append((src.path(name), summary.getLength(), summary.getFileCount(),
+                      fs.getFileStatus(path).getModificationTime()))
+    return tuple(parts)
+
+
 def home_table(src: SourceTables, book: Codebook = DEFAULT_CODEBOOK) -> DataFrame:
-    """The home locations as a local table, resolved once per set of source tables.
+    """The home locations as a local table, resolved once per set of lookup files.
 
     The result has at most one row per site and the site lookups do not grow with the data, so it is
     gathered once and embedded in every plan that needs it (a broadcast of a few dozen rows), instead of
-    re-running the lookup join in each of them.
+    re-running the lookup join in each of them. Unchanged lookup files are not resolved again.
     """
     key = f"home:{book.default_location_property}"
     if key not in src.memo:
         homes = home_locations(src, book)
-        src.memo[key] = local_table(src.spark, homes.collect(), homes.schema)
+        identity = _lookup_identity(src)
+        cache_key = (identity, book.default_location_property) if identity else None
+        if cache_key is not None and cache_key in _RESOLVED:
+            rows = _RESOLVED[cache_key]
+        else:
+            rows = homes.collect()
+            if cache_key is not None:
+                _RESOLVED[cache_key] = rows
+        src.memo[key] = local_table(src.spark, rows, homes.schema)
     return src.memo[key]
 
 
