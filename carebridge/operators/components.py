@@ -11,14 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carebridge.session import checkpoint_root
+
 
 def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """``edges`` has struct columns ``a`` and ``b`` (comparable node ids); returns (node, label) where label is
     the smallest node of the node's component."""
-    spark = edges.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        from carebridge.session import checkpoint_root
-        checkpoint_root(spark)
+    checkpoint_root(edges.sparkSession)
     both = (edges.select(F.col("a").alias("src"), F.col("b").alias("dst"))
             .unionByName(edges.select(F.col("b").alias("src"), F.col("a").alias("dst")))
             .distinct()

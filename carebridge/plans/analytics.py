@@ -331,7 +331,7 @@ def chart_review_sample(spark: SparkSession, store, as_of=DEFAULT_AS_OF, per_sit
             .select("location_uuid", "patientid", "uuid", "full_name", "activo_33_dia"))
 
 
-# Reference SQL (DuckDB) at the default parameters, used by the tests.
+# Expected-result SQL (DuckDB) at the default parameters, used by the tests.
 
 COHORT_STATUS_BY_SITE_SQL = with_ctes(index_ctes(), """
 SELECT location_uuid, count(*) AS patients,

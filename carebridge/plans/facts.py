@@ -9,7 +9,7 @@ from carebridge.operators import facts
 from carebridge.plans.sql_parts import HOME, LIVE_PERSON, STATE_LABEL, VL_VALUE, obs_fact_sql, with_ctes
 from carebridge.sources.store import tables
 
-# Reference SQL (DuckDB) for each extract, used by the tests.
+# Expected-result SQL (DuckDB) for each extract, used by the tests.
 VISIT_SQL = with_ctes([("home", HOME), ("f", obs_fact_sql("1410", "6, 9"))], """
 SELECT CAST(encounter_datetime AS DATE) AS date_visit, CAST(value_datetime AS DATE) AS next_scheduled, uuid,
        patient_uuid, location_uuid FROM f""")

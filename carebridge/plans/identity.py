@@ -125,7 +125,7 @@ def transfer_linkage(spark: SparkSession, store, tolerance_days: int = 90,
         F.datediff("next_in.start_date", "start_date").alias("days_between"))
 
 
-# Reference SQL (DuckDB), used by the tests.
+# Expected-result SQL (DuckDB), used by the tests.
 def _key(col: str) -> str:
     return f"regexp_replace(trim(lower(nfc_normalize({repaired(col)}))), ' +', ' ', 'g')"
 

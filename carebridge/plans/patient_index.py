@@ -28,7 +28,7 @@ PATIENT_COLUMNS = (
     "distrito", "bairro", "ponto_referencia", "consentimento", "data_inicio_tarv", "location_uuid",
 )
 
-# Reference SQL (DuckDB) at the default parameters.
+# Expected-result SQL (DuckDB) at the default parameters.
 PATIENT_INDEX_SQL = patient_index_sql(DEFAULT_AS_OF)
 PATIENT_EXTRACT_SQL = with_ctes(patient_ctes(DEFAULT_AS_OF) + [("idx", patient_index_select(DEFAULT_AS_OF))], """
 SELECT patientid AS patient_id, identifier AS "NID", full_name AS "NomeCompleto", given_name, middle_name, gender,

@@ -235,7 +235,7 @@ def approx_monthly_patients(spark: SparkSession, store, rsd: float = 0.01) -> Da
         F.approx_count_distinct("patient_id", rsd).alias("approx_patients"))
 
 
-# Reference SQL (DuckDB) at the default parameters, used by the tests.
+# Expected-result SQL (DuckDB) at the default parameters, used by the tests.
 LATE_ENTRIES_SQL = """
 SELECT DISTINCT site, encounter_id, patient_id, encounter_type, encounter_datetime, date_created,
        CAST(floor(epoch(date_created - encounter_datetime) / 86400) AS INTEGER) AS lag_days

@@ -9,7 +9,7 @@ from carebridge.operators import registry, text_repair
 from carebridge.plans.sql_parts import HOME, misdecoded, repaired
 from carebridge.sources.store import tables
 
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 DEFAULT_LOCATION_SQL = HOME
 
 _REPAIR_SOURCES = [

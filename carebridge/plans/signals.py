@@ -11,7 +11,7 @@ from carebridge.sources.store import tables
 
 DEFAULT_AS_OF = "2022-04-01"
 
-# Reference SQL (DuckDB) at the default parameters.
+# Expected-result SQL (DuckDB) at the default parameters.
 ART_START_DATE_SQL = with_ctes([("home", HOME)], START.format(as_of=DEFAULT_AS_OF))
 LATEST_APPOINTMENT_SQL = with_ctes([("home", HOME)], APPOINTMENT.format(as_of=DEFAULT_AS_OF, grace=28))
 OPEN_EXIT_STATE_SQL = with_ctes([("home", HOME)], EXIT.format(as_of=DEFAULT_AS_OF))

@@ -1,6 +1,6 @@
-"""Shared pieces of the DuckDB reference SQL that the test suite runs next to each Spark job.
+"""Shared pieces of the DuckDB expected-result SQL that the test suite runs next to each Spark job.
 
-The reference SQL states, independently of the Spark code, what a job returns; tests run both over the same
+The expected-result SQL states, independently of the Spark code, what a job returns; tests run both over the same
 tables and compare the results. The pieces here are reused by several statements.
 """
 

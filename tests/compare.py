@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over the raw tables and compare it with a Spark result as a multiset."""
+"""Run expected-result SQL in DuckDB over the raw tables and compare it with a Spark result as a multiset."""
 
 from __future__ import annotations
 

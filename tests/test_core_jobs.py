@@ -1,4 +1,4 @@
-"""Core jobs compared with their reference SQL over the sf0.01 tables."""
+"""Core jobs compared with their expected-result SQL over the sf0.01 tables."""
 
 import pytest
 
@@ -25,7 +25,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, job, sql):
+def test_matches_expected_sql(spark, sf001, job, sql):
     n = assert_same(job(spark, sf001), sql, sf001)
     assert n > 0
 
@@ -50,7 +50,7 @@ ANALYTICS = [
 
 
 @pytest.mark.parametrize("job,sql", ANALYTICS, ids=[c[0].__name__ for c in ANALYTICS])
-def test_analytics_match_reference_sql(spark, sf001, job, sql):
+def test_analytics_match_expected_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sql, sf001)
 
 
@@ -65,7 +65,7 @@ GAPS = [
 
 
 @pytest.mark.parametrize("job,sql", GAPS, ids=[c[0].__name__ for c in GAPS])
-def test_care_gaps_match_reference_sql(spark, sf001, job, sql):
+def test_care_gaps_match_expected_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sql, sf001)
 
 
@@ -88,5 +88,5 @@ MORE = [
 
 
 @pytest.mark.parametrize("job,sql", MORE, ids=[c[0].__name__ for c in MORE])
-def test_quality_and_history_match_reference_sql(spark, sf001, job, sql):
+def test_quality_and_history_match_expected_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sql, sf001)
