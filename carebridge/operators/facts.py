@@ -37,26 +37,44 @@ def encounter_observations(src: SourceTables, concepts, types, book: Codebook =
     return joined.join(people, ["site", "patient_id"])
 
 
-def visits(src: SourceTables, book: Codebook = DEFAULT_CODEBOOK) -> DataFrame:
+def fact_base(src: SourceTables, book: Codebook = DEFAULT_CODEBOOK) -> DataFrame:
+    """The observation rows of all three encounter-based fact tables (visits, pickups, viral loads) in one pass.
+
+    A nightly load scans and joins the observation table once with this, stages the result, and derives the
+    three tables from it instead of scanning the largest table three times.
+    """
+    concepts = [book.next_visit_concept, book.next_pickup_concept, *book.viral_load_concepts]
+    types = sorted({*book.consultation_types, book.pickup_type, *book.viral_load_types})
+    return encounter_observations(src, concepts, types, book)
+
+
+def _from_base(base: DataFrame | None, src: SourceTables, concepts, types, book: Codebook) -> DataFrame:
+    if base is None:
+        return encounter_observations(src, concepts, types, book)
+    return base.where(F.col("concept_id").isin(list(concepts)) & F.col("encounter_type").isin(list(types)))
+
+
+def visits(src: SourceTables, book: Codebook = DEFAULT_CODEBOOK, base: DataFrame | None = None) -> DataFrame:
     """Every consultation's next-consultation observation: visit date, booked date, uuids."""
-    eo = encounter_observations(src, [book.next_visit_concept], book.consultation_types, book)
+    eo = _from_base(base, src, [book.next_visit_concept], book.consultation_types, book)
     return eo.select(F.to_date("encounter_datetime").alias("date_visit"),
                      F.to_date("value_datetime").alias("next_scheduled"),
                      "uuid", "patient_uuid", "location_uuid")
 
 
-def drug_pickups(src: SourceTables, book: Codebook = DEFAULT_CODEBOOK, *, with_site: bool = False) -> DataFrame:
+def drug_pickups(src: SourceTables, book: Codebook = DEFAULT_CODEBOOK, *, with_site: bool = False,
+                 base: DataFrame | None = None) -> DataFrame:
     """Every pharmacy pickup's next-pickup observation: pickup date, booked date, uuids."""
-    eo = encounter_observations(src, [book.next_pickup_concept], [book.pickup_type], book)
+    eo = _from_base(base, src, [book.next_pickup_concept], [book.pickup_type], book)
     extra = ["site", "patient_id", "encounter_datetime"] if with_site else []
     return eo.select(F.to_date("encounter_datetime").alias("pickup_date"),
                      F.to_date("value_datetime").alias("next_scheduled"),
                      "uuid", "patient_uuid", "location_uuid", *extra)
 
 
-def viral_loads(src: SourceTables, book: Codebook = DEFAULT_CODEBOOK) -> DataFrame:
+def viral_loads(src: SourceTables, book: Codebook = DEFAULT_CODEBOOK, base: DataFrame | None = None) -> DataFrame:
     """Every numeric or coded viral-load result, dated by its encounter, with the form name as origin."""
-    eo = encounter_observations(src, book.viral_load_concepts, book.viral_load_types, book)
+    eo = _from_base(base, src, book.viral_load_concepts, book.viral_load_types, book)
     forms = F.broadcast(src["encounter_form"].select("site", "form_id", F.col("name").alias("origem_result"))
                         .dropDuplicates(["site", "form_id"]))
     eo = eo.join(forms, ["site", "form_id"], "left")

@@ -103,13 +103,19 @@ def _write_logs(spark: SparkSession, src, target_root: str, report: LoadReport,
     central.append_log(spark, err, os.path.join(target_root, "error_logs"), with_elapsed=False)
 
 
+OBS_FACT_JOBS = ("visit_refresh", "drug_pickup_refresh", "viral_load_refresh")
+
+
 def load_fact(spark: SparkSession, store, target_root: str, job: str, book: Codebook = DEFAULT_CODEBOOK,
-              run_time: dt.datetime | None = None) -> LoadReport:
-    """Refresh one fact table for every site: stage the extract, replace each site's partition, log."""
+              run_time: dt.datetime | None = None, base: DataFrame | None = None) -> LoadReport:
+    """Refresh one fact table for every site: stage the extract, replace each site's partition, log.
+
+    ``base`` is an already staged ``facts.fact_base`` shared by the observation-based loads."""
     src = tables(spark, store)
     table, build = FACT_JOBS[job]
     started = time.monotonic()
-    staged, staged_path = _stage(spark, build(src, book), target_root, table)
+    extract = build(src, book, base=base) if (base is not None and job in OBS_FACT_JOBS) else build(src, book)
+    staged, staged_path = _stage(spark, extract, target_root, table)
     path = central.table_path(target_root, table)
     central.replace_sites(staged, path, sort_by=("patient_uuid",))
     report = LoadReport(job, path, _site_counts(src, staged, book), time.monotonic() - started)
@@ -200,6 +206,7 @@ def nightly_refresh(spark: SparkSession, store, target_root: str | None = None,
     run_id = run_id or key
     runs = os.path.join(target_root, "_runs", run_id)
     run_time = _now()
+    base, base_path = None, None
     for job in NIGHTLY_ORDER:
         marker = os.path.join(runs, job)
         if not central.exists(spark, os.path.join(marker, "_SUCCESS")):
@@ -208,11 +215,16 @@ def nightly_refresh(spark: SparkSession, store, target_root: str | None = None,
             elif job == "patient_master_refresh":
                 report = load_patients(spark, src, target_root, as_of, book, run_time)
             else:
-                report = load_fact(spark, src, target_root, job, book, run_time)
+                if job in OBS_FACT_JOBS and base is None:
+                    # One scan and join of the observations serves the three observation-based loads.
+                    base, base_path = _stage(spark, facts.fact_base(src, book), target_root, "fact_base")
+                report = load_fact(spark, src, target_root, job, book, run_time, base=base)
             rows = _job_site_rows(spark, src, job, report.table_path, book)
             rows.coalesce(1).write.mode("overwrite").parquet(marker)
         if stop_after == job:
             break
+    if base_path is not None:
+        _delete(spark, base_path)
     return spark.read.schema(RUN_SCHEMA).parquet(os.path.join(runs, "*"))
 
 

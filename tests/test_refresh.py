@@ -11,7 +11,7 @@ from carebridge.sources.store import tables
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=lambda t: [(v is None, str(v)) for v in t])
 
 
 def test_fact_load_replaces_only_present_sites(spark, sf0001, scratch):
@@ -58,9 +58,12 @@ def test_nightly_resume_equals_full_run(spark, sf0001, scratch):
     jobs = {r[0] for r in full}
     assert jobs == set(refresh.NIGHTLY_ORDER)
     # The tables equal a fresh computation.
-    for job, (table, _) in refresh.FACT_JOBS.items():
+    src = tables(spark, sf0001)
+    for job, (table, build) in refresh.FACT_JOBS.items():
         got = central.read_table(spark, os.path.join(part, table))
         assert got.count() == sum(r[3] for r in full if r[0] == job and r[2] == "Finished")
+        expected = build(src)
+        assert _rows(got.select(*expected.columns)) == _rows(expected)
 
 
 def test_site_error_log_appends(spark, sf0001, scratch):
