@@ -455,3 +455,60 @@ FROM (SELECT DISTINCT site, location_id, encounter_id, patient_id FROM encounter
 LEFT JOIN home h ON h.site = e.site
 GROUP BY e.site, e.location_id""")
 
+
+
+def viral_load_due_list(spark: SparkSession, store, as_of=DEFAULT_AS_OF, min_days: int = 180,
+                        window_days: int = 365, book: Codebook = DEFAULT_CODEBOOK) -> DataFrame:
+    """Established active patients without a viral-load result in the past window: who is due for a test,
+    with the date of their last result (NULL if never tested) and their phone numbers."""
+    src = tables(spark, store)
+    prof = patient_profile(src, as_of, book)
+    eligible = prof.where((F.col("activo_33_dia") == book.active_label)
+                          & (F.datediff(date_lit(as_of), F.col("data_inicio_tarv")) >= min_days)).select(
+        "location_uuid", F.col("patient_id").alias("patientid"), F.col("uuid").alias("patient_uuid"),
+        "full_name", "data_inicio_tarv")
+    vl = facts.viral_loads(src, book).where(F.col("data_cv") < date_lit(as_of))
+    last = vl.groupBy("location_uuid", "patient_uuid").agg(F.max("data_cv").alias("last_result"))
+    ph = (facts.phones(src, book).groupBy("location_uuid", "patient_uuid")
+          .agg(F.array_sort(F.collect_set("value")).alias("phones")))
+    keys = ["location_uuid", "patient_uuid"]
+    due = (eligible.join(last, keys, "left")
+           .where(F.col("last_result").isNull()
+                  | (F.col("last_result") < F.date_sub(date_lit(as_of), window_days)))
+           .join(ph, keys, "left"))
+    return due.select("location_uuid", "patientid", "full_name", "data_inicio_tarv", "last_result",
+                      F.coalesce("phones", F.array().cast("array<string>")).alias("phones"))
+
+
+VIRAL_LOAD_DUE_LIST_SQL = with_ctes(index_ctes() + fact_ctes(home=False) + [("ph", """
+SELECT location_uuid, patient_uuid, list_sort(list_distinct(list(value))) AS phones FROM (
+  SELECT p.uuid AS patient_uuid, a.value, h.uuid AS location_uuid
+  FROM person_attribute a JOIN (SELECT DISTINCT site, person_id, uuid FROM person WHERE voided = 0) p
+    ON p.site = a.site AND p.person_id = a.person_id JOIN home h ON h.site = a.site
+  WHERE a.person_attribute_type_id = 9 AND a.voided = 0 AND a.value IS NOT NULL AND rtrim(a.value) <> '')
+GROUP BY ALL"""), ("last", """
+SELECT location_uuid, patient_uuid, max(data_cv) AS last_result FROM vls WHERE data_cv < DATE '2022-04-01'
+GROUP BY ALL""")], """
+SELECT i.location_uuid, i.patientid, i.full_name, i.data_inicio_tarv, l.last_result, coalesce(ph.phones, []) AS phones
+FROM idx i LEFT JOIN last l ON l.location_uuid = i.location_uuid AND l.patient_uuid = i.uuid
+LEFT JOIN ph ON ph.location_uuid = i.location_uuid AND ph.patient_uuid = i.uuid
+WHERE i.activo_33_dia = 'ACTIVO EM TARV' AND date_diff('day', i.data_inicio_tarv, DATE '2022-04-01') >= 180
+  AND (l.last_result IS NULL OR l.last_result < DATE '2022-04-01' - INTERVAL 365 DAY)""")
+
+
+RETENTION_SERIES_SQL = with_ctes([("home", HOME), ("start", START.format(as_of="9999-12-31")), ("ev", """
+SELECT e.site, e.patient_id, e.encounter_datetime, o.value_datetime
+FROM encounter e JOIN home h ON h.site = e.site AND h.location_id = e.location_id
+JOIN obs o ON o.site = e.site AND o.encounter_id = e.encounter_id
+WHERE e.voided = 0 AND o.voided = 0 AND e.encounter_type IN (6, 9, 18) AND o.concept_id IN (1410, 5096)
+  AND o.value_datetime IS NOT NULL
+  AND EXISTS (SELECT 1 FROM person p WHERE p.site = e.site AND p.person_id = e.patient_id AND p.patient_voided = 0)"""),
+    ("months", """SELECT CAST(d AS DATE) AS d FROM generate_series(DATE '2021-01-01', DATE '2022-04-01', INTERVAL 1 MONTH) t(d)"""),
+    ("coh", "SELECT m.d, s.site, s.patient_id FROM months m JOIN start s ON s.start_ts <= CAST(m.d AS TIMESTAMP)"),
+    ("nx", """SELECT c.d, c.site, c.patient_id, max(e.value_datetime) AS nxt FROM coh c JOIN ev e
+  ON e.site = c.site AND e.patient_id = c.patient_id AND e.encounter_datetime <= CAST(c.d AS TIMESTAMP) GROUP BY ALL""")],
+    """
+SELECT c.site, c.d AS as_of, count(*) AS cohort,
+       count(*) FILTER (WHERE date_diff('day', CAST(nx.nxt AS DATE), c.d) <= 28) AS active
+FROM coh c LEFT JOIN nx ON nx.d = c.d AND nx.site = c.site AND nx.patient_id = c.patient_id
+GROUP BY c.site, c.d""")

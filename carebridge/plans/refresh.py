@@ -23,7 +23,9 @@ from carebridge.codebook import DEFAULT_CODEBOOK, Codebook
 from carebridge.functions.text import repair_text
 from carebridge.operators import facts
 from carebridge.operators.registry import home_keys, home_locations, known_sites
+from carebridge.plans.facts import PHONE_SQL, PROGRAM_SQL
 from carebridge.plans.patient_index import conform_patient, patient_extract
+from carebridge.plans.sql_parts import HOME, fact_ctes, index_ctes, repaired, with_ctes
 from carebridge.plans.quality import site_error_log as unloadable_sites
 from carebridge.session import shared_folder
 from carebridge.sources import central
@@ -384,3 +386,30 @@ def site_error_log(spark: SparkSession, store, as_of=DEFAULT_AS_OF, target_root:
         F.lit("patient").alias("table_name"), "location_uuid")
     central.append_log(spark, log, os.path.join(target_root, "error_logs"), with_elapsed=False)
     return rows
+
+
+# Expected-result SQL (DuckDB) for the loads' returned tables, used by the tests.
+SITE_REGISTRY_REFRESH_SQL = with_ctes([("home", HOME)], f"""
+SELECT location_id, uuid, {repaired("name")} AS name, {repaired("description")} AS description, site AS db_name
+FROM home""")
+
+_SITES = "SELECT site FROM clinic_location UNION SELECT site FROM global_property"
+NIGHTLY_REFRESH_SQL = with_ctes(index_ctes() + fact_ctes(home=False) + [
+    ("prog", PROGRAM_SQL.replace("WITH home AS", "WITH home2 AS").replace("JOIN home h", "JOIN home2 h")),
+    ("phones", PHONE_SQL.replace("WITH home AS", "WITH home2 AS").replace("JOIN home h", "JOIN home2 h")),
+    ("held", """
+SELECT 'patient_master_refresh' AS job, location_uuid, count(*) AS n FROM idx GROUP BY ALL
+UNION ALL SELECT 'visit_refresh', location_uuid, count(*) FROM visits GROUP BY ALL
+UNION ALL SELECT 'drug_pickup_refresh', location_uuid, count(*) FROM pickups GROUP BY ALL
+UNION ALL SELECT 'viral_load_refresh', location_uuid, count(*) FROM vls GROUP BY ALL
+UNION ALL SELECT 'program_history_refresh', location_uuid, count(*) FROM prog GROUP BY ALL
+UNION ALL SELECT 'phone_refresh', location_uuid, count(*) FROM phones GROUP BY ALL"""),
+    ("jobs", "SELECT unnest(['site_registry_refresh', 'patient_master_refresh', 'visit_refresh', "
+             "'drug_pickup_refresh', 'viral_load_refresh', 'program_history_refresh', 'phone_refresh']) AS job"),
+], f"""
+SELECT j.job, h.site, 'Finished' AS status,
+       CAST(CASE WHEN j.job = 'site_registry_refresh' THEN 1 ELSE coalesce(c.n, 0) END AS BIGINT) AS record_count
+FROM jobs j CROSS JOIN home h LEFT JOIN held c ON c.job = j.job AND c.location_uuid = h.uuid
+UNION ALL
+SELECT j.job, s.site, 'Error', CAST(0 AS BIGINT) FROM jobs j CROSS JOIN ({_SITES}) s
+WHERE s.site NOT IN (SELECT site FROM home)""")

@@ -46,6 +46,7 @@ ANALYTICS = [
     (analytics.appointment_calendar, analytics.APPOINTMENT_CALENDAR_SQL),
     (analytics.transfer_flows, analytics.TRANSFER_FLOWS_SQL),
     (analytics.location_coverage, analytics.LOCATION_COVERAGE_SQL),
+    (analytics.viral_load_due_list, analytics.VIRAL_LOAD_DUE_LIST_SQL),
 ]
 
 

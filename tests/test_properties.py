@@ -3,8 +3,6 @@
 import datetime as dt
 from collections import defaultdict
 
-import duckdb
-import pytest
 from pyspark.sql import functions as F
 
 from carebridge.functions.text import repair_text
