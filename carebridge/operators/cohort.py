@@ -34,7 +34,7 @@ def patient_signals(src: SourceTables, as_of, book: Codebook = DEFAULT_CODEBOOK,
     Columns s1..s4 are the earliest timestamps of the four start signals (regimen answer, recorded start date,
     program enrolment, first pickup); next_ts is the latest booked consultation or pickup date. Only live
     encounters, observations and enrolments at the home location count, for persons whose patient record is
-    live.
+    live (``restrict=False`` leaves that last check to a caller that joins live patients anyway).
     """
     home = home if home is not None else home_keys(src, book)
     cut = cutoff_ts(as_of)

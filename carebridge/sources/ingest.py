@@ -24,8 +24,9 @@ class SchemaMismatch(ValueError):
 def check_schema(spark: SparkSession, path: str, name: str) -> None:
     found = spark.read.parquet(path).schema
     declared = SOURCE_SCHEMAS[name]
-    got = [(f.name, f.dataType.simpleString()) for f in found.fields]
-    want = [(f.name, f.dataType.simpleString()) for f in declared.fields]
+    # Compared by name, since a site-partitioned folder lists its partition column last.
+    got = {f.name: f.dataType.simpleString() for f in found.fields}
+    want = {f.name: f.dataType.simpleString() for f in declared.fields}
     if got != want:
         raise SchemaMismatch(f"{name}: columns {got} differ from the declared {want}")
 
