@@ -32,3 +32,32 @@ def test_transfer_linkage(spark, sf001):
     for r in rows:
         if r.to_site is not None:
             assert r.days_between >= -90
+
+
+def test_transfer_linkage_brute_force(spark, sf001):
+    from collections import defaultdict
+
+    from carebridge.sources.tables import SourceTables
+    clusters = {(r.site, r.person_id): (r.cluster_site, r.cluster_person_id)
+                for r in identity.patient_identity_clusters(spark, sf001).collect()}
+    src = SourceTables(spark, sf001)
+    transfers = set()
+    for p in src["patient_program"].collect():
+        if p.voided != 0 or p.program_id != 2 or (p.site, p.patient_id) not in clusters:
+            continue
+        for s in p.states:
+            if s.voided == 0 and s.start_date is not None and s.state in (7, 29):
+                transfers.add((clusters[(p.site, p.patient_id)], s.state, s.start_date, p.site, p.patient_id))
+    by_cluster = defaultdict(list)
+    for t in transfers:
+        by_cluster[t[0]].append(t)
+    expected = set()
+    for members in by_cluster.values():
+        for out in (t for t in members if t[1] == 7):
+            ins = [t for t in members if t[1] == 29
+                   and (t[2] - out[2]).days > -90]
+            first = min(ins, key=lambda t: (t[2], t[3])) if ins else None
+            expected.add((out[3], out[4], out[2], first[2] if first else None))
+    got = {(r.from_site, r.from_person_id, r.transfer_out_date, r.transfer_in_date)
+           for r in identity.transfer_linkage(spark, sf001).collect()}
+    assert got == expected
