@@ -1,8 +1,8 @@
 """Predictive scores trained with Spark ML: risk of missing the next pickup, and chance that the next viral load
 is suppressed.
 
-Features are built per event with window functions over each patient's own history (running counts and the
-previous event), so no pairs of events are formed. Models are logistic regressions trained on a split by
+Features are built per event from each patient's own earlier events (running counts and the previous event),
+carried across month buckets, so no pairs of events are formed and a long history is spread over many tasks. Models are logistic regressions trained on a split by
 patient (held-out patients measure the score's AUC), then applied to every current patient.
 """
 
@@ -13,12 +13,13 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carebridge.codebook import DEFAULT_CODEBOOK, Codebook
 from carebridge.functions.dates import date_lit
 from carebridge.operators import facts
+from carebridge.operators.sequences import prefix_state
 from carebridge.plans.care_gaps import missed_pickup_rows
 from carebridge.plans.patient_index import patient_master
 from carebridge.sources.store import tables
@@ -47,20 +48,24 @@ def _fit(train: DataFrame, test: DataFrame, features: list[str], label: str, see
 
 
 def pickup_features(pickups: DataFrame, as_of, grace_days: int) -> DataFrame:
-    """Per pickup: its history features and, when the outcome is known by ``as_of``, whether it was missed."""
+    """Per pickup: its history features and, when the outcome is known by ``as_of``, whether it was missed.
+
+    Running counts and the previous pickup's lateness are carried per month bucket (``prefix_state``), so a
+    patient with a very long history is spread over many tasks."""
     missed = missed_pickup_rows(pickups, as_of, grace_days).select("uuid", "days_late", "missed")
     p = pickups.join(missed, "uuid", "left")
-    w = Window.partitionBy(*PATIENT).orderBy("pickup_date", "uuid")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    p = prefix_state(p, PATIENT, "pickup_date", ["pickup_date", "uuid"],
+                     sums={"prior_pickups": F.lit(1), "prior_missed": F.coalesce(F.col("missed").cast("int"), F.lit(0))},
+                     lasts={"last_late": F.struct(F.col("days_late"))})
+    first = pickups.groupBy(*PATIENT).agg(F.min("pickup_date").alias("first_pickup"))
+    p = p.join(first, PATIENT)
     known = F.col("next_scheduled").isNotNull() & (F.date_add("next_scheduled", grace_days) < date_lit(as_of))
     return p.select(
         *PATIENT, "uuid", "pickup_date", "next_scheduled",
-        (F.row_number().over(w) - 1).cast("double").alias("prior_pickups"),
-        F.coalesce(F.sum(F.col("missed").cast("int")).over(before), F.lit(0)).cast("double").alias("prior_missed"),
-        F.coalesce(F.lag("days_late").over(w), F.lit(0)).cast("double").alias("previous_days_late"),
+        F.col("prior_pickups").cast("double"), F.col("prior_missed").cast("double"),
+        F.coalesce(F.col("last_late.days_late"), F.lit(0)).cast("double").alias("previous_days_late"),
         F.coalesce(F.datediff("next_scheduled", "pickup_date"), F.lit(0)).cast("double").alias("booked_days"),
-        F.datediff("pickup_date", F.min("pickup_date").over(Window.partitionBy(*PATIENT))).cast("double")
-        .alias("days_in_care"),
+        F.datediff("pickup_date", "first_pickup").cast("double").alias("days_in_care"),
         F.when(known, F.col("missed").cast("double")).alias("label"))
 
 
@@ -78,8 +83,11 @@ def interruption_risk_model(spark: SparkSession, store, as_of=DEFAULT_AS_OF, gra
     model, auc = _fit(labelled.where(~test_rows), labelled.where(test_rows), PICKUP_FEATURES, "label", seed)
     active = (patient_master(spark, src, as_of, book).where(F.col("activo_33_dia") == book.active_label)
               .select("location_uuid", F.col("uuid").alias("patient_uuid")))
-    w = Window.partitionBy(*PATIENT).orderBy(F.desc("pickup_date"), F.desc("uuid"))
-    latest = feats.withColumn("rn", F.row_number().over(w)).where(F.col("rn") == 1).join(active, PATIENT, "left_semi")
+    # Each patient's latest pickup, picked by aggregation (partial per task) rather than a window.
+    cols = ["pickup_date", "next_scheduled", *PICKUP_FEATURES]
+    latest = (feats.groupBy(*PATIENT).agg(F.max_by(F.struct(*cols), F.struct("pickup_date", "uuid")).alias("l"))
+              .select(*PATIENT, *[F.col(f"l.{c}").alias(c) for c in cols])
+              .join(active, PATIENT, "left_semi"))
     scored = model.transform(latest)
     return scored.select(*PATIENT, F.col("pickup_date").alias("last_pickup"), "next_scheduled",
                          vector_to_array("probability")[1].alias("risk"),
@@ -99,17 +107,18 @@ def viral_load_features(src, book: Codebook) -> DataFrame:
     pick = facts.drug_pickups(src, book).select(*PATIENT, F.col("pickup_date").alias("d"), F.lit(1).alias("kind"))
     vis = facts.visits(src, book).select(*PATIENT, F.col("date_visit").alias("d"), F.lit(2).alias("kind"))
     events = results.unionByName(pick, allowMissingColumns=True).unionByName(vis, allowMissingColumns=True)
-    w = Window.partitionBy(*PATIENT).orderBy("d", "kind", "uuid")
-    upto = w.rowsBetween(Window.unboundedPreceding, -1)
-    prior_results = F.last(F.when(F.col("kind") == 0, F.struct("label", "log_value")), ignorenulls=True).over(upto)
-    feats = events.select(
+    is_result = F.col("kind") == 0
+    feats = prefix_state(
+        events, PATIENT, "d", ["d", "kind", "uuid"],
+        sums={"prior_results": is_result.cast("int"), "prior_pickups": (F.col("kind") == 1).cast("int"),
+              "prior_visits": (F.col("kind") == 2).cast("int")},
+        lasts={"prev": F.when(is_result & F.col("label").isNotNull(), F.struct("label", "log_value"))})
+    return feats.select(
         *PATIENT, "uuid", "d", "kind", "label", "log_value",
-        F.coalesce(prior_results["label"], F.lit(-1.0)).alias("previous_suppressed"),
-        F.coalesce(prior_results["log_value"], F.lit(0.0)).alias("previous_log_value"),
-        F.sum((F.col("kind") == 0).cast("int")).over(upto).cast("double").alias("prior_results"),
-        F.sum((F.col("kind") == 1).cast("int")).over(upto).cast("double").alias("prior_pickups"),
-        F.sum((F.col("kind") == 2).cast("int")).over(upto).cast("double").alias("prior_visits"))
-    return feats.fillna(0.0, ["prior_results", "prior_pickups", "prior_visits"])
+        F.coalesce(F.col("prev.label"), F.lit(-1.0)).alias("previous_suppressed"),
+        F.coalesce(F.col("prev.log_value"), F.lit(0.0)).alias("previous_log_value"),
+        F.col("prior_results").cast("double"), F.col("prior_pickups").cast("double"),
+        F.col("prior_visits").cast("double"))
 
 
 VL_FEATURES = ["previous_suppressed", "previous_log_value", "prior_results", "prior_pickups", "prior_visits"]
@@ -124,20 +133,17 @@ def viral_suppression_model(spark: SparkSession, store, seed: int = 11, holdout:
     labelled = feats.where((F.col("kind") == 0) & F.col("label").isNotNull())
     test_rows = _holdout(labelled, seed, holdout)
     model, auc = _fit(labelled.where(~test_rows), labelled.where(test_rows), VL_FEATURES, "label", seed)
-    # Current state per patient: the features after the last event, as for a next result.
-    w = Window.partitionBy(*PATIENT).orderBy("d", "kind", "uuid")
-    events = (feats.withColumn("n_events", F.count(F.lit(1)).over(Window.partitionBy(*PATIENT)))
-              .withColumn("pos", F.row_number().over(w)))
-    state = (events.where(F.col("pos") == F.col("n_events"))
-             .join(labelled.groupBy(*PATIENT).agg(
-                 F.max_by(F.struct("label", "log_value", "d"), F.struct("d", "uuid")).alias("last")), PATIENT)
-             .select(*PATIENT,
-                     F.coalesce(F.col("last.label"), F.lit(-1.0)).alias("previous_suppressed"),
-                     F.coalesce(F.col("last.log_value"), F.lit(0.0)).alias("previous_log_value"),
-                     (F.col("prior_results") + (F.col("kind") == 0).cast("double")).alias("prior_results"),
-                     (F.col("prior_pickups") + (F.col("kind") == 1).cast("double")).alias("prior_pickups"),
-                     (F.col("prior_visits") + (F.col("kind") == 2).cast("double")).alias("prior_visits"),
-                     F.col("last.d").alias("last_result_date")))
+    # Current state per patient, as for a next result: counts over all events and the latest labelled result.
+    counts = feats.groupBy(*PATIENT).agg(
+        F.count(F.when(F.col("kind") == 0, 1)).cast("double").alias("prior_results"),
+        F.count(F.when(F.col("kind") == 1, 1)).cast("double").alias("prior_pickups"),
+        F.count(F.when(F.col("kind") == 2, 1)).cast("double").alias("prior_visits"))
+    last = labelled.groupBy(*PATIENT).agg(
+        F.max_by(F.struct("label", "log_value", "d"), F.struct("d", "uuid")).alias("last"))
+    state = counts.join(last, PATIENT).select(
+        *PATIENT, F.coalesce(F.col("last.label"), F.lit(-1.0)).alias("previous_suppressed"),
+        F.coalesce(F.col("last.log_value"), F.lit(0.0)).alias("previous_log_value"),
+        "prior_results", "prior_pickups", "prior_visits", F.col("last.d").alias("last_result_date"))
     scored = model.transform(state)
     return scored.select(*PATIENT, "last_result_date",
                          vector_to_array("probability")[1].alias("probability_suppressed"),

@@ -135,3 +135,20 @@ def test_repair_round_trip_on_documents(spark):
 def test_busiest_patients_finds_test_patient(spark, sf001):
     got = {(r.site, r.patient_id) for r in quality.busiest_patients(spark, sf001).collect()}
     assert ("cs_alto_varela", 1) in got
+
+
+def test_prefix_state_equals_plain_windows(spark, sf001):
+    from pyspark.sql import Window
+
+    from carebridge.operators import facts as fact_ops
+    from carebridge.operators.sequences import prefix_state
+    from carebridge.sources.tables import SourceTables
+    keys = ["location_uuid", "patient_uuid"]
+    p = fact_ops.drug_pickups(SourceTables(spark, sf001))
+    got = prefix_state(p, keys, "pickup_date", ["pickup_date", "uuid"], sums={"n": F.lit(1)},
+                       lasts={"prev_next": F.col("next_scheduled")})
+    w = Window.partitionBy(*keys).orderBy("pickup_date", "uuid").rowsBetween(Window.unboundedPreceding, -1)
+    plain = p.select("uuid", F.coalesce(F.count(F.lit(1)).over(w), F.lit(0)).alias("n"),
+                     F.last("next_scheduled", ignorenulls=True).over(w).alias("prev_next"))
+    assert sorted(map(tuple, got.select("uuid", "n", "prev_next").collect()), key=repr) == sorted(
+        map(tuple, plain.collect()), key=repr)
