@@ -193,6 +193,23 @@ def _job_site_rows(spark: SparkSession, src, job: str, table_path: str, book: Co
     return finished.unionByName(errors)
 
 
+def narrowed_sources(spark: SparkSession, src, target_root: str, book: Codebook = DEFAULT_CODEBOOK):
+    """Stage, once per run, the live observations and encounters that any load of the nightly run reads (the
+    concepts and encounter types of the patient index and the fact tables), so the two largest raw tables are
+    scanned once instead of once per load. Returns the narrowed tables and the staged folders."""
+    concepts = sorted({book.regimen_concept, book.start_date_concept, book.next_visit_concept,
+                       book.next_pickup_concept, *book.viral_load_concepts, book.cause_of_death_concept})
+    types = sorted({*book.start_date_types, *book.viral_load_types, *book.appointment_types})
+    obs = src["obs"]
+    obs = (obs.where((F.col("voided") == 0) & F.col("concept_id").isin(concepts))
+           .withColumn("value_text", F.lit(None).cast("string")).select(*obs.columns))
+    enc = src["encounter"].where((F.col("voided") == 0) & F.col("encounter_type").isin(types))
+    staged_obs, obs_path = _stage(spark, obs, target_root, "obs")
+    staged_enc, enc_path = _stage(spark, enc, target_root, "encounter")
+    narrowed = src.with_frames(obs=staged_obs, encounter=staged_enc)
+    return narrowed, [obs_path, enc_path]
+
+
 def nightly_refresh(spark: SparkSession, store, target_root: str | None = None, as_of=DEFAULT_AS_OF,
                     run_id: str | None = None, book: Codebook = DEFAULT_CODEBOOK,
                     stop_after: str | None = None) -> DataFrame:
@@ -209,24 +226,28 @@ def nightly_refresh(spark: SparkSession, store, target_root: str | None = None,
     runs = os.path.join(target_root, "_runs", run_id)
     run_time = _now()
     base, base_path = None, None
+    narrowed, narrowed_paths = None, []
     for job in NIGHTLY_ORDER:
         marker = os.path.join(runs, job)
         if not central.exists(spark, os.path.join(marker, "_SUCCESS")):
             if job == "site_registry_refresh":
                 report = load_registry(spark, src, target_root, book, run_time)
-            elif job == "patient_master_refresh":
-                report = load_patients(spark, src, target_root, as_of, book, run_time)
             else:
-                if job in OBS_FACT_JOBS and base is None:
-                    # One scan and join of the observations serves the three observation-based loads.
-                    base, base_path = _stage(spark, facts.fact_base(src, book), target_root, "fact_base")
-                report = load_fact(spark, src, target_root, job, book, run_time, base=base)
+                if narrowed is None:
+                    narrowed, narrowed_paths = narrowed_sources(spark, src, target_root, book)
+                if job == "patient_master_refresh":
+                    report = load_patients(spark, narrowed, target_root, as_of, book, run_time)
+                else:
+                    if job in OBS_FACT_JOBS and base is None:
+                        # One join of the observations serves the three observation-based loads.
+                        base, base_path = _stage(spark, facts.fact_base(narrowed, book), target_root, "fact_base")
+                    report = load_fact(spark, narrowed, target_root, job, book, run_time, base=base)
             rows = _job_site_rows(spark, src, job, report.table_path, book)
             rows.coalesce(1).write.mode("overwrite").parquet(marker)
         if stop_after == job:
             break
-    if base_path is not None:
-        _delete(spark, base_path)
+    for path in [p for p in [base_path, *narrowed_paths] if p is not None]:
+        _delete(spark, path)
     return spark.read.schema(RUN_SCHEMA).parquet(os.path.join(runs, "*"))
 
 

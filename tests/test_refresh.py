@@ -64,6 +64,9 @@ def test_nightly_resume_equals_full_run(spark, sf0001, scratch):
         assert got.count() == sum(r[3] for r in full if r[0] == job and r[2] == "Finished")
         expected = build(src)
         assert _rows(got.select(*expected.columns)) == _rows(expected)
+    index = patient_master(spark, sf0001)
+    loaded = central.read_table(spark, os.path.join(part, "patient"))
+    assert _rows(loaded.select(*index.columns)) == _rows(index)
 
 
 def test_site_error_log_appends(spark, sf0001, scratch):
