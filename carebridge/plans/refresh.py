@@ -25,8 +25,8 @@ from carebridge.operators import facts
 from carebridge.operators.registry import home_keys, home_locations, known_sites
 from carebridge.plans.facts import PHONE_SQL, PROGRAM_SQL
 from carebridge.plans.patient_index import conform_patient, patient_extract
-from carebridge.plans.sql_parts import HOME, fact_ctes, index_ctes, repaired, with_ctes
 from carebridge.plans.quality import site_error_log as unloadable_sites
+from carebridge.plans.sql_parts import HOME, fact_ctes, index_ctes, repaired, with_ctes
 from carebridge.session import shared_folder
 from carebridge.sources import central
 from carebridge.sources.store import tables
@@ -73,7 +73,7 @@ def _delete(spark: SparkSession, path: str) -> None:
 def _stage(spark: SparkSession, df: DataFrame, target_root: str, name: str) -> tuple[DataFrame, str]:
     path = os.path.join(target_root, "_staging", name, uuid.uuid4().hex)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path), path
+    return spark.read.schema(df.schema).parquet(path), path
 
 
 COUNT_SCHEMA = StructType([StructField("location_uuid", StringType()), StructField("record_count", LongType())])
