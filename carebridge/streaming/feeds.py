@@ -21,7 +21,7 @@ from carebridge.sources import central
 from carebridge.sources.tables import SourceTables
 from carebridge.streaming.keyed_table import insert_new, upsert_latest
 
-OBS_BUCKETS = 16
+OBS_ID_RANGE = 1_000_000
 
 
 def pickup_rows(encounters: DataFrame, observations: DataFrame, src: SourceTables,
@@ -53,15 +53,16 @@ def start_pickup_feed(encounters: DataFrame, observations: DataFrame, src: Sourc
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def start_obs_mirror(observations: DataFrame, table_path: str, checkpoint: str, buckets: int = OBS_BUCKETS,
+def start_obs_mirror(observations: DataFrame, table_path: str, checkpoint: str, id_range: int = OBS_ID_RANGE,
                      available_now: bool = True) -> StreamingQuery:
     """Maintain the current live version of every observation keyed by (site, obs_id).
 
     A later version (by date_created) replaces the earlier one and a voided version removes the key. The table is
-    partitioned by site and a hash bucket of the id, so a batch rewrites only the buckets it touches.
+    partitioned by site and a range of ids; ids grow as observations are created, so a batch of new rows
+    rewrites only the newest ranges, and a correction rewrites only the range of the corrected id.
     """
     cols = [c for c in observations.columns]
-    keyed = observations.withColumn("bucket", F.pmod(F.xxhash64("obs_id"), F.lit(buckets)).cast("int"))
+    keyed = observations.withColumn("bucket", F.floor(F.col("obs_id") / F.lit(id_range)).cast("long"))
 
     def merge(batch: DataFrame, _id: int) -> None:
         upsert_latest(batch.select(*cols, "bucket"), table_path, ["site", "obs_id"], "date_created",
@@ -75,8 +76,10 @@ def start_site_activity(encounters: DataFrame, root: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
     """Daily live-encounter and patient counts per site, updated as encounters stream in.
 
-    Each batch inserts its new (site, encounter_id) keys into a key table (repeats are no-ops), then recounts
-    only the (site, day) groups that received new encounters and replaces those rows of the daily table.
+    Each batch inserts its new (site, encounter_id) keys into a key table partitioned by site and month of the
+    encounter (repeats are no-ops: an exact repeat falls in the same month), then recounts only the (site, day)
+    groups that received new encounters and replaces those rows of the daily table. A batch reads only the
+    months it touches, so its cost does not grow with the whole history.
     """
     keys_path = os.path.join(root, "encounter_keys")
     daily_path = os.path.join(root, "daily")
@@ -85,16 +88,18 @@ def start_site_activity(encounters: DataFrame, root: str, checkpoint: str,
         spark = batch.sparkSession
         live = (batch.where(F.col("voided") == 0)
                 .select("site", "encounter_id", "patient_id", F.to_date("encounter_datetime").alias("day"))
+                .withColumn("month", F.trunc("day", "month"))
                 .dropDuplicates(["site", "encounter_id"]))
+        touched_months = F.broadcast(live.select("site", "month").distinct())
         if central.exists(spark, keys_path):
             seen = central.read_table(spark, keys_path, live.schema).join(
-                F.broadcast(live.select("site").distinct()), "site", "left_semi")
+                touched_months, ["site", "month"], "left_semi")
             live = live.join(seen.select("site", "encounter_id"), ["site", "encounter_id"], "left_anti")
         checkpoint_root(spark)
         staged = live.checkpoint(eager=True)
-        staged.write.mode("append").partitionBy("site").parquet(keys_path)
-        touched = F.broadcast(staged.select("site", "day").distinct())
-        counts = (central.read_table(spark, keys_path, live.schema).join(touched, ["site", "day"], "left_semi")
+        staged.write.mode("append").partitionBy("site", "month").parquet(keys_path)
+        touched = F.broadcast(staged.select("site", "month", "day").distinct())
+        counts = (central.read_table(spark, keys_path, live.schema).join(touched, ["site", "month", "day"], "left_semi")
                   .groupBy("site", "day").agg(F.count(F.lit(1)).alias("encounters"),
                                               F.count_distinct("patient_id").alias("patients")))
         upsert_latest(counts.withColumn("v", F.lit(_id)), daily_path, ["site", "day"], "v", ["site"])
