@@ -19,7 +19,7 @@ from carebridge.operators.registry import home_keys
 from carebridge.session import checkpoint_root
 from carebridge.sources import central
 from carebridge.sources.tables import SourceTables
-from carebridge.streaming.keyed_table import insert_new, upsert_latest
+from carebridge.streaming.keyed_table import upsert_latest
 
 OBS_ID_RANGE = 1_000_000
 
@@ -28,14 +28,18 @@ def pickup_rows(encounters: DataFrame, observations: DataFrame, src: SourceTable
                 book: Codebook = DEFAULT_CODEBOOK) -> DataFrame:
     """Pickup fact rows from (possibly streaming) encounters and observations.
 
-    Observations and encounters are joined as streams without a watermark, so an observation arriving before its
-    encounter, or years late, is held in the join state until its partner arrives."""
+    Repeated rows are dropped per key (the first copy of an observation uuid or an encounter wins, so a later
+    row for a known uuid changes nothing), and observations and encounters are joined without a watermark: an
+    observation arriving before its encounter, or years late, waits in the join state until its partner
+    arrives. Both steps keep keyed state, so no batch re-reads earlier data."""
     home = home_keys(src, book)
     enc = (encounters.where((F.col("voided") == 0) & (F.col("encounter_type") == book.pickup_type))
            .select("site", "encounter_id", "patient_id", "encounter_datetime", "location_id")
+           .dropDuplicates(["site", "encounter_id"])
            .join(home, ["site", "location_id"]))
     obs = (observations.where((F.col("voided") == 0) & (F.col("concept_id") == book.next_pickup_concept))
-           .select("site", "encounter_id", "uuid", "value_datetime"))
+           .select("site", "encounter_id", "uuid", "value_datetime")
+           .dropDuplicates(["site", "uuid"]))
     people = persons(src, live=True, columns=(F.col("uuid").alias("patient_uuid"),))
     joined = obs.join(enc, ["site", "encounter_id"]).join(people, ["site", "patient_id"])
     return joined.select(F.to_date("encounter_datetime").alias("pickup_date"),
@@ -45,11 +49,11 @@ def pickup_rows(encounters: DataFrame, observations: DataFrame, src: SourceTable
 
 def start_pickup_feed(encounters: DataFrame, observations: DataFrame, src: SourceTables, table_path: str,
                       checkpoint: str, book: Codebook = DEFAULT_CODEBOOK, available_now: bool = True) -> StreamingQuery:
-    """Keep the central pickup table current: each new pickup uuid is inserted once."""
+    """Keep the central pickup table current. The parquet file sink commits each micro-batch exactly once (its
+    log in the table folder), so a restarted query neither loses nor duplicates rows."""
     rows = pickup_rows(encounters, observations, src, book)
-    writer = rows.writeStream.foreachBatch(
-        lambda batch, _id: insert_new(batch, table_path, ["uuid"], ["location_uuid"])
-    ).option("checkpointLocation", checkpoint)
+    writer = (rows.writeStream.format("parquet").option("path", table_path)
+              .option("checkpointLocation", checkpoint).partitionBy("location_uuid").outputMode("append"))
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 

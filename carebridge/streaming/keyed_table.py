@@ -1,4 +1,4 @@
-"""Keyed parquet tables maintained from micro-batches (insert-if-absent and last-version-wins upserts).
+"""Keyed parquet tables maintained from micro-batches (last-version-wins upserts).
 
 Each micro-batch touches only the partitions its keys fall in; every write is idempotent for a given batch
 content, so a batch replayed after a failure or restart changes nothing twice.
@@ -18,17 +18,6 @@ def _touched(batch: DataFrame, partition_cols: list[str]) -> DataFrame:
     return F.broadcast(batch.select(*partition_cols).distinct())
 
 
-def insert_new(batch: DataFrame, path: str, key: list[str], partition_cols: list[str]) -> None:
-    """Append the batch's rows whose key is not in the table yet (one row per new key)."""
-    spark = batch.sparkSession
-    new = batch.dropDuplicates(key)
-    if central.exists(spark, path):
-        existing = central.read_table(spark, path, new.schema).join(
-            _touched(new, partition_cols), partition_cols, "left_semi")
-        new = new.join(existing.select(*key), key, "left_anti")
-    new.write.mode("append").partitionBy(*partition_cols).parquet(path)
-
-
 def upsert_latest(batch: DataFrame, path: str, key: list[str], order_col: str, partition_cols: list[str],
                   deleted=None) -> None:
     """Replace each key's row by the batch's latest version of it (by ``order_col``); versions matching the
