@@ -31,10 +31,20 @@ def check_schema(spark: SparkSession, path: str, name: str) -> None:
         raise SchemaMismatch(f"{name}: columns {got} differ from the declared {want}")
 
 
-def classify(df: DataFrame, key: str) -> DataFrame:
+def input_partitions(spark: SparkSession, path: str, target_bytes: int = 128 * 1024 * 1024) -> int:
+    """Shuffle partitions for a table: one per ``target_bytes`` of input, at most the session's setting, so a
+    small lookup table is not spread over hundreds of near-empty tasks."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    size = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(hpath).getLength()
+    limit = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(limit, -(-size // target_bytes)))
+
+
+def classify(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
     """Distinct rows with ``copies`` (how often each was read) and ``reason`` (NULL when valid)."""
     cols = df.columns
-    by_key = df.repartition("site", key)
+    by_key = df.repartition(partitions, "site", key) if partitions else df.repartition("site", key)
     distinct = by_key.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     versions = F.count(F.lit(1)).over(Window.partitionBy("site", key))
     reason = (F.when(F.col("site").isNull() | F.col(key).isNull(), "missing key")
@@ -46,7 +56,7 @@ def ingest_table(spark: SparkSession, src: SourceTables, name: str, target_root:
     """Ingest one table; returns its per-site statistics (computed before the classified rows are released)."""
     check_schema(spark, src.path(name), name)
     key = SOURCE_KEYS[name]
-    rows = classify(src[name], key).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = classify(src[name], key, input_partitions(spark, src.path(name))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         data_cols = list(SOURCE_SCHEMAS[name].names)
         (rows.where(F.col("reason").isNull()).select(*data_cols)

@@ -47,18 +47,32 @@ def pickup_rows(encounters: DataFrame, observations: DataFrame, src: SourceTable
                          "uuid", "patient_uuid", "location_uuid")
 
 
+def _start(writer, spark, available_now: bool, state_partitions: int | None) -> StreamingQuery:
+    """Start a query; ``state_partitions`` sets its number of state partitions (fixed by its first run)."""
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    if state_partitions is None:
+        return writer.start()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
 def start_pickup_feed(encounters: DataFrame, observations: DataFrame, src: SourceTables, table_path: str,
-                      checkpoint: str, book: Codebook = DEFAULT_CODEBOOK, available_now: bool = True) -> StreamingQuery:
+                      checkpoint: str, book: Codebook = DEFAULT_CODEBOOK, available_now: bool = True,
+                      state_partitions: int | None = None) -> StreamingQuery:
     """Keep the central pickup table current. The parquet file sink commits each micro-batch exactly once (its
     log in the table folder), so a restarted query neither loses nor duplicates rows."""
     rows = pickup_rows(encounters, observations, src, book)
     writer = (rows.writeStream.format("parquet").option("path", table_path)
               .option("checkpointLocation", checkpoint).partitionBy("location_uuid").outputMode("append"))
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    return _start(writer, rows.sparkSession, available_now, state_partitions)
 
 
 def start_obs_mirror(observations: DataFrame, table_path: str, checkpoint: str, id_range: int = OBS_ID_RANGE,
-                     available_now: bool = True) -> StreamingQuery:
+                     available_now: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Maintain the current live version of every observation keyed by (site, obs_id).
 
     A later version (by date_created) replaces the earlier one and a voided version removes the key. The table is
@@ -73,11 +87,11 @@ def start_obs_mirror(observations: DataFrame, table_path: str, checkpoint: str,
                       ["site", "bucket"], deleted=F.col("voided") != 0)
 
     writer = keyed.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    return _start(writer, keyed.sparkSession, available_now, state_partitions)
 
 
 def start_site_activity(encounters: DataFrame, root: str, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Daily live-encounter and patient counts per site, updated as encounters stream in.
 
     Each batch inserts its new (site, encounter_id) keys into a key table partitioned by site and month of the
@@ -109,4 +123,4 @@ def start_site_activity(encounters: DataFrame, root: str, checkpoint: str,
         upsert_latest(counts.withColumn("v", F.lit(_id)), daily_path, ["site", "day"], "v", ["site"])
 
     writer = encounters.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    return _start(writer, encounters.sparkSession, available_now, state_partitions)
