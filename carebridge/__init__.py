@@ -5,6 +5,8 @@ the patient index, the fact tables (visits, pickups, viral loads, program histor
 set of cohort analytics come out. Every job is a DataFrame plan over all sites at once.
 """
 
+__version__ = "0.1.0"
+
 from carebridge.codebook import Codebook, DEFAULT_CODEBOOK
 from carebridge.sources.tables import SourceTables
 

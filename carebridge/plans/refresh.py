@@ -217,10 +217,12 @@ def nightly_refresh(spark: SparkSession, store, target_root: str | None = None,
 
     Progress is recorded per job under ``_runs/<run_id>``; a restarted run with the same id skips finished jobs,
     and returns the same rows as an uninterrupted run. ``stop_after`` ends the run after the named job (to
-    simulate a stop). The default target and run id are derived from the inputs, so a rerun resumes.
+    simulate a stop). The default target and run id are derived from the inputs, the run date and the library
+    version, so a rerun of the same version resumes.
     """
     src = tables(spark, store)
-    key = hashlib.sha1(f"{os.path.abspath(str(store))}|{as_of}".encode()).hexdigest()[:16]
+    from carebridge import __version__
+    key = hashlib.sha1(f"{os.path.abspath(str(store))}|{as_of}|{__version__}".encode()).hexdigest()[:16]
     target_root = target_root or shared_folder(spark, "carebridge", "central", key)
     run_id = run_id or key
     runs = os.path.join(target_root, "_runs", run_id)
