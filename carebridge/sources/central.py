@@ -60,11 +60,6 @@ def replace_sites(df: DataFrame, path: str, site_column: str = SITE_COLUMN, sort
      .partitionBy(site_column).parquet(path))
 
 
-def site_counts(spark: SparkSession, path: str, site_column: str = SITE_COLUMN) -> DataFrame:
-    """Rows per site of a central table (its true row count after a load)."""
-    return read_table(spark, path).groupBy(site_column).agg(F.count(F.lit(1)).alias("record_count"))
-
-
 def append_log(spark: SparkSession, rows: DataFrame, path: str, with_elapsed: bool) -> None:
     schema = TRANSFER_LOG_SCHEMA if with_elapsed else LOG_SCHEMA
     rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).coalesce(1) \
