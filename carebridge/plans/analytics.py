@@ -14,7 +14,7 @@ from carebridge.codebook import DEFAULT_CODEBOOK, Codebook
 from carebridge.functions.dates import date_lit, month_start
 from carebridge.operators import cohort, facts
 from carebridge.plans.patient_index import patient_master, patient_profile
-from carebridge.plans.sql_parts import APPOINTMENT, DEATH, HOME, START, fact_ctes, index_ctes, with_ctes
+from carebridge.plans.sql_parts import APPOINTMENT, DEATH, EXIT, HOME, START, fact_ctes, index_ctes, with_ctes
 from carebridge.sources.store import tables
 
 DEFAULT_AS_OF = "2022-04-01"
@@ -512,3 +512,28 @@ SELECT c.site, c.d AS as_of, count(*) AS cohort,
        count(*) FILTER (WHERE date_diff('day', CAST(nx.nxt AS DATE), c.d) <= 28) AS active
 FROM coh c LEFT JOIN nx ON nx.d = c.d AND nx.site = c.site AND nx.patient_id = c.patient_id
 GROUP BY c.site, c.d""")
+
+
+def _index_diff_sql(old: str = "2022-03-01", new: str = DEFAULT_AS_OF) -> str:
+    from carebridge.plans.patient_index import PATIENT_COLUMNS
+    from carebridge.plans.sql_parts import PATIENT_COLUMNS_SQL, patient_index_select
+    old_idx = (patient_index_select(old).replace("FROM start s", "FROM start_o s")
+               .replace("JOIN appt a", "JOIN appt_o a").replace("JOIN exits x", "JOIN exits_o x"))
+    ctes = index_ctes(new) + [
+        ("start_o", START.format(as_of=old)), ("appt_o", APPOINTMENT.format(as_of=old, grace=28)),
+        ("exits_o", EXIT.format(as_of=old)), ("idx_o", old_idx),
+        ("n", f"SELECT {PATIENT_COLUMNS_SQL} FROM idx"), ("o", f"SELECT {PATIENT_COLUMNS_SQL} FROM idx_o"),
+    ]
+    values = [c for c in PATIENT_COLUMNS if c not in ("location_uuid", "patientid")]
+    flags = ", ".join(f"CASE WHEN o.{c} IS DISTINCT FROM n.{c} THEN '{c}' END" for c in values)
+    changed = f"list_sort(list_filter([{flags}], lambda x: x IS NOT NULL))"
+    return with_ctes(ctes, f"""
+SELECT coalesce(n.location_uuid, o.location_uuid) AS location_uuid, coalesce(n.patientid, o.patientid) AS patientid,
+       CASE WHEN o.patientid IS NULL THEN 'added' WHEN n.patientid IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       CASE WHEN o.patientid IS NULL OR n.patientid IS NULL THEN CAST([] AS VARCHAR[]) ELSE {changed} END
+         AS changed_columns
+FROM n FULL OUTER JOIN o ON n.location_uuid = o.location_uuid AND n.patientid = o.patientid
+WHERE o.patientid IS NULL OR n.patientid IS NULL OR len({changed}) > 0""")
+
+
+PATIENT_INDEX_DIFF_SQL = _index_diff_sql()

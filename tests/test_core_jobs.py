@@ -47,6 +47,7 @@ ANALYTICS = [
     (analytics.transfer_flows, analytics.TRANSFER_FLOWS_SQL),
     (analytics.location_coverage, analytics.LOCATION_COVERAGE_SQL),
     (analytics.viral_load_due_list, analytics.VIRAL_LOAD_DUE_LIST_SQL),
+    (analytics.patient_index_diff, analytics.PATIENT_INDEX_DIFF_SQL),
 ]
 
 
