@@ -152,3 +152,28 @@ def test_prefix_state_equals_plain_windows(spark, sf001):
                      F.last("next_scheduled", ignorenulls=True).over(w).alias("prev_next"))
     assert sorted(map(tuple, got.select("uuid", "n", "prev_next").collect()), key=repr) == sorted(
         map(tuple, plain.collect()), key=repr)
+
+
+def test_neighbour_dates_equal_plain_windows(spark, sf001):
+    from pyspark.sql import Window
+
+    from carebridge.operators import facts as fact_ops
+    from carebridge.operators.sequences import neighbour_dates
+    from carebridge.sources.tables import SourceTables
+    keys = ["location_uuid", "patient_uuid"]
+    v = fact_ops.visits(SourceTables(spark, sf001))
+    got = neighbour_dates(v, keys, "date_visit")
+    d = v.select(*keys, "date_visit").distinct()
+    w = Window.partitionBy(*keys).orderBy("date_visit")
+    plain = d.select(*keys, "date_visit", F.lag("date_visit").over(w).alias("prev_date"),
+                     F.lead("date_visit").over(w).alias("next_date"))
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+
+
+def test_declared_schemas_match_files(spark, sf0001):
+    import os
+
+    from carebridge.schemas import SOURCE_TABLES
+    from carebridge.sources.ingest import check_schema
+    for name in SOURCE_TABLES:
+        check_schema(spark, os.path.join(sf0001, f"{name}.parquet"), name)
