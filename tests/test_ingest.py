@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from carebridge.schemas import SOURCE_SCHEMAS
 from carebridge.sources.ingest import SchemaMismatch, check_schema, ingest
+from tests.conftest import data_root
 
 
 def test_ingest_laws(spark, scratch):
-    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    odd = os.path.join(data_root(), "odd")
     stats = ingest(spark, odd, scratch).collect()
     assert stats
     for r in stats:

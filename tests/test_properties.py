@@ -9,6 +9,7 @@ from carebridge.functions.text import repair_text
 from carebridge.plans import analytics, care_gaps, identity, quality, signals
 from carebridge.plans.patient_index import patient_master
 from tests.compare import duck
+from tests.conftest import data_root
 
 
 def test_retention_series_equals_month_by_month(spark, sf0001):
@@ -123,7 +124,7 @@ def test_chart_review_sample(spark, sf001):
 
 def test_repair_round_trip_on_documents(spark):
     import os
-    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "documents.parquet"))
+    docs = spark.read.parquet(os.path.join(data_root(), "sf0.001", "documents.parquet"))
     # Keep texts that fit Latin-1 and contain accented letters; mis-decode them the way a Latin-1 reader would.
     fits = docs.where(~F.col("text").rlike(r"[^\x00-\xff]") & F.col("text").rlike(r"[\x80-\xff]")).select("text")
     broken = fits.select("text", F.decode(F.encode("text", "UTF-8"), "ISO-8859-1").alias("broken"))
