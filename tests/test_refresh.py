@@ -75,3 +75,21 @@ def test_site_error_log_appends(spark, sf0001, scratch):
     assert log.count() == len(rows) > 0
     from carebridge.plans.quality import site_error_log
     assert sorted(rows) == sorted(site_error_log(spark, sf0001).collect())
+
+
+def test_other_site_files_untouched(spark, sf0001, scratch):
+    report = refresh.load_fact(spark, sf0001, scratch, "drug_pickup_refresh")
+    table = report.table_path
+    sites = sorted(d for d in os.listdir(table) if d.startswith("location_uuid="))
+    assert len(sites) > 1
+
+    def snapshot(site_dir):
+        folder = os.path.join(table, site_dir)
+        return {f: open(os.path.join(folder, f), "rb").read() for f in os.listdir(folder)}
+
+    before = {s: snapshot(s) for s in sites[1:]}
+    current = central.read_table(spark, table)
+    one = sites[0].split("=", 1)[1]
+    central.replace_sites(current.where(F.col("location_uuid") == one).limit(1), table)
+    assert {s: snapshot(s) for s in sites[1:]} == before
+    assert central.read_table(spark, table).where(F.col("location_uuid") == one).count() == 1
