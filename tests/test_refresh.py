@@ -93,3 +93,13 @@ def test_other_site_files_untouched(spark, sf0001, scratch):
     central.replace_sites(current.where(F.col("location_uuid") == one).limit(1), table)
     assert {s: snapshot(s) for s in sites[1:]} == before
     assert central.read_table(spark, table).where(F.col("location_uuid") == one).count() == 1
+
+
+def test_registry_logs_sites_without_home(spark, sf0001, scratch):
+    from carebridge.plans.quality import site_error_log
+    refresh.site_registry_refresh(spark, sf0001, scratch)
+    errors = spark.read.parquet(os.path.join(scratch, "error_logs")).where(
+        F.col("process_type") == "site_registry_refresh")
+    missing = {r.site for r in site_error_log(spark, sf0001).collect() if r.reason == "no default location"}
+    assert errors.count() == len(missing) > 0
+    assert all(any(m in r.error_message for m in missing) for r in errors.collect())
