@@ -103,3 +103,14 @@ def test_registry_logs_sites_without_home(spark, sf0001, scratch):
     missing = {r.site for r in site_error_log(spark, sf0001).collect() if r.reason == "no default location"}
     assert errors.count() == len(missing) > 0
     assert all(any(m in r.error_message for m in missing) for r in errors.collect())
+
+
+def test_patient_load_logs_unloadable_sites(spark, sf0001, scratch):
+    from carebridge.plans.quality import site_error_log
+    refresh.load_patients(spark, sf0001, scratch)
+    errors = spark.read.parquet(os.path.join(scratch, "error_logs")).where(
+        F.col("process_type") == "patient_master_refresh")
+    assert errors.count() == site_error_log(spark, sf0001).count()
+    transfers = spark.read.parquet(os.path.join(scratch, "data_transfer_logs"))
+    assert transfers.where(F.col("process_status") == "Finished").agg(F.sum("record_count")).first()[0] == \
+        patient_master(spark, sf0001).count()
