@@ -114,3 +114,17 @@ def test_patient_load_logs_unloadable_sites(spark, sf0001, scratch):
     transfers = spark.read.parquet(os.path.join(scratch, "data_transfer_logs"))
     assert transfers.where(F.col("process_status") == "Finished").agg(F.sum("record_count")).first()[0] == \
         patient_master(spark, sf0001).count()
+
+
+def test_incremental_refresh_ends_equal_to_full(spark, sf0001, scratch):
+    src = tables(spark, sf0001)
+    cut = F.lit("2022-01-01").cast("timestamp_ntz")
+    earlier = src.filtered(encounter=F.col("date_created") < cut, obs=F.col("date_created") < cut)
+    refresh.incremental_refresh(spark, earlier, scratch)
+    status = refresh.incremental_refresh(spark, src, scratch).collect()
+    assert all(r.changed == r.refreshed for r in status)
+    for job in refresh.INCREMENTAL_JOBS:
+        table, build = refresh.FACT_JOBS[job]
+        expected = build(src)
+        got = central.read_table(spark, os.path.join(scratch, table))
+        assert _rows(got.select(*expected.columns)) == _rows(expected)
