@@ -1,0 +1,21 @@
+"""Intermediate tables in the cluster's shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from carebridge.session import checkpoint_root
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a table below the shared checkpoint folder and read it back.
+
+    This cuts the lineage: what follows reads files that outlive a lost executor, and only the columns it needs.
+    The folder is new for each call and goes when the application ends.
+    """
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(checkpoint_root(spark), f"{name}-{jvm.java.util.UUID.randomUUID()}")
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(path)
+    df.write.parquet(path.toString())
+    return spark.read.schema(df.schema).parquet(path.toString())
