@@ -1,9 +1,9 @@
-"""Connected components of a link graph, by iterative minimum-label propagation.
+"""Connected components of a link graph.
 
-Each round sends every node's label across its links and keeps the smallest label seen; the loop ends when a
-round changes nothing. The driver only counts changed labels per round; all data stays on the executors. Each
-round's labels are checkpointed to the cluster's shared checkpoint folder, which cuts the lineage so a lost
-executor recomputes one round, not the whole loop.
+Each round first links every node's larger neighbours to its smallest one, then every node and its smaller neighbours
+to the smallest of them (the alternating star operations of Kiveris et al., 2014). Long chains fold up in a few
+rounds, and a node with very many neighbours needs no task of its own: minima are combined before the shuffle, and the
+joins can be split. The loop ends when a round changes nothing; the driver sees one checksum per round.
 """
 
 from __future__ import annotations
@@ -11,30 +11,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carebridge.session import checkpoint_root
-
-
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """``edges`` has struct columns ``a`` and ``b`` (comparable node ids); returns (node, label) where label is
-    the smallest node of the node's component."""
-    checkpoint_root(edges.sparkSession)
-    both = (edges.select(F.col("a").alias("src"), F.col("b").alias("dst"))
-            .unionByName(edges.select(F.col("b").alias("src"), F.col("a").alias("dst")))
-            .distinct()
-            .checkpoint())
-    labels = (both.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("m"))
-              .select("node", F.least("node", "m").alias("label"))
-              .checkpoint())
-    for _ in range(max_rounds):
-        sent = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), F.col("label").alias("offer"))
-        best = sent.groupBy("node").agg(F.min("offer").alias("offer"))
-        nxt = (labels.join(best, "node", "left")
-               .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                       (F.col("offer") < F.col("label")).alias("changed"))
-               .checkpoint())
-        changed = nxt.where(F.col("changed")).limit(1).count()
-        labels = nxt.select("node", "label")
-        if changed == 0:
+from carebridge.session import stored
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
+    return both.where(F.col("b") > F.col("a")).join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    least = links.groupBy("a").agg(F.min("b").alias("least"))
+    moved = links.join(least, "a").where(F.col("b") != F.col("least")).select(F.col("b").alias("a"),
+                                                                             F.col("least").alias("b"))
+    return least.withColumnRenamed("least", "b").unionByName(moved).distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``edges`` has columns ``a`` and ``b`` (comparable node ids); returns (node, label) where label is the smallest
+    node of the node's component."""
+    links = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    links, seen = links.where(F.col("a") != F.col("b")), None
+    while True:
+        links = stored(_small_star(_large_star(links)), "links")
+        now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if now == seen:
             break
-    return labels
+        seen = now
+    return (nodes.join(links.withColumnRenamed("a", "node"), "node", "left")
+            .select("node", F.coalesce("b", "node").alias("label")))

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for. Adaptive execution coalesces small shuffle partitions, splits skewed join
 # partitions (one patient or one site may hold a large share of all rows) and switches joins at run time.
@@ -63,3 +63,17 @@ def shared_folder(spark: SparkSession, *parts: str) -> str:
 def fresh_folder(spark: SparkSession, prefix: str) -> str:
     """A new, unused path below the shared checkpoint folder."""
     return shared_folder(spark, f"{prefix}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a table below the shared checkpoint folder and read it back.
+
+    This cuts the lineage: what follows reads files that outlive a lost executor, and only the columns it needs.
+    The folder is new for each call and goes when the application ends.
+    """
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(path)
+    df.write.parquet(path.toString())
+    return spark.read.schema(df.schema).parquet(path.toString())
