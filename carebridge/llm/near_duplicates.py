@@ -116,7 +116,8 @@ def _candidates(sets: DataFrame) -> DataFrame:
 
 
 def _shingle_sets(docs: DataFrame, wanted: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """``set`` and its sorted ``shingles`` for the wanted sets, read from one document of each (``first``)."""
+    """``set``, its sorted ``shingles`` and its ``first`` document, from which they are read, for the wanted sets."""
+    id_type = docs.schema[id_column].dataType.simpleString()
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -124,12 +125,13 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame, id_column: str, text_colum
                 shingles, doc = distinct_shingles(block)
                 rows, starts = np.unique(doc, return_index=True)
                 parts = [np.sort(part).tobytes() for part in np.split(shingles, starts[1:])] if len(rows) else []
+                rows = pa.array(rows + block.first_row)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(rows + block.first_row)), pa.array(parts, pa.binary())],
-                    ["set", "shingles"])
+                    [batch.column(0).take(rows), batch.column(2).take(rows), pa.array(parts, pa.binary())],
+                    ["set", "first", "shingles"])
 
     texts = docs.select(F.col(id_column).alias("first"), F.col(text_column).alias("text")).join(wanted, "first")
-    return texts.select("set", "text").mapInArrow(gather, "set long, shingles binary")
+    return texts.select("set", "text", "first").mapInArrow(gather, f"set long, first {id_type}, shingles binary")
 
 
 def similarity(a: np.ndarray, b: np.ndarray) -> float:
@@ -140,7 +142,8 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
 
 
 def _verified(pairs: DataFrame, shingle_sets: DataFrame) -> DataFrame:
-    """The pairs whose sets are similar enough."""
+    """The first documents of the pairs whose sets are similar enough."""
+    id_type = shingle_sets.schema["first"].dataType.simpleString()
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,36 +152,42 @@ def _verified(pairs: DataFrame, shingle_sets: DataFrame) -> DataFrame:
                        for x, y in zip(left, right, strict=True)]
             yield batch.select([0, 1]).filter(pa.array(similar, pa.bool_()))
 
-    one = lambda name, to: shingle_sets.select(F.col("set").alias(name), F.col("shingles").alias(to))
-    return (pairs.join(one("b", "of_b"), "b").join(one("a", "of_a"), "a").select("a", "b", "of_a", "of_b")
-            .mapInArrow(verify, "a long, b long"))
+    def side(name: str) -> DataFrame:
+        return shingle_sets.select(F.col("set").alias(name), F.col("first").alias(f"first_{name}"),
+                                   F.col("shingles").alias(f"of_{name}"))
+
+    return (pairs.join(side("b"), "b").join(side("a"), "a")
+            .select(F.col("first_a").alias("a"), F.col("first_b").alias("b"), "of_a", "of_b")
+            .mapInArrow(verify, f"a {id_type}, b {id_type}"))
 
 
 def _classes(docs: DataFrame, id_column: str, text_column: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(id, set) of documents; (set, copies, first, label) of sets; and the shingles of the sets that have candidates.
+    """(id, set) of documents; (set, first, copies, class_id) of sets; and the shingles of the sets that have candidates.
 
-    ``label`` is the same for all sets that links connect."""
+    ``class_id`` is the smallest id among all sets that links connect, or null for a set without links."""
     hashed = stored(_sets(docs, id_column, text_column), "sets")
     sets = stored(hashed.groupBy("set").agg(F.min("id").alias("first"), F.count("*").alias("copies"),
                                             F.any_value("nodes").alias("nodes")), "distinct-sets")
     pairs = stored(_candidates(sets), "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(sets.select("set", "first"), "set")
     shingle_sets = stored(_shingle_sets(docs, wanted, id_column, text_column), "shingles")
-    labels = connected_components(_verified(pairs, shingle_sets)).withColumnRenamed("node", "set")
-    return hashed.select("id", "set"), stored(sets.drop("nodes").join(labels, "set", "left"), "classes"), shingle_sets
+    classes = connected_components(_verified(pairs, shingle_sets)).toDF("first", "class_id")
+    return hashed.select("id", "set"), stored(sets.drop("nodes").join(classes, "first", "left"), "classes"), shingle_sets
 
 
 def _linked_copies(classes: DataFrame, shingle_sets: DataFrame) -> DataFrame:
     """For each set of a class of several sets, how many documents the sets linked to it have."""
-    linked = classes.where(F.col("label").isNotNull())
-    blocks = F.ceil(F.col("n_sets") / COUNT_BLOCK).cast("int")
-    mine = F.pmod(F.xxhash64("set"), F.col("n_blocks")).cast("int")
-    dealt = (linked.join(linked.groupBy("label").agg(F.count("*").alias("n_sets")), "label")
-             .withColumn("n_blocks", blocks).withColumn("mine", mine)
-             .select("set", "copies", "label", "mine", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("with"))
-             .join(shingle_sets, "set")
-             .select("label", F.least("mine", "with").alias("i"), F.greatest("mine", "with").alias("j"), "mine", "set",
-                     "copies", "shingles"))
+    linked = classes.where(F.col("class_id").isNotNull())
+    large = stored(linked.groupBy("class_id").agg(F.count("*").alias("n_sets")).where(F.col("n_sets") > COUNT_BLOCK),
+                   "large-classes")
+    n_blocks = F.coalesce(F.ceil(F.col("n_sets") / COUNT_BLOCK), F.lit(1)).cast("int")
+    dealt = (linked.join(large, "class_id", "left").withColumn("n_blocks", n_blocks)
+             .withColumn("mine", F.pmod(F.xxhash64("set"), F.col("n_blocks")).cast("int"))
+             .select("set", "copies", "class_id", "mine",
+                     F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("with"))
+             .join(shingle_sets.drop("first"), "set")
+             .select("class_id", F.least("mine", "with").alias("i"), F.greatest("mine", "with").alias("j"), "mine",
+                     "set", "copies", "shingles"))
 
     def count(table: pa.Table) -> pa.Table:
         i, j = table["i"][0].as_py(), table["j"][0].as_py()
@@ -197,15 +206,14 @@ def _linked_copies(classes: DataFrame, shingle_sets: DataFrame) -> DataFrame:
             found[k] = copies[similar & ((mine != mine[k]) | (i == j))].sum()
         return pa.table({"set": table["set"], "n": found})
 
-    return dealt.groupBy("label", "i", "j").applyInArrow(count, "set long, n long").groupBy("set").agg(
+    return dealt.groupBy("class_id", "i", "j").applyInArrow(count, "set long, n long").groupBy("set").agg(
         F.sum("n").alias("n"))
 
 
 def near_duplicate_links(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: its class, named by the smallest id in it, and the number of documents similar to it."""
     ids, classes, shingle_sets = _classes(docs, id_column, text_column)
-    names = classes.where(F.col("label").isNotNull()).groupBy("label").agg(F.min("first").alias("class_id"))
-    sets = stored(classes.join(names, "label", "left").join(_linked_copies(classes, shingle_sets), "set", "left")
+    sets = stored(classes.join(_linked_copies(classes, shingle_sets), "set", "left")
                   .select("set", F.coalesce("class_id", "first").alias("class_id"),
                           (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links")), "class-names")
     compared = ids.join(sets, "set").select(F.col("id").alias(id_column), "class_id", "n_links")
@@ -218,8 +226,7 @@ def near_duplicate_links(docs: DataFrame, id_column: str = "doc_id", text_column
 def first_of_each_class(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The documents without those that are similar to one with a smaller id in their class; all columns stay."""
     ids, classes, _ = _classes(docs, id_column, text_column)
-    names = classes.where(F.col("label").isNotNull()).groupBy("label").agg(F.min("first").alias("named"))
-    kept = classes.join(names, "label", "left").select("set", F.coalesce("named", "first").alias("kept"))
+    kept = classes.select("set", F.coalesce("class_id", "first").alias("kept"))
     others = ids.join(kept, "set").where(F.col("id") != F.col("kept")).select(F.col("id").alias(id_column))
     return docs.join(others, id_column, "left_anti").select(*docs.columns)
 
