@@ -105,7 +105,9 @@ def _pairs(lines: DataFrame) -> DataFrame:
     held = (lines.select("id", F.explode(F.arrays_zip("lines", "words")).alias("l"))
             .select("id", F.col("l.lines").alias("line"), F.col("l.words").alias("words"))
             .where(F.col("words") >= ANCHOR_WORDS))
-    shared = held.groupBy("line").agg(F.min("id").alias("earlier"), F.max("id").alias("last")).where("earlier < last")
+    # Stored apart from the lines, so that a line held by very many documents can be split in the join below.
+    shared = stored(held.groupBy("line").agg(F.min("id").alias("earlier"), F.max("id").alias("last"))
+                    .where("earlier < last"), "shared-lines")
     return (held.join(shared.drop("last"), "line").where(F.col("id") > F.col("earlier"))
             .groupBy(F.col("id").alias("later"), "earlier").agg(F.sum("words").alias("words"))
             .where(F.col("words") >= MIN_WORDS).select("later", "earlier"))
