@@ -217,8 +217,8 @@ def near_duplicate_links(docs: DataFrame, id_column: str = "doc_id", text_column
                   .select("set", F.coalesce("class_id", "first").alias("class_id"),
                           (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links")), "class-names")
     compared = ids.join(sets, "set").select(F.col("id").alias(id_column), "class_id", "n_links")
-    alone = (docs.where(F.col(id_column).isNull() | (F.coalesce(F.regexp_count(text_column, F.lit(r"[^\x20\x09-\x0D]")),
-                                                               F.lit(0)) == 0))
+    worded = F.coalesce(text_column, F.lit("")).rlike(r"[^\x20\x09-\x0D]")
+    alone = (docs.where(F.col(id_column).isNull() | ~worded)
              .select(id_column, F.col(id_column).alias("class_id"), F.lit(0).cast("long").alias("n_links")))
     return compared.unionByName(alone)
 

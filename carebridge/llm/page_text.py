@@ -1,7 +1,7 @@
 """Main text of web pages by composite text density.
 
 Each block element of a page gets a density: characters per tag, lowered where much of the text is links. An element
-whose child blocks have the largest sum of densities holds the article. The least density on the path from that
+whose child blocks have the largest sum of densities holds the article; where a page marks articles, only they compete. The least density on the path from that
 element up to the body is the threshold: other parts of the page that reach it, and that lie beside the article
 under the same ancestor, belong to the text too. Menus, sidebars, notices, adverts, forms and reader comments are known by their
 tags and class names and never count.
@@ -160,15 +160,18 @@ def article_blocks(root: Block) -> list[Block]:
     sums = dict.fromkeys(dense, 0.0)
     for block in blocks[1:]:
         sums[id(block.parent)] += dense[id(block)]
-    best = max(blocks, key=lambda block: (sums[id(block)], dense[id(block)]))
     if not root.chars:
         return []
+
+    def score(block: Block) -> tuple[float, float]:
+        return sums[id(block)], dense[id(block)]
+
+    if named := [block for block in blocks if block.tag in ("article", "main") and block.chars]:
+        return [max(named, key=score)]  # the page names its article: keep it whole
+    best = max(blocks, key=score)
     path = [best]
     while path[-1].parent is not None:
         path.append(path[-1].parent)
-    for block in reversed(path):
-        if block.tag in ("article", "main"):
-            return [block]  # the page names its article: keep it whole
     if best is root:
         return [root]
     threshold = min(dense[id(block)] for block in path)
