@@ -35,7 +35,8 @@ def viral_load_label(c, book: Codebook = DEFAULT_CODEBOOK) -> Column:
 def plain_number(c) -> Column:
     """A double as plain decimal text: no exponent, no trailing zeros (1000.0 gives '1000', 0.5 '0.5')."""
     c = as_col(c)
-    fixed = F.coalesce(c.try_cast("decimal(38,18)"), c.try_cast("decimal(38,0)")).cast("string")
+    # Each cast turns into text on its own: a common decimal type of the two would drop the fraction.
+    fixed = F.coalesce(c.try_cast("decimal(38,18)").cast("string"), c.try_cast("decimal(38,0)").cast("string"))
     trimmed = F.regexp_replace(F.regexp_replace(fixed, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
     return F.when(c.isNotNull(), F.coalesce(trimmed, c.cast("string")))
 

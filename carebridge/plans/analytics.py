@@ -202,7 +202,7 @@ def time_to_first_viral_load(spark: SparkSession, store, as_of=DEFAULT_AS_OF,
     prof = start_with_uuids(src, as_of, book).select(
         "location_uuid", "patient_uuid", F.to_date("start_ts").alias("start_date"))
     vl = facts.viral_loads(src, book).where(F.col("data_cv") < date_lit(as_of)).select(
-        "location_uuid", "patient_uuid", "data_cv")
+        "location_uuid", "patient_uuid", "data_cv").distinct()  # combined before the join, which can't split a hot patient
     keys = ["location_uuid", "patient_uuid"]
     j = prof.join(vl, keys, "left")
     first = j.groupBy(*keys, "start_date").agg(
@@ -279,7 +279,8 @@ def retention_series(spark: SparkSession, store, first="2021-01-01", last="2022-
     of months times the history.
     """
     src = tables(spark, store)
-    lo, hi = date_lit(first), date_lit(last)
+    day, hi = date_lit(first), date_lit(last)
+    lo = F.when(F.trunc(day, "month") == day, day).otherwise(F.add_months(F.trunc(day, "month"), 1))
 
     def ceil_day(ts):
         d = F.to_date(ts)
@@ -459,12 +460,13 @@ GROUP BY e.site, e.location_id""")
 
 def viral_load_due_list(spark: SparkSession, store, as_of=DEFAULT_AS_OF, min_days: int = 180,
                         window_days: int = 365, book: Codebook = DEFAULT_CODEBOOK) -> DataFrame:
-    """Established active patients without a viral-load result in the past window: who is due for a test,
+    """Established active patients, alive and without an exit state, without a viral-load result in the past window: who is due for a test,
     with the date of their last result (NULL if never tested) and their phone numbers."""
     src = tables(spark, store)
     prof = patient_profile(src, as_of, book)
     eligible = prof.where((F.col("activo_33_dia") == book.active_label)
-                          & (F.datediff(date_lit(as_of), F.col("data_inicio_tarv")) >= min_days)).select(
+                          & (F.datediff(date_lit(as_of), F.col("data_inicio_tarv")) >= min_days)
+                          & (F.col("dead") == 0) & F.col("exit_label").isNull()).select(
         "location_uuid", F.col("patient_id").alias("patientid"), F.col("uuid").alias("patient_uuid"),
         "full_name", "data_inicio_tarv")
     vl = facts.viral_loads(src, book).where(F.col("data_cv") < date_lit(as_of))
@@ -493,7 +495,7 @@ SELECT i.location_uuid, i.patientid, i.full_name, i.data_inicio_tarv, l.last_res
 FROM idx i LEFT JOIN last l ON l.location_uuid = i.location_uuid AND l.patient_uuid = i.uuid
 LEFT JOIN ph ON ph.location_uuid = i.location_uuid AND ph.patient_uuid = i.uuid
 WHERE i.activo_33_dia = 'ACTIVO EM TARV' AND date_diff('day', i.data_inicio_tarv, DATE '2022-04-01') >= 180
-  AND (l.last_result IS NULL OR l.last_result < DATE '2022-04-01' - INTERVAL 365 DAY)""")
+  AND i.dead = 0 AND i.programa_tarv IS NULL AND (l.last_result IS NULL OR l.last_result < DATE '2022-04-01' - INTERVAL 365 DAY)""")
 
 
 RETENTION_SERIES_SQL = with_ctes([("home", HOME), ("start", START.format(as_of="9999-12-31")), ("ev", """

@@ -45,18 +45,6 @@ def cross_site_duplicates(spark: SparkSession, store) -> DataFrame:
     return pairs.select("site_a", "person_id_a", "site_b", "person_id_b", *MATCH_KEY)
 
 
-def _star(members: DataFrame, group_cols, min_sites: int) -> DataFrame:
-    """Links from each member of a group to the group's smallest member, for groups spanning at least
-    ``min_sites`` sites and holding two or more members."""
-    node = F.struct("site", "person_id")
-    w = Window.partitionBy(*group_cols)
-    tagged = (members.withColumn("root", F.min(node).over(w))
-              .withColumn("n", F.count(F.lit(1)).over(w))
-              .withColumn("sites", F.size(F.collect_set("site").over(w)) if min_sites > 1 else F.lit(1)))
-    return (tagged.where((F.col("n") >= 2) & (F.col("sites") >= min_sites))
-            .select(node.alias("a"), F.col("root").alias("b")))
-
-
 def identity_links(src, book: Codebook = DEFAULT_CODEBOOK) -> DataFrame:
     keyed = match_keys(src).select("site", "person_id", *MATCH_KEY)
     dup_groups = keyed.groupBy(*MATCH_KEY).agg(F.min(F.struct("site", "person_id")).alias("root"),
@@ -90,8 +78,7 @@ def patient_identity_clusters(spark: SparkSession, store, book: Codebook = DEFAU
 
 def transfer_linkage(spark: SparkSession, store, tolerance_days: int = 90,
                      book: Codebook = DEFAULT_CODEBOOK) -> DataFrame:
-    """Match each live transfer-out state with the first transfer-in state at another record of the same
-    identity cluster, starting no earlier than ``tolerance_days`` before the transfer out.
+    """Match each live transfer-out state with the first transfer-in state of the same identity cluster at another site, starting no earlier than ``tolerance_days`` before the transfer out.
 
     Within a cluster, transfers are ordered by date and each transfer out takes the next transfer in (an as-of
     match by window), so no pairs are formed.
@@ -114,9 +101,17 @@ def transfer_linkage(spark: SparkSession, store, tolerance_days: int = 90,
     ordered = st.withColumn("k", key_date)
     w = (Window.partitionBy("cluster").orderBy("k", F.desc("state"), "site", "state_id")
          .rowsBetween(1, Window.unboundedFollowing))
-    incoming = F.when(F.col("state") == book.transfer_in_state,
-                      F.struct("start_date", "site", "person_id", "patient_program_id"))
-    matched = ordered.withColumn("next_in", F.first(incoming, ignorenulls=True).over(w))
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    is_in = F.col("state") == book.transfer_in_state
+    place = F.struct("start_date", "site", "person_id", "patient_program_id")
+    # The next transfer in may be a return to the same site; then the next one to another site counts, which is where the
+    # site of the transfers in changes.
+    last_site = F.last(F.when(is_in, F.col("site")), ignorenulls=True).over(before)
+    moved = ordered.withColumn("moved", F.when(is_in & (last_site.isNull() | (last_site != F.col("site"))), place))
+    moved = moved.withColumn("then", F.first("moved", ignorenulls=True).over(w))
+    following = F.first(F.when(is_in, F.struct(place.alias("place"), F.col("then").alias("then"))), ignorenulls=True).over(w)
+    matched = moved.withColumn("f", following).withColumn(
+        "next_in", F.when(F.col("f.place.site") != F.col("site"), F.col("f.place")).otherwise(F.col("f.then")))
     outs = matched.where(F.col("state") == book.transfer_out_state)
     return outs.select(
         F.col("site").alias("from_site"), F.col("person_id").alias("from_person_id"),

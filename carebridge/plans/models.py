@@ -22,6 +22,7 @@ from carebridge.operators import facts
 from carebridge.operators.sequences import prefix_state
 from carebridge.plans.care_gaps import missed_pickup_rows
 from carebridge.plans.patient_index import patient_master
+from carebridge.session import stored
 from carebridge.sources.store import tables
 
 DEFAULT_AS_OF = "2022-04-01"
@@ -52,6 +53,7 @@ def pickup_features(pickups: DataFrame, as_of, grace_days: int) -> DataFrame:
 
     Running counts and the previous pickup's lateness are carried per month bucket (``prefix_state``), so a
     patient with a very long history is spread over many tasks."""
+    pickups = pickups.where(F.col("pickup_date") <= date_lit(as_of))
     missed = missed_pickup_rows(pickups, as_of, grace_days).select("uuid", "days_late", "missed")
     p = pickups.join(missed, "uuid", "left")
     p = prefix_state(p, PATIENT, "pickup_date", ["pickup_date", "uuid"],
@@ -77,7 +79,7 @@ def interruption_risk_model(spark: SparkSession, store, as_of=DEFAULT_AS_OF, gra
     """Risk that each active patient misses the next booked return by more than the grace period, scored from the
     latest pickup's history features; model_auc is measured on held-out patients."""
     src = tables(spark, store)
-    feats = pickup_features(facts.drug_pickups(src, book), as_of, grace_days)
+    feats = stored(pickup_features(facts.drug_pickups(src, book), as_of, grace_days), "pickup-features")
     labelled = feats.where(F.col("label").isNotNull())
     test_rows = _holdout(labelled, seed, holdout)
     model, auc = _fit(labelled.where(~test_rows), labelled.where(test_rows), PICKUP_FEATURES, "label", seed)
@@ -94,9 +96,9 @@ def interruption_risk_model(spark: SparkSession, store, as_of=DEFAULT_AS_OF, gra
                          F.lit(auc).cast("double").alias("model_auc"))
 
 
-def viral_load_features(src, book: Codebook) -> DataFrame:
-    """Per viral-load result: suppression label and features from the patient's earlier results, pickups and
-    visits (running counts over one ordered stream of the patient's events)."""
+def viral_load_features(src, as_of, book: Codebook) -> DataFrame:
+    """Per viral-load result and other event up to ``as_of``: suppression label and features from the patient's results,
+    pickups and visits of earlier days (running counts over the patient's days)."""
     vl = facts.viral_loads(src, book)
     number = F.col("viral_load_value").try_cast("double")
     labels = list(book.viral_load_labels.values())
@@ -107,13 +109,16 @@ def viral_load_features(src, book: Codebook) -> DataFrame:
     pick = facts.drug_pickups(src, book).select(*PATIENT, F.col("pickup_date").alias("d"), F.lit(1).alias("kind"))
     vis = facts.visits(src, book).select(*PATIENT, F.col("date_visit").alias("d"), F.lit(2).alias("kind"))
     events = results.unionByName(pick, allowMissingColumns=True).unionByName(vis, allowMissingColumns=True)
-    is_result = F.col("kind") == 0
-    feats = prefix_state(
-        events, PATIENT, "d", ["d", "kind", "uuid"],
-        sums={"prior_results": is_result.cast("int"), "prior_pickups": (F.col("kind") == 1).cast("int"),
-              "prior_visits": (F.col("kind") == 2).cast("int")},
-        lasts={"prev": F.when(is_result & F.col("label").isNotNull(), F.struct("label", "log_value"))})
-    return feats.select(
+    events = events.where(F.col("d") <= date_lit(as_of))
+    labelled = (F.col("kind") == 0) & F.col("label").isNotNull()
+    days = events.groupBy(*PATIENT, "d").agg(
+        *(F.count(F.when(F.col("kind") == kind, 1)).alias(f"n{kind}") for kind in range(3)),
+        F.max_by(F.when(labelled, F.struct("label", "log_value")), F.when(labelled, F.col("uuid"))).alias("last"))
+    before = prefix_state(
+        days, PATIENT, "d", ["d"],
+        sums={"prior_results": F.col("n0"), "prior_pickups": F.col("n1"), "prior_visits": F.col("n2")},
+        lasts={"prev": F.col("last")}).select(*PATIENT, "d", "prior_results", "prior_pickups", "prior_visits", "prev")
+    return events.join(before, [*PATIENT, "d"]).select(
         *PATIENT, "uuid", "d", "kind", "label", "log_value",
         F.coalesce(F.col("prev.label"), F.lit(-1.0)).alias("previous_suppressed"),
         F.coalesce(F.col("prev.log_value"), F.lit(0.0)).alias("previous_log_value"),
@@ -124,12 +129,12 @@ def viral_load_features(src, book: Codebook) -> DataFrame:
 VL_FEATURES = ["previous_suppressed", "previous_log_value", "prior_results", "prior_pickups", "prior_visits"]
 
 
-def viral_suppression_model(spark: SparkSession, store, seed: int = 11, holdout: float = 0.2,
+def viral_suppression_model(spark: SparkSession, store, as_of=DEFAULT_AS_OF, seed: int = 11, holdout: float = 0.2,
                             book: Codebook = DEFAULT_CODEBOOK) -> DataFrame:
     """Chance that each tested patient's next viral-load result is suppressed, from earlier results, pickups and
     visits; model_auc is measured on held-out patients."""
     src = tables(spark, store)
-    feats = viral_load_features(src, book)
+    feats = stored(viral_load_features(src, as_of, book), "viral-load-features")
     labelled = feats.where((F.col("kind") == 0) & F.col("label").isNotNull())
     test_rows = _holdout(labelled, seed, holdout)
     model, auc = _fit(labelled.where(~test_rows), labelled.where(test_rows), VL_FEATURES, "label", seed)

@@ -9,6 +9,7 @@ staged files; the staged rows then replace only their own site partitions.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import hashlib
 import os
 import time
@@ -108,6 +109,33 @@ def _write_logs(spark: SparkSession, src, target_root: str, report: LoadReport,
 OBS_FACT_JOBS = ("visit_refresh", "drug_pickup_refresh", "viral_load_refresh")
 
 
+def log_failure(spark: SparkSession, target_root: str, job: str, error: Exception, run_time: dt.datetime) -> None:
+    """Append one row to the error log for a load that failed as a whole."""
+    row = spark.range(1).select(
+        F.lit(run_time).cast("timestamp_ntz").alias("process_date"), F.lit(job).alias("process_type"),
+        F.lit(0).cast("long").alias("record_count"), F.lit("Error").alias("process_status"),
+        F.lit(f"{type(error).__name__}: {error}"[:2000]).alias("error_message"),
+        F.lit(FACT_JOBS[job][0] if job in FACT_JOBS else job).alias("table_name"),
+        F.lit(None).cast("string").alias("location_uuid"))
+    central.append_log(spark, row, os.path.join(target_root, "error_logs"), with_elapsed=False)
+
+
+def logs_failure(load):
+    """Makes a load that raises leave a row in the error log first."""
+
+    @functools.wraps(load)
+    def run(spark: SparkSession, store, target_root: str, *args, **kwargs) -> LoadReport:
+        job = {"load_patients": "patient_master_refresh", "load_registry": "site_registry_refresh"}.get(load.__name__)
+        try:
+            return load(spark, store, target_root, *args, **kwargs)
+        except Exception as error:
+            log_failure(spark, target_root, job or kwargs.get("job", args[0] if args else ""), error, _now())
+            raise
+
+    return run
+
+
+@logs_failure
 def load_fact(spark: SparkSession, store, target_root: str, job: str, book: Codebook = DEFAULT_CODEBOOK,
               run_time: dt.datetime | None = None, base: DataFrame | None = None) -> LoadReport:
     """Refresh one fact table for every site: stage the extract, replace each site's partition, log.
@@ -126,6 +154,7 @@ def load_fact(spark: SparkSession, store, target_root: str, job: str, book: Code
     return report
 
 
+@logs_failure
 def load_patients(spark: SparkSession, store, target_root: str, as_of=DEFAULT_AS_OF,
                   book: Codebook = DEFAULT_CODEBOOK, run_time: dt.datetime | None = None) -> LoadReport:
     """Rebuild the patient index: stage the extract, conform it, replace each site's rows, log per site."""
@@ -138,10 +167,9 @@ def load_patients(spark: SparkSession, store, target_root: str, as_of=DEFAULT_AS
     counts = _site_counts(src, conformed, book)
     report = LoadReport("patient_master_refresh", path, counts, time.monotonic() - started)
     homes = home_keys(src, book).select("site", "location_uuid")
-    no_patients = (unloadable_sites(spark, src, as_of, book).where(F.col("reason") == "no patients")
-                   .join(homes, "site")
-                   .select("location_uuid", F.lit(0).cast("long").alias("record_count"),
-                           F.concat(F.lit("no patients for site "), F.col("site")).alias("message")))
+    no_patients = (counts.where(F.col("record_count") == 0).join(homes, "location_uuid")
+                   .select("location_uuid", "record_count", F.concat(F.lit("no patients for site "), F.col("site"))
+                           .alias("message")))
     _write_logs(spark, src, target_root, report, "patient", run_time or _now(), book, extra_errors=no_patients)
     _delete(spark, staged_path)
     return report
@@ -154,6 +182,7 @@ def registry_rows(src, book: Codebook = DEFAULT_CODEBOOK) -> DataFrame:
         repair_text(F.col("description")).alias("description"), F.col("site").alias("db_name"))
 
 
+@logs_failure
 def load_registry(spark: SparkSession, store, target_root: str, book: Codebook = DEFAULT_CODEBOOK,
                   run_time: dt.datetime | None = None) -> LoadReport:
     """Register each site's home location once: only sites not yet in the registry are appended."""
@@ -333,18 +362,6 @@ def replace_by_patient(old: DataFrame, new: DataFrame, refreshed_patients: DataF
     return kept.unionByName(new.select(*old.columns))
 
 
-def changed_sites(spark: SparkSession, store, since, state_path: str | None = None) -> DataFrame:
-    """Per site with a home location: whether encounter or obs rows were created at or after ``since``."""
-    src = tables(spark, store)
-    since_ts = F.lit(since).cast("timestamp_ntz")
-    enc = src["encounter"].where(F.col("date_created") >= since_ts).select("site")
-    obs = src["obs"].where(F.col("date_created") >= since_ts).select("site")
-    touched = enc.unionByName(obs).distinct().withColumn("changed", F.lit(True))
-    homes = home_keys(src, DEFAULT_CODEBOOK).select("site")
-    return homes.join(touched, "site", "left").select(
-        "site", F.coalesce("changed", F.lit(False)).alias("changed"))
-
-
 INCREMENTAL_JOBS = ("visit_refresh", "drug_pickup_refresh", "viral_load_refresh", "program_history_refresh")
 
 
@@ -360,7 +377,9 @@ def incremental_refresh(spark: SparkSession, store, target_root: str, book: Code
     homes = home_keys(src, book).select("site", "location_uuid")
     enc = src["encounter"].select("site", "date_created")
     obs = src["obs"].select("site", "date_created")
-    latest = (enc.unionByName(obs).groupBy("site").agg(F.max("date_created").alias("last_change"))
+    # Enrolments count too, so a site that has nothing else is loaded as well.
+    enrolled = src["patient_program"].select("site", F.col("date_enrolled").alias("date_created"))
+    latest = (enc.unionByName(obs).unionByName(enrolled).groupBy("site").agg(F.max("date_created").alias("last_change"))
               .join(homes.select("site"), "site", "right"))
     state_path = os.path.join(target_root, "_state", "last_change")
     if central.exists(spark, state_path):

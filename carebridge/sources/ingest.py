@@ -8,6 +8,7 @@ quarantine table with a reason.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,30 +23,24 @@ class SchemaMismatch(ValueError):
 
 
 def check_schema(spark: SparkSession, path: str, name: str) -> None:
-    found = spark.read.parquet(path).schema
-    declared = SOURCE_SCHEMAS[name]
+    """Fail unless every file of the table has the declared columns. Only the files' footers are read."""
     # Compared by name, since a site-partitioned folder lists its partition column last.
-    got = {f.name: f.dataType.simpleString() for f in found.fields}
-    want = {f.name: f.dataType.simpleString() for f in declared.fields}
-    if got != want:
-        raise SchemaMismatch(f"{name}: columns {got} differ from the declared {want}")
+    want = {f.name: f.dataType.simpleString() for f in SOURCE_SCHEMAS[name].fields}
 
+    def check(file: str) -> None:
+        got = {f.name: f.dataType.simpleString() for f in spark.read.option("basePath", path).parquet(file).schema.fields}
+        if got != want:
+            raise SchemaMismatch(f"{name}: columns {got} of {file} differ from the declared {want}")
 
-def input_partitions(spark: SparkSession, path: str, target_bytes: int = 128 * 1024 * 1024) -> int:
-    """Shuffle partitions for a table: one per ``target_bytes`` of input, at most the session's setting, so a
-    small lookup table is not spread over hundreds of near-empty tasks."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    size = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(hpath).getLength()
-    limit = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(limit, -(-size // target_bytes)))
+    files = spark.read.parquet(path).inputFiles()
+    with ThreadPoolExecutor(16) as pool:
+        list(pool.map(check, [path] if len(files) < 2 else files))
 
 
-def classify(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
+def classify(df: DataFrame, key: str) -> DataFrame:
     """Distinct rows with ``copies`` (how often each was read) and ``reason`` (NULL when valid)."""
     cols = df.columns
-    by_key = df.repartition(partitions, "site", key) if partitions else df.repartition("site", key)
-    distinct = by_key.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    distinct = df.repartition("site", key).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     versions = F.count(F.lit(1)).over(Window.partitionBy("site", key))
     reason = (F.when(F.col("site").isNull() | F.col(key).isNull(), "missing key")
               .when(F.col("versions") > 1, "conflicting versions"))
@@ -56,7 +51,7 @@ def ingest_table(spark: SparkSession, src: SourceTables, name: str, target_root:
     """Ingest one table; returns its per-site statistics (computed before the classified rows are released)."""
     check_schema(spark, src.path(name), name)
     key = SOURCE_KEYS[name]
-    rows = classify(src[name], key, input_partitions(spark, src.path(name))).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = classify(src[name], key).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         data_cols = list(SOURCE_SCHEMAS[name].names)
         (rows.where(F.col("reason").isNull()).select(*data_cols)

@@ -84,19 +84,25 @@ def start_obs_mirror(observations: DataFrame, table_path: str, checkpoint: str,
 
     def merge(batch: DataFrame, _id: int) -> None:
         upsert_latest(batch.select(*cols, "bucket"), table_path, ["site", "obs_id"], "date_created",
-                      ["site", "bucket"], deleted=F.col("voided") != 0)
+                      ["site", "bucket"])
 
     writer = keyed.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _start(writer, keyed.sparkSession, available_now, state_partitions)
 
 
+def live_observations(spark, table_path: str) -> DataFrame:
+    """The mirror's current rows: every observation whose last version isn't voided."""
+    return central.read_table(spark, table_path).where(F.col("voided") == 0)
+
+
 def start_site_activity(encounters: DataFrame, root: str, checkpoint: str,
                         available_now: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Daily live-encounter and patient counts per site, updated as encounters stream in.
 
     Each batch inserts its new (site, encounter_id) keys into a key table partitioned by site and month of the
-    encounter (repeats are no-ops: an exact repeat falls in the same month), then recounts only the (site, day)
-    groups that received new encounters and replaces those rows of the daily table. A batch reads only the
+    encounter (repeats are no-ops: an exact repeat falls in the same month), then recounts every
+    (site, day) of the batch and replaces those rows of the daily table, so a batch that is replayed after a stop between the
+    two writes still brings its days up to date. A batch reads only the
     months it touches, so its cost does not grow with the whole history.
     """
     keys_path = os.path.join(root, "encounter_keys")
@@ -108,6 +114,7 @@ def start_site_activity(encounters: DataFrame, root: str, checkpoint: str,
                 .select("site", "encounter_id", "patient_id", F.to_date("encounter_datetime").alias("day"))
                 .withColumn("month", F.trunc("day", "month"))
                 .dropDuplicates(["site", "encounter_id"]))
+        days = live.select("site", "month", "day").distinct()
         touched_months = F.broadcast(live.select("site", "month").distinct())
         if central.exists(spark, keys_path):
             seen = central.read_table(spark, keys_path, live.schema).join(
@@ -116,11 +123,11 @@ def start_site_activity(encounters: DataFrame, root: str, checkpoint: str,
         checkpoint_root(spark)
         staged = live.checkpoint(eager=True)
         staged.write.mode("append").partitionBy("site", "month").parquet(keys_path)
-        touched = F.broadcast(staged.select("site", "month", "day").distinct())
-        counts = (central.read_table(spark, keys_path, live.schema).join(touched, ["site", "month", "day"], "left_semi")
+        counts = (central.read_table(spark, keys_path, live.schema).join(days, ["site", "month", "day"], "left_semi")
                   .groupBy("site", "day").agg(F.count(F.lit(1)).alias("encounters"),
                                               F.count_distinct("patient_id").alias("patients")))
-        upsert_latest(counts.withColumn("v", F.lit(_id)), daily_path, ["site", "day"], "v", ["site"])
+        # A recount is always right, so it replaces the old row: all rows have the same version.
+        upsert_latest(counts.withColumn("v", F.lit(0)), daily_path, ["site", "day"], "v", ["site"])
 
     writer = encounters.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _start(writer, encounters.sparkSession, available_now, state_partitions)

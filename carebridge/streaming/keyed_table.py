@@ -18,10 +18,11 @@ def _touched(batch: DataFrame, partition_cols: list[str]) -> DataFrame:
     return F.broadcast(batch.select(*partition_cols).distinct())
 
 
-def upsert_latest(batch: DataFrame, path: str, key: list[str], order_col: str, partition_cols: list[str],
-                  deleted=None) -> None:
-    """Replace each key's row by the batch's latest version of it (by ``order_col``); versions matching the
-    ``deleted`` condition remove the key. Only the partitions the batch touches are rewritten."""
+def upsert_latest(batch: DataFrame, path: str, key: list[str], order_col: str,
+                  partition_cols: list[str]) -> None:
+    """Replace each key's row by the batch's latest version of it (by ``order_col``). Only the
+    partitions the batch touches are rewritten. Removals are versions like any other, which readers filter out: so a
+    partition that loses its last live row is still rewritten, and an older version that comes late can't revive a key."""
     spark = batch.sparkSession
     w = Window.partitionBy(*key).orderBy(F.col(order_col).desc())
     latest = batch.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
@@ -36,8 +37,6 @@ def upsert_latest(batch: DataFrame, path: str, key: list[str], order_col: str, p
         merged = kept.unionByName(newer)
     else:
         merged = latest
-    if deleted is not None:
-        merged = merged.where(~deleted)
     # Cut the lineage to the files being replaced before overwriting them.
     checkpoint_root(spark)
     staged = merged.checkpoint(eager=True)

@@ -54,7 +54,7 @@ def test_transfer_linkage_brute_force(spark, sf001):
     expected = set()
     for members in by_cluster.values():
         for out in (t for t in members if t[1] == 7):
-            ins = [t for t in members if t[1] == 29
+            ins = [t for t in members if t[1] == 29 and t[3] != out[3]
                    and (t[2] - out[2]).days > -90]
             first = min(ins, key=lambda t: (t[2], t[3])) if ins else None
             expected.add((out[3], out[4], out[2], first[2] if first else None))
