@@ -246,14 +246,14 @@ def nightly_refresh(spark: SparkSession, store, target_root: str | None = None,
 
     Progress is recorded per job under ``_runs/<run_id>``; a restarted run with the same id skips finished jobs,
     and returns the same rows as an uninterrupted run. ``stop_after`` ends the run after the named job (to
-    simulate a stop). The default target and run id are derived from the inputs, the run date and the library
-    version, so a rerun of the same version resumes.
+    simulate a stop). Name ``target_root`` and ``run_id`` to resume a run from another process; without a run id every
+    call is a new run, which sees the raw data as they are.
     """
     src = tables(spark, store)
     from carebridge import __version__
     key = hashlib.sha1(f"{os.path.abspath(str(store))}|{as_of}|{__version__}".encode()).hexdigest()[:16]
     target_root = target_root or shared_folder(spark, "carebridge", "central", key)
-    run_id = run_id or key
+    run_id = run_id or uuid.uuid4().hex
     runs = os.path.join(target_root, "_runs", run_id)
     run_time = _now()
     base, base_path = None, None
@@ -377,8 +377,9 @@ def incremental_refresh(spark: SparkSession, store, target_root: str, book: Code
     homes = home_keys(src, book).select("site", "location_uuid")
     enc = src["encounter"].select("site", "date_created")
     obs = src["obs"].select("site", "date_created")
-    # Enrolments count too, so a site that has nothing else is loaded as well.
-    enrolled = src["patient_program"].select("site", F.col("date_enrolled").alias("date_created"))
+    # Enrolments have no time of entry. They count as a change before all others, so a site that has nothing else is
+    # loaded once, and its first encounter or observation is still seen.
+    enrolled = src["patient_program"].select("site", F.lit("1900-01-01").cast("timestamp_ntz").alias("date_created"))
     latest = (enc.unionByName(obs).unionByName(enrolled).groupBy("site").agg(F.max("date_created").alias("last_change"))
               .join(homes.select("site"), "site", "right"))
     state_path = os.path.join(target_root, "_state", "last_change")

@@ -28,7 +28,8 @@ def check_schema(spark: SparkSession, path: str, name: str) -> None:
     want = {f.name: f.dataType.simpleString() for f in SOURCE_SCHEMAS[name].fields}
 
     def check(file: str) -> None:
-        got = {f.name: f.dataType.simpleString() for f in spark.read.option("basePath", path).parquet(file).schema.fields}
+        reader = spark.read if file == path else spark.read.option("basePath", path)
+        got = {f.name: f.dataType.simpleString() for f in reader.parquet(file).schema.fields}
         if got != want:
             raise SchemaMismatch(f"{name}: columns {got} of {file} differ from the declared {want}")
 
