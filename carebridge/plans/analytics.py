@@ -84,16 +84,24 @@ def start_cohort_outcomes(spark: SparkSession, store, as_of=DEFAULT_AS_OF,
         _count_if(~dead & ~active & ~transferred).alias("other"))
 
 
+def sex_group() -> F.Column:
+    """'F', 'M' or 'U' (anything else) from the index column ``gender``."""
+    g = F.upper(F.trim(F.col("gender")))
+    return F.when(g.isin("F", "M"), g).otherwise(F.lit("U"))
+
+
+def age_band() -> F.Column:
+    """The reporting age band from the index column ``idade_actual``."""
+    age = F.col("idade_actual")
+    return (F.when(age.isNull() | (age < 0), "unknown").when(age <= 14, "0-14").when(age <= 24, "15-24")
+            .when(age <= 49, "25-49").otherwise("50+"))
+
+
 def age_sex_breakdown(spark: SparkSession, store, as_of=DEFAULT_AS_OF,
                       book: Codebook = DEFAULT_CODEBOOK) -> DataFrame:
     """Therapy and active patients per site by sex and age band."""
     idx = patient_master(spark, store, as_of, book)
-    g = F.upper(F.trim(F.col("gender")))
-    sex = F.when(g.isin("F", "M"), g).otherwise(F.lit("U"))
-    age = F.col("idade_actual")
-    band = (F.when(age.isNull() | (age < 0), "unknown").when(age <= 14, "0-14").when(age <= 24, "15-24")
-            .when(age <= 49, "25-49").otherwise("50+"))
-    return idx.groupBy("location_uuid", sex.alias("sex"), band.alias("age_band")).agg(
+    return idx.groupBy("location_uuid", sex_group().alias("sex"), age_band().alias("age_band")).agg(
         F.count(F.lit(1)).alias("patients"),
         _count_if(F.col("activo_33_dia") == book.active_label).alias("active"))
 

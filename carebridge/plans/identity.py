@@ -15,7 +15,9 @@ from carebridge.codebook import DEFAULT_CODEBOOK, Codebook
 from carebridge.functions.text import name_key, normalise_identifier
 from carebridge.operators.components import connected_components
 from carebridge.operators.demographics import current_demographics
+from carebridge.plans.patient_index import DEFAULT_AS_OF, patient_profile
 from carebridge.plans.sql_parts import DEMOGRAPHICS, repaired, with_ctes
+from carebridge.session import fresh_folder, stored
 from carebridge.sources.store import tables
 
 MATCH_KEY = ["given_name", "family_name", "birthdate", "sex"]
@@ -76,6 +78,42 @@ def patient_identity_clusters(spark: SparkSession, store, book: Codebook = DEFAU
         F.col("label.site").alias("cluster_site"), F.col("label.person_id").alias("cluster_person_id"), "size")
 
 
+def unified_patient_index(spark: SparkSession, store, as_of=DEFAULT_AS_OF, target_root: str | None = None,
+                          book: Codebook = DEFAULT_CODEBOOK) -> DataFrame:
+    """One row per real person over all sites, shown by the record with the latest booked date.
+
+    Index records of one identity cluster are one person; ties go to the lowest site uuid, then the lowest patient id.
+    Writes ``unified_patient`` (the result) and ``unified_patient_link`` (each record with the site and patient id that
+    name its person) below ``target_root``, a folder that doesn't hold them yet; by default a new one.
+    """
+    src = tables(spark, store)
+    target_root = target_root or fresh_folder(spark, "unified")
+    clusters = patient_identity_clusters(spark, src, book).select(
+        "site", F.col("person_id").alias("patient_id"),
+        F.struct(F.col("cluster_site").alias("site"), F.col("cluster_person_id").alias("patient_id")).alias("cluster"))
+    records = stored(
+        patient_profile(src, as_of, book).join(clusters, ["site", "patient_id"], "left")
+        .select(F.coalesce("cluster", F.struct("site", "patient_id")).alias("person"), "location_uuid",
+                F.col("patient_id").alias("patientid"), "uuid", "full_name", "next_ts", "data_inicio_tarv", "dead",
+                ((F.col("activo_33_dia") == book.active_label) & F.col("exit_label").isNull()).alias("active")), "records")
+    # The time until a fixed far date is least for the latest booked date.
+    wait = F.lit("9999-12-31").cast("timestamp_ntz") - F.col("next_ts")
+    main = F.min(F.struct(F.col("next_ts").isNull().alias("unbooked"), wait.alias("wait"), "location_uuid", "patientid",
+                          "uuid", "full_name"))
+    people = stored(records.groupBy("person").agg(
+        main.alias("main"), F.count(F.lit(1)).alias("records"), F.count_distinct("location_uuid").alias("sites"),
+        F.min("data_inicio_tarv").alias("first_start"), F.max("dead").alias("dead"), F.max("active").alias("active")),
+        "people")
+    index_path, link_path = (f"{target_root}/{name}" for name in ("unified_patient", "unified_patient_link"))
+    people.select("main.location_uuid", "main.patientid", "main.uuid", "main.full_name", "records", "sites", "first_start",
+                  "dead", ((F.col("dead") == 0) & F.col("active")).alias("active")).write.parquet(index_path)
+    (records.select("person", "location_uuid", "patientid")
+     .join(people.select("person", F.col("main.location_uuid").alias("person_location_uuid"),
+                         F.col("main.patientid").alias("person_patientid")), "person")
+     .drop("person").write.parquet(link_path))
+    return spark.read.parquet(index_path)
+
+
 def transfer_linkage(spark: SparkSession, store, tolerance_days: int = 90,
                      book: Codebook = DEFAULT_CODEBOOK) -> DataFrame:
     """Match each live transfer-out state with the first transfer-in state of the same identity cluster at another site, starting no earlier than ``tolerance_days`` before the transfer out.

@@ -28,6 +28,9 @@ PATIENT_COLUMNS = (
     "distrito", "bairro", "ponto_referencia", "consentimento", "data_inicio_tarv", "location_uuid",
 )
 
+# The raw tables that the index reads and that grow with the number of patients.
+PATIENT_TABLES = ("person", "person_name", "person_address", "patient_identifier", "encounter", "obs", "patient_program")
+
 # Expected-result SQL (DuckDB) at the default parameters.
 PATIENT_INDEX_SQL = patient_index_sql(DEFAULT_AS_OF)
 PATIENT_EXTRACT_SQL = with_ctes(patient_ctes(DEFAULT_AS_OF) + [("idx", patient_index_select(DEFAULT_AS_OF))], """
@@ -134,12 +137,15 @@ def conform_patient(staged: DataFrame) -> DataFrame:
 
 def patients_by_site(spark: SparkSession, store, site_uuid: str | None = None, as_of=DEFAULT_AS_OF,
                      book: Codebook = DEFAULT_CODEBOOK) -> DataFrame:
-    """One site's rows of the index, selected by its home location uuid (by default the smallest home uuid)."""
-    index = patient_master(spark, store, as_of, book)
+    """One site's rows of the index, selected by its home location uuid (by default the smallest home uuid).
+
+    The site is looked up first, so the scans of all tables read its rows only. An unknown uuid gives no rows.
+    """
+    src = tables(spark, store)
+    homes = {r.location_uuid: r.site for r in home_keys(src, book).collect()}  # one row per site
     if site_uuid is None:
-        first = home_keys(tables(spark, store), book).agg(F.min("location_uuid").alias("location_uuid"))
-        index = index.join(F.broadcast(first), "location_uuid", "left_semi")
-    else:
-        index = index.where(F.col("location_uuid") == F.lit(site_uuid))
-    return index.select("patientid", "uuid", "full_name", "birth_date", "gender", "idade_actual", "programa_tarv",
+        site_uuid = min(homes, default=None)
+    of_site = F.col("site") == F.lit(homes.get(site_uuid))
+    index = patient_master(spark, src.filtered(**{name: of_site for name in PATIENT_TABLES}), as_of, book)
+    return index.where(F.col("location_uuid") == F.lit(site_uuid)).select("patientid", "uuid", "full_name", "birth_date", "gender", "idade_actual", "programa_tarv",
                         "activo_33_dia", "dead", "identifier", "data_inicio_tarv", "location_uuid")

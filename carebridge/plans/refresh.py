@@ -209,6 +209,8 @@ def _job_site_rows(spark: SparkSession, src, job: str, table_path: str, book: Co
     """(job, site, status, record_count) for every known site after ``job`` has run."""
     homes = home_keys(src, book).select("site", "location_uuid")
     table = central.read_table(spark, table_path)
+    if "uuid" in table.columns:
+        table = table.where(F.col("uuid").isNotNull())  # without the marks of emptied sites
     if job == "site_registry_refresh":
         per = table.groupBy(F.col("db_name").alias("site")).agg(F.count(F.lit(1)).alias("n"))
         held = homes.join(per, "site", "left")
@@ -302,7 +304,8 @@ def _load_and_read(spark: SparkSession, store, job: str, target_root: str | None
     target_root = target_root or _default_target(spark, store, "central")
     schema = FACT_JOBS[job][1](src, book).schema
     report = load_fact(spark, src, target_root, job, book)
-    return central.read_table(spark, report.table_path, schema).select(*schema.names)
+    read = central.read_facts if "uuid" in schema.names else central.read_table
+    return read(spark, report.table_path, schema).select(*schema.names)
 
 
 def visit_refresh(spark: SparkSession, store, target_root: str | None = None,

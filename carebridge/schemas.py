@@ -90,6 +90,9 @@ SOURCE_SCHEMAS: dict[str, StructType] = {
     ),
 }
 
+# Later extracts hold only the rows added or changed since the first one, in the same form as their base table.
+LATER_EXTRACTS: dict[str, str] = {f"{name}_later": name for name in ("encounter", "obs", "patient_program")}
+
 # The key of a raw row within its site: the table's first column (the property name for site settings).
 SOURCE_KEYS: dict[str, str] = {
     name: ("property" if name == "global_property" else schema.fields[0].name)

@@ -60,6 +60,22 @@ def replace_sites(df: DataFrame, path: str, site_column: str = SITE_COLUMN, sort
      .partitionBy(site_column).parquet(path))
 
 
+def replace_and_empty_sites(df: DataFrame, path: str, emptied: DataFrame, sort_by: tuple[str, ...] = ()) -> None:
+    """Like ``replace_sites``, and the sites in ``emptied`` (column ``location_uuid``) lose their rows.
+
+    A partition without rows can't be overwritten, so an emptied site keeps one row whose other columns are all NULL;
+    ``read_facts`` leaves it out.
+    """
+    marks = emptied.select(*[F.col(f.name) if f.name == SITE_COLUMN else F.lit(None).cast(f.dataType).alias(f.name)
+                             for f in df.schema.fields])
+    replace_sites(df.unionByName(marks), path, sort_by=sort_by)
+
+
+def read_facts(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A central table whose rows carry a ``uuid``, without the marks of emptied sites."""
+    return read_table(spark, path, schema).select(*schema.names).where(F.col("uuid").isNotNull())
+
+
 def append_log(spark: SparkSession, rows: DataFrame, path: str, with_elapsed: bool) -> None:
     schema = TRANSFER_LOG_SCHEMA if with_elapsed else LOG_SCHEMA
     rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).coalesce(1) \

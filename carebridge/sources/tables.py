@@ -10,7 +10,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carebridge.schemas import SOURCE_SCHEMAS
+from carebridge.schemas import LATER_EXTRACTS, SOURCE_SCHEMAS
 
 
 class SourceTables:
@@ -36,10 +36,11 @@ class SourceTables:
     def __getitem__(self, name: str) -> DataFrame:
         if name in self._frames:
             return self._frames[name]
-        if name not in SOURCE_SCHEMAS:
+        form = LATER_EXTRACTS.get(name, name)
+        if form not in SOURCE_SCHEMAS:
             raise KeyError(name)
         if name not in self._read:
-            self._read[name] = self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(self.path(name))
+            self._read[name] = self.spark.read.schema(SOURCE_SCHEMAS[form]).parquet(self.path(name))
         return self._read[name]
 
     def with_frames(self, **frames: DataFrame) -> "SourceTables":

@@ -9,12 +9,12 @@ from collections import Counter
 
 import duckdb
 
-from carebridge.schemas import SOURCE_TABLES
+from carebridge.schemas import LATER_EXTRACTS, SOURCE_TABLES
 
 
 def duck(sql: str, root: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for name in SOURCE_TABLES:
+    for name in (*SOURCE_TABLES, *LATER_EXTRACTS):
         path = os.path.join(root, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
