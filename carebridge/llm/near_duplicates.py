@@ -2,10 +2,11 @@
 
 Candidates come from a MinHash LSH forest. Each tree of the forest is a prefix trie over its own part of the
 signatures. Matching starts at whole signatures and shortens the prefixes until a pair at the threshold shares one in
-some tree with the target probability. Within a node of the trie every set is compared with one hub, and in small nodes
-all sets with each other, so the number of candidates stays linear in the size of a group. Each candidate pair is then
-verified on the whole shingle sets. Links are followed to classes, and within a class all pairs are counted in
-blocks, so no link between two members of a class is missed.
+some tree with the target probability. All sets of a small node of the trie are compared with each other. Those of a large
+one are compared with two hubs, one of which is the set that meets most others in the forest, so the number of
+candidates stays linear in the size of a group. Each candidate pair is then verified on the whole shingle sets. Links
+are followed to classes, and within a class all pairs are counted in blocks, so no link between two members of a class
+is missed.
 
 Documents with equal shingle sets are one entry throughout, however many they are.
 
@@ -105,10 +106,16 @@ def _sets(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 def _candidates(sets: DataFrame) -> DataFrame:
     """Pairs of sets, a < b, that share a node of the forest."""
     members = sets.select("set", F.explode("nodes").alias("node"))
-    nodes = members.groupBy("node").agg(F.count("*").alias("n"), F.min("set").alias("hub")).where("n > 1")
+    nodes = members.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
     shared = stored(members.join(nodes, "node"), "shared-nodes")
-    with_hub = shared.where(F.col("set") != F.col("hub")).select(F.col("hub").alias("a"), F.col("set").alias("b"))
-    small = (shared.where(F.col("n").between(3, SMALL_NODE)).groupBy("node")
+    large = shared.where(F.col("n") > SMALL_NODE)
+    # The text that edited copies come from meets more of them in the forest than any of the copies does.
+    met = large.groupBy("set").agg(F.sum("n").alias("met"))
+    hubs = stored(large.join(met, "set").groupBy("node").agg(
+        F.array_distinct(F.array(F.max_by("set", F.struct("met", "set")), F.min("set"))).alias("hubs")), "hubs")
+    with_hub = (large.join(hubs, "node").select("set", F.explode("hubs").alias("hub")).where(F.col("set") != F.col("hub"))
+                .select(F.least("set", "hub").alias("a"), F.greatest("set", "hub").alias("b")))
+    small = (shared.where(F.col("n") <= SMALL_NODE).groupBy("node")
              .agg(F.sort_array(F.collect_set("set")).alias("own")).select("own").distinct()
              .select("own", F.posexplode("own").alias("place", "a"))
              .select("a", F.explode(F.slice("own", F.col("place") + 2, SMALL_NODE)).alias("b")))

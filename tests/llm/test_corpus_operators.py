@@ -3,6 +3,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate, combinations
+from random import Random
 
 import pytest
 from hypothesis import given, settings
@@ -154,3 +155,19 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     spark.createDataFrame([(0, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     kept = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in kept} == set(range(8)) and {r.shard for r in kept} <= set(range(24)) and len(kept) > 8
+
+
+def test_copies_linked_only_through_their_original_are_one_class(spark):
+    # Each made-up copy replaces two words, so it is similar to the original and hardly to any other copy.
+    random = Random(3)
+    original = [f"w{random.randrange(10 ** 7)}" for _ in range(110)]
+    texts = [original]
+    for k in range(300):
+        copy = list(original)
+        copy[random.randrange(8, 50)], copy[random.randrange(58, 102)] = f"x{k}", f"y{k}"
+        texts.append(copy)
+    random.shuffle(texts)
+    docs = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(texts)], "doc_id long, text string")
+    found = near_duplicates.near_duplicate_links(docs).collect()
+    assert len(found) == 301 and {row["class_id"] for row in found} == {0}
+    assert max(row["n_links"] for row in found) == 300
