@@ -25,12 +25,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from carebridge.llm.words import U64, TextBlock, mix, text_blocks
+from carebridge.llm.words import U64, TextBlock, mix, running_total, text_blocks
 
 MASKS = ("11111", "1101011", "110010011")
 MIN_WORDS = 13
 AGREEMENT = 0.8
 BLOCK_CHARS = 8_000_000  # of benchmark text
+MATCHES = 1 << 20        # pairs of equal seeds that are held in memory at a time
 _FACTOR = U64(0xD6E8FEB86659FD93)
 
 
@@ -72,22 +73,33 @@ class Passages:
         present[seeds >> U64(40)] = True
         return cls(ids, words, np.array(bounds), seeds[order], at[order], np.packbits(present))
 
-    def leaks(self, block: TextBlock, present: np.ndarray) -> dict[tuple[int, int], tuple[int, int, int]]:
-        """(text, item) -> equal words, first word and word after the stretch, counted in the text."""
-        words, doc_bounds = block.word_hashes(), block.word_bounds()
-        alignments = set()
+    def alignments(self, block: TextBlock, words: np.ndarray, present: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Text, item, and shift from the item's words to the text's, for all windows with equal seeds, each once."""
+        n_items, n_shifts = len(self.bounds) - 1, len(words) + len(self.words)
+        found = [np.zeros(0, np.int64)]
         for mask in MASKS:
             h, at = seed_hashes(words, block.doc, mask)
             maybe = present[h >> U64(40)]
             h, at = h[maybe], at[maybe]
             first, last = np.searchsorted(self.seeds, h), np.searchsorted(self.seeds, h, "right")
-            n = last - first
-            place = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
-            in_item, in_doc = self.seed_at[place], np.repeat(at, n)
-            item = np.searchsorted(self.bounds, in_item, "right") - 1
-            alignments.update(zip(block.doc[in_doc].tolist(), item.tolist(), (in_doc - in_item).tolist(), strict=True))
+            so_far, begin = running_total(last - first), 0
+            while begin < len(h):  # a text and an item that repeat one word have a match for every two of their windows
+                end = max(begin + 1, int(np.searchsorted(so_far, so_far[begin] + MATCHES, "right")) - 1)
+                n = (last - first)[begin:end]
+                place = np.repeat(first[begin:end] - so_far[begin:end], n) + np.arange(so_far[begin], so_far[end])
+                in_item, in_doc = self.seed_at[place], np.repeat(at[begin:end], n)
+                item = np.searchsorted(self.bounds, in_item, "right") - 1
+                found.append(np.unique((block.doc[in_doc] * n_items + item) * n_shifts + in_doc - in_item + len(self.words)))
+                begin = end
+        pair, shift = np.divmod(np.unique(np.concatenate(found)), n_shifts)
+        doc, item = np.divmod(pair, n_items)
+        return zip(doc.tolist(), item.tolist(), (shift - len(self.words)).tolist(), strict=True)
+
+    def leaks(self, block: TextBlock, present: np.ndarray) -> dict[tuple[int, int], tuple[int, int, int]]:
+        """(text, item) -> equal words, first word and word after the stretch, counted in the text."""
+        words, doc_bounds = block.word_hashes(), block.word_bounds()
         found = {}
-        for doc, item, shift in sorted(alignments):
+        for doc, item, shift in self.alignments(block, words, present):
             low = max(self.bounds[item], doc_bounds[doc] - shift)
             high = min(self.bounds[item + 1], doc_bounds[doc + 1] - shift)
             equal = self.words[low:high] == words[low + shift:high + shift]

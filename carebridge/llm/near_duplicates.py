@@ -131,11 +131,15 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame, id_column: str, text_colum
             for block in text_blocks(batch.column(1)):
                 shingles, doc = distinct_shingles(block)
                 rows, starts = np.unique(doc, return_index=True)
-                parts = [np.sort(part).tobytes() for part in np.split(shingles, starts[1:])] if len(rows) else []
+                if not len(rows):
+                    continue
+                parts = [np.sort(part).tobytes() for part in np.split(shingles, starts[1:])]
+                # Rows that share an id may hold other texts than the wanted one.
+                wanted_text = set_keys(shingles, starts) == batch.column(0).to_numpy()[rows + block.first_row]
                 rows = pa.array(rows + block.first_row)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(rows), batch.column(2).take(rows), pa.array(parts, pa.binary())],
-                    ["set", "first", "shingles"])
+                    ["set", "first", "shingles"]).filter(pa.array(wanted_text))
 
     texts = docs.select(F.col(id_column).alias("first"), F.col(text_column).alias("text")).join(wanted, "first")
     return texts.select("set", "text", "first").mapInArrow(gather, f"set long, first {id_type}, shingles binary")
@@ -198,6 +202,7 @@ def _linked_copies(classes: DataFrame, shingle_sets: DataFrame) -> DataFrame:
 
     def count(table: pa.Table) -> pa.Table:
         i, j = table["i"][0].as_py(), table["j"][0].as_py()
+        table = table.take(pa.array(np.unique(table["set"].to_numpy(), return_index=True)[1]))  # repeated rows gave it twice
         sets = [np.frombuffer(x.as_buffer(), U64) for x in table["shingles"]]
         sizes = np.array([len(x) for x in sets])
         starts = np.concatenate(([0], np.cumsum(sizes)[:-1]))

@@ -171,3 +171,10 @@ def test_copies_linked_only_through_their_original_are_one_class(spark):
     found = near_duplicates.near_duplicate_links(docs).collect()
     assert len(found) == 301 and {row["class_id"] for row in found} == {0}
     assert max(row["n_links"] for row in found) == 300
+
+
+def test_repeated_rows_count_as_copies_in_links(spark):
+    edited = PROSE.replace("word5x5 ", "other ")
+    rows = [(1, PROSE, None), (1, PROSE, None), (2, edited, None), (3, "another text that stands alone", None)]
+    found = near_duplicates.near_duplicate_links(odd_documents(spark, rows)).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 2), (1, 1, 2), (2, 1, 2), (3, 3, 0)]

@@ -1,12 +1,14 @@
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from carebridge.llm import decontamination, licence_texts, licences, page_text, personal_data, quality_rules
+from carebridge.llm.words import text_blocks
 from tests.llm.odd_rows import CLASHING, PROSE, odd_documents
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
@@ -144,3 +146,13 @@ def test_leaks_are_found_with_replaced_words_and_clean_texts_stay(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {3, 4, 5, 6}
     assert decontamination.benchmark_leaks(docs, benchmark.limit(0)).count() == 0
     assert set(CLASHING) <= set(kept.columns)
+
+
+def test_texts_that_repeat_one_word_are_compared_in_parts(monkeypatch):
+    item, text = " ".join(["again"] * 40), pa.array([None, "before " + " ".join(["again"] * 300), "a clean text of six words"])
+    passages = decontamination.Passages.of([7], [item])
+    block, = text_blocks(text)
+    present = np.unpackbits(passages.present).view(bool)
+    whole = passages.leaks(block, present)
+    monkeypatch.setattr(decontamination, "MATCHES", 50)
+    assert passages.leaks(block, present) == whole and {key: n for key, (n, _, _) in whole.items()} == {(1, 0): 40}
