@@ -115,11 +115,12 @@ def mixed_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """The mix itself: each document as many times as the mix takes it, with its own columns."""
     keep = docs.columns
     key = _key(id_column, text_column, quality_weight(_size(text_column), text_column))
-    keyed = stored(docs.select(F.col(source_column).alias("source"), _size(text_column).alias("size"), key.alias("key")),
-                   "mix-keys")
+    docs = docs.withColumn("_mix_key", key)  # a column, so that the words of each text are counted once below
+    keyed = stored(docs.select(F.col(source_column).alias("source"), _size(text_column).alias("size"),
+                               F.col("_mix_key").alias("key")), "mix-keys")
     plan = F.struct("passes", "last_key", "closing_key")
     sources = _plan_sources(keyed).select(F.col("source").alias("_mix_source"), plan.alias("_mix"))
-    taken = (key <= F.col("_mix.last_key")) | (key == F.col("_mix.closing_key"))
+    taken = (F.col("_mix_key") <= F.col("_mix.last_key")) | (F.col("_mix_key") == F.col("_mix.closing_key"))
     copies = F.col("_mix.passes") + F.coalesce(taken, F.lit(False)).cast("long")
     return (docs.join(F.broadcast(sources), docs[source_column].eqNullSafe(F.col("_mix_source")))
             .select(*keep, F.explode(F.array_repeat(F.lit(1), copies.cast("int"))).alias("_mix_copy"))
