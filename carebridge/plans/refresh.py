@@ -137,33 +137,49 @@ def logs_failure(load):
 
 @logs_failure
 def load_fact(spark: SparkSession, store, target_root: str, job: str, book: Codebook = DEFAULT_CODEBOOK,
-              run_time: dt.datetime | None = None, base: DataFrame | None = None) -> LoadReport:
+              run_time: dt.datetime | None = None, base: DataFrame | None = None,
+              progress: str | None = None) -> LoadReport:
     """Refresh one fact table for every site: stage the extract, replace each site's partition, log.
 
-    ``base`` is an already staged ``facts.fact_base`` shared by the observation-based loads."""
+    ``base`` is an already staged ``facts.fact_base`` shared by the observation-based loads. With a ``progress`` folder
+    each site is replaced on its own, and a load that was stopped goes on where it was."""
     src = tables(spark, store)
     table, build = FACT_JOBS[job]
     started = time.monotonic()
     extract = build(src, book, base=base) if (base is not None and job in OBS_FACT_JOBS) else build(src, book)
-    staged, staged_path = _stage(spark, extract, target_root, table)
     path = central.table_path(target_root, table)
-    central.replace_sites(staged, path, sort_by=("patient_uuid",))
+    if progress:
+        staged, staged_path = central.staged_by_site(spark, extract, progress)
+        central.replace_site_by_site(spark, staged, path, progress, sort_by=("patient_uuid",))
+    else:
+        staged, staged_path = _stage(spark, extract, target_root, table)
+        central.replace_sites(staged, path, sort_by=("patient_uuid",))
     report = LoadReport(job, path, _site_counts(src, staged, book), time.monotonic() - started)
     _write_logs(spark, src, target_root, report, table, run_time or _now(), book)
-    _delete(spark, staged_path)
+    if staged_path:
+        _delete(spark, staged_path)
     return report
 
 
 @logs_failure
 def load_patients(spark: SparkSession, store, target_root: str, as_of=DEFAULT_AS_OF,
-                  book: Codebook = DEFAULT_CODEBOOK, run_time: dt.datetime | None = None) -> LoadReport:
-    """Rebuild the patient index: stage the extract, conform it, replace each site's rows, log per site."""
+                  book: Codebook = DEFAULT_CODEBOOK, run_time: dt.datetime | None = None,
+                  progress: str | None = None) -> LoadReport:
+    """Rebuild the patient index: stage the extract, conform it, replace each site's rows, log per site.
+
+    ``progress`` works as in ``load_fact``."""
     src = tables(spark, store)
     started = time.monotonic()
-    staged, staged_path = _stage(spark, patient_extract(spark, src, as_of, book), target_root, "temp_patients")
-    conformed = conform_patient(staged)
+    extract = patient_extract(spark, src, as_of, book)
     path = central.table_path(target_root, "patient")
-    central.replace_sites(conformed, path, sort_by=("patientid",))
+    if progress:
+        staged, staged_path = central.staged_by_site(spark, extract, progress, "location")
+        conformed = conform_patient(staged)
+        central.replace_site_by_site(spark, conformed, path, progress, sort_by=("patientid",))
+    else:
+        staged, staged_path = _stage(spark, extract, target_root, "temp_patients")
+        conformed = conform_patient(staged)
+        central.replace_sites(conformed, path, sort_by=("patientid",))
     counts = _site_counts(src, conformed, book)
     report = LoadReport("patient_master_refresh", path, counts, time.monotonic() - started)
     homes = home_keys(src, book).select("site", "location_uuid")
@@ -171,7 +187,8 @@ def load_patients(spark: SparkSession, store, target_root: str, as_of=DEFAULT_AS
                    .select("location_uuid", "record_count", F.concat(F.lit("no patients for site "), F.col("site"))
                            .alias("message")))
     _write_logs(spark, src, target_root, report, "patient", run_time or _now(), book, extra_errors=no_patients)
-    _delete(spark, staged_path)
+    if staged_path:
+        _delete(spark, staged_path)
     return report
 
 
@@ -246,8 +263,8 @@ def nightly_refresh(spark: SparkSession, store, target_root: str | None = None,
                     stop_after: str | None = None) -> DataFrame:
     """Run registration, the patient index, the four fact loads and phones for all sites.
 
-    Progress is recorded per job under ``_runs/<run_id>``; a restarted run with the same id skips finished jobs,
-    and returns the same rows as an uninterrupted run. ``stop_after`` ends the run after the named job (to
+    Finished jobs are recorded under ``_runs/<run_id>``, and the finished sites of each job, with its staged extract, under
+    ``_progress/<run_id>``. A restarted run with the same id skips both and returns the same rows as an uninterrupted run. ``stop_after`` ends the run after the named job (to
     simulate a stop). Name ``target_root`` and ``run_id`` to resume a run from another process; without a run id every
     call is a new run, which sees the raw data as they are.
     """
@@ -263,18 +280,19 @@ def nightly_refresh(spark: SparkSession, store, target_root: str | None = None,
     for job in NIGHTLY_ORDER:
         marker = os.path.join(runs, job)
         if not central.exists(spark, os.path.join(marker, "_SUCCESS")):
+            progress = os.path.join(target_root, "_progress", run_id, job)
             if job == "site_registry_refresh":
                 report = load_registry(spark, src, target_root, book, run_time)
             else:
                 if narrowed is None:
                     narrowed, narrowed_paths = narrowed_sources(spark, src, target_root, book)
                 if job == "patient_master_refresh":
-                    report = load_patients(spark, narrowed, target_root, as_of, book, run_time)
+                    report = load_patients(spark, narrowed, target_root, as_of, book, run_time, progress)
                 else:
                     if job in OBS_FACT_JOBS and base is None:
                         # One join of the observations serves the three observation-based loads.
                         base, base_path = _stage(spark, facts.fact_base(narrowed, book), target_root, "fact_base")
-                    report = load_fact(spark, narrowed, target_root, job, book, run_time, base=base)
+                    report = load_fact(spark, narrowed, target_root, job, book, run_time, base=base, progress=progress)
             rows = _job_site_rows(spark, src, job, report.table_path, book)
             rows.coalesce(1).write.mode("overwrite").parquet(marker)
         if stop_after == job:

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,6 +73,40 @@ def replace_and_empty_sites(df: DataFrame, path: str, emptied: DataFrame, sort_b
     replace_sites(df.unionByName(marks), path, sort_by=sort_by)
 
 
+def staged_by_site(spark: SparkSession, df: DataFrame, progress: str,
+                   site_column: str = SITE_COLUMN) -> tuple[DataFrame, str | None]:
+    """``df``, written by site below the folder ``progress``, or the extract that a stopped load left complete there.
+
+    Also returns the folder to delete afterwards, if this call wrote one."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(os.path.join(progress, "extract-*", "_SUCCESS"))
+    complete = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    if complete:
+        return read_table(spark, complete[0].getPath().getParent().toString(), df.schema).select(*df.columns), None
+    path = os.path.join(progress, f"extract-{uuid.uuid4().hex}")
+    replace_sites(df, path, site_column)
+    return read_table(spark, path, df.schema).select(*df.columns), path
+
+
+def replace_site_by_site(spark: SparkSession, df: DataFrame, path: str, progress: str,
+                         sort_by: tuple[str, ...] = ()) -> None:
+    """Like ``replace_sites`` with a write for each site, after which the site is marked below ``progress``.
+
+    Marked sites are left as they are, so a load that was stopped goes on with the others."""
+    jvm = spark.sparkContext._jvm
+
+    def replace(site: str) -> None:
+        mark = jvm.org.apache.hadoop.fs.Path(os.path.join(progress, "finished", site))
+        fs = mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(mark):
+            replace_sites(df.where(F.col(SITE_COLUMN) == site), path, sort_by=sort_by)
+            fs.create(mark).close()
+
+    sites = sorted(row[0] for row in df.select(SITE_COLUMN).distinct().collect())  # at most one row per site
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(replace, sites))
+
+
 def read_facts(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A central table whose rows carry a ``uuid``, without the marks of emptied sites."""
     return read_table(spark, path, schema).select(*schema.names).where(F.col("uuid").isNotNull())

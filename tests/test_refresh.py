@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from carebridge.plans import facts, refresh
@@ -69,6 +70,30 @@ def test_nightly_resume_equals_full_run(spark, sf0001, scratch):
     assert _rows(loaded.select(*index.columns)) == _rows(index)
 
 
+def test_stopped_load_goes_on_with_the_unfinished_sites(spark, sf0001, scratch, monkeypatch):
+    progress, replace = os.path.join(scratch, "progress"), central.replace_sites
+    expected = facts.drug_pickup_extract(spark, sf0001)
+    sites = sorted(r[0] for r in expected.select("location_uuid").distinct().collect())
+    written, failing = [], {sites[-1]}
+
+    def counted(df, path, *args, **kwargs):
+        if path.endswith("drug_pickup"):
+            site = df.select("location_uuid").first()[0]
+            written.append(site)
+            if site in failing:
+                failing.clear()
+                raise RuntimeError("made-up failure of one site")
+        replace(df, path, *args, **kwargs)
+
+    monkeypatch.setattr(central, "replace_sites", counted)
+    with pytest.raises(RuntimeError):
+        refresh.load_fact(spark, sf0001, scratch, "drug_pickup_refresh", progress=progress)
+    assert sorted(written) == sites
+    report = refresh.load_fact(spark, sf0001, scratch, "drug_pickup_refresh", progress=progress)
+    assert sorted(written) == [*sites, sites[-1]]  # only the failed site was written again
+    assert _rows(central.read_table(spark, report.table_path).select(*expected.columns)) == _rows(expected)
+
+
 def test_site_error_log_appends(spark, sf0001, scratch):
     rows = refresh.site_error_log(spark, sf0001, target_root=scratch).collect()
     log = spark.read.parquet(os.path.join(scratch, "error_logs"))
