@@ -1,11 +1,12 @@
 """Delete passages that a document shares with an earlier one, by aligning the lines of the two.
 
-Every line is known by a hash. A line that several documents hold points from each later document to the earliest
-holder, so a passage found in very many documents gives one pair for each of them, not one for every two. Lines of
-few words and pairs with few shared words are too common to tell a copied passage and are left aside. The
-lines of each pair are aligned by patience diff: lines that occur once in both texts are matched in order, and matches
-grow over equal neighbours. Common blocks of at least ``MIN_WORDS`` words are deleted from the later document. The
-earliest holder keeps its copy.
+Every line is known by a hash, and so is every shortest run of consecutive lines with at least ``MIN_WORDS`` words. Any
+longer passage consists of such runs. A run that several documents hold points from each later document to the
+earliest holder, so a passage found in very many documents gives one pair for each of them, not one for every two.
+The lines of each pair are aligned by patience diff: lines that occur once in both texts are matched in order, and
+matches grow over equal neighbours. Runs that stand elsewhere in the earlier text, or that either text repeats, have no place
+in such an order and are matched by their hash. Common blocks of at least ``MIN_WORDS`` words are deleted from the later
+document. The earliest holder keeps its copies.
 
 Defined results: documents are ordered by id. A null or empty text, and a row without an id, stay as they are. Rows that
 share an id are copies of one document and lose the same lines. An exact copy of an earlier document keeps no lines of
@@ -20,14 +21,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carebridge.llm.words import text_blocks
+from carebridge.llm.words import U64, running_total, sequence_hashes, text_blocks
 from carebridge.session import stored
 
 MIN_WORDS = 25
-ANCHOR_WORDS = 3
 
 
 def _in_order(places: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -78,6 +79,40 @@ def common_blocks(earlier: list[int], later: list[int]) -> list[tuple[int, int,
     return blocks
 
 
+def passage_runs(lines: np.ndarray, words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First line, line after and hash of the shortest runs of ``MIN_WORDS`` words that start or end at any line.
+
+    Text i has the lines bounds[i]:bounds[i + 1]; a run lies within one text. Runs are sorted by their first line."""
+    total, places = running_total(words), np.arange(len(words))
+    starts = np.concatenate((places, np.searchsorted(total, total[1:] - MIN_WORDS, "right") - 1))
+    stops = np.concatenate((np.searchsorted(total, total[:-1] + MIN_WORDS), places + 1))
+    whole = (starts >= 0) & (stops <= len(words))
+    starts, stops = starts[whole], stops[whole]
+    within = stops <= bounds[np.searchsorted(bounds, starts, "right")]
+    starts, stops = np.divmod(np.unique(starts[within] * (len(words) + 1) + stops[within]), len(words) + 1)
+    return starts, stops, sequence_hashes(lines.view(U64), starts, stops)
+
+
+def shared_passages(earlier: np.ndarray, earlier_words: np.ndarray, later: np.ndarray,
+                    words: np.ndarray) -> list[tuple[int, int, int]]:
+    """(First line, line after, words) of the blocks of ``later`` that ``earlier`` holds too."""
+    total = running_total(words)
+    found = [(start, start + length) for _, start, length in common_blocks(earlier.tolist(), later.tolist())
+             if total[start + length] - total[start] >= MIN_WORDS]
+    aligned = np.zeros(len(later), bool)
+    for start, stop in found:
+        aligned[start:stop] = True
+    _, _, known = passage_runs(earlier, earlier_words, np.array([0, len(earlier)]))
+    starts, stops, runs = passage_runs(later, words, np.array([0, len(later)]))
+    left = np.isin(runs, known) & (np.diff(running_total(aligned)[np.stack((starts, stops))], axis=0)[0] < stops - starts)
+    others = []
+    for start, stop in zip(starts[left].tolist(), stops[left].tolist(), strict=True):
+        if others and start < others[-1][1]:
+            start, stop = others[-1][0], max(stop, others.pop()[1])
+        others.append((start, stop))
+    return [(start, stop, int(total[stop] - total[start])) for start, stop in found + others]
+
+
 def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """For each document its lines with a word: their hashes, numbers of words, and places in the text."""
     id_type = docs.schema[id_column].dataType.simpleString()
@@ -101,16 +136,22 @@ def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 
 
 def _pairs(lines: DataFrame) -> DataFrame:
-    """(later, earlier) documents that share enough words in lines of which ``earlier`` is the first holder."""
-    held = (lines.select("id", F.explode(F.arrays_zip("lines", "words")).alias("l"))
-            .select("id", F.col("l.lines").alias("line"), F.col("l.words").alias("words"))
-            .where(F.col("words") >= ANCHOR_WORDS))
-    # Stored apart from the lines, so that a line held by very many documents can be split in the join below.
-    shared = stored(held.groupBy("line").agg(F.min("id").alias("earlier"), F.max("id").alias("last"))
-                    .where("earlier < last"), "shared-lines")
-    return (held.join(shared.drop("last"), "line").where(F.col("id") > F.col("earlier"))
-            .groupBy(F.col("id").alias("later"), "earlier").agg(F.sum("words").alias("words"))
-            .where(F.col("words") >= MIN_WORDS).select("later", "earlier"))
+    """(later, earlier) documents that share a run of which ``earlier`` is the first holder."""
+    id_type = lines.schema["id"].dataType.simpleString()
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bounds = running_total(pc.list_value_length(batch.column(1)).to_numpy())
+            starts, _, found = passage_runs(*(batch.column(c).flatten().to_numpy() for c in (1, 2)), bounds)
+            row = pa.array(np.searchsorted(bounds, starts, "right") - 1)
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(row), pa.array(found.view(np.int64))], ["id", "run"])
+
+    held = lines.select("id", "lines", "words").mapInArrow(runs, f"id {id_type}, run long")
+    # Stored apart from the lines, so that a run held by very many documents can be split in the join below.
+    shared = stored(held.groupBy("run").agg(F.min("id").alias("earlier"), F.max("id").alias("last"))
+                    .where("earlier < last"), "shared-runs")
+    return (held.join(shared.drop("last"), "run").where(F.col("id") > F.col("earlier"))
+            .select(F.col("id").alias("later"), "earlier").distinct())
 
 
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -120,24 +161,24 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     lines = stored(_lines(docs, id_column, text_column), "lines")
     pairs = stored(_pairs(lines), "line-pairs")
     mine = lines.select(F.col("id").alias("later"), "lines", "words", "places")
-    theirs = lines.select(F.col("id").alias("earlier"), F.col("lines").alias("other_lines"))
+    theirs = lines.select(F.col("id").alias("earlier"), F.col("lines").alias("other_lines"),
+                          F.col("words").alias("other_words"))
     id_type = lines.schema["id"].dataType.simpleString()
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for k in range(batch.num_rows):
-                later, words, places, earlier = (batch.column(c)[k].as_py() for c in range(2, 6))
-                for _, start, length in common_blocks(earlier, later):
-                    n = sum(words[start:start + length])
-                    if n >= MIN_WORDS:
-                        found.append((k, places[start], places[start + length - 1], n))
+                earlier, earlier_words, later, words, places = (
+                    batch.column(c)[k].values.to_numpy() for c in range(2, 7))
+                found += [(k, places[start], places[stop - 1], n)
+                          for start, stop, n in shared_passages(earlier, earlier_words, later, words)]
             row, first, last, n = (pa.array(x, pa.int64()) for x in (zip(*found, strict=True) if found else [[]] * 4))
             yield pa.RecordBatch.from_arrays([batch.column(0).take(row), batch.column(1).take(row), first, last, n],
                                              [id_column, "earlier", "first_line", "last_line", "n_words"])
 
     return (pairs.join(mine, "later").join(theirs, "earlier")
-            .select("later", "earlier", "lines", "words", "places", "other_lines")
+            .select("later", "earlier", "other_lines", "other_words", "lines", "words", "places")
             .mapInArrow(align, f"`{id_column}` {id_type}, earlier {id_type}, first_line long, last_line long, n_words long"))
 
 

@@ -63,6 +63,14 @@ def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0], _powers[1]
 
 
+def sequence_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each range of 64-bit values, the same wherever the range lies."""
+    power, inverse = _power_tables(len(values) + 1)
+    sums = np.zeros(len(values) + 1, U64)
+    np.cumsum(values * power[:len(values)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(U64))
+
+
 @dataclass
 class TextBlock:
     """Some consecutive texts: their UTF-8 bytes, and the words of all of them in order."""
@@ -85,11 +93,7 @@ class TextBlock:
 
     def range_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A hash of each byte range."""
-        power, inverse = _power_tables(len(self.data) + 1)
-        values = (_FOLDED if self.fold_case else _VALUES)[self.data]
-        sums = np.zeros(len(values) + 1, U64)
-        np.cumsum(values * power[:len(values)], out=sums[1:])
-        return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(U64))
+        return sequence_hashes((_FOLDED if self.fold_case else _VALUES)[self.data], starts, ends)
 
     def word_hashes(self) -> np.ndarray:
         return self.range_hashes(self.starts, self.ends)

@@ -122,6 +122,18 @@ def test_later_documents_lose_shared_passages(spark):
     assert line_dedup.without_repeats(odd_documents(spark).limit(0)).count() == 0
 
 
+def test_passages_go_whatever_else_holds_their_lines(spark):
+    one, two, three, four = (" ".join(f"l{line}x{k}" for k in range(20)) for line in range(4))
+    short = "\n".join(f"item{k}" for k in range(30))
+    texts = {1: one, 2: two, 3: f"{one}\n{two}\n{three}", 4: f"mine\n{one}\n{two}\n{three}",  # lines with earlier holders
+             5: f"{four}\n{short}\nbetween\n{four}\n{short}", 6: f"{four}\n{short}\nother",  # repeated by the earliest
+             7: f"a\n{three}\n{four}", 8: f"b\n{three}\n{four}\nc\n{three}\n{four}\nd",  # repeated by a later one
+             9: f"e\n{three}\n{four}\nf\n{one}\n{two}\ng", 10: f"{one}\n{two}\nh\n{three}\n{four}"}  # in another order
+    docs = odd_documents(spark, [(k, text, None) for k, text in texts.items()])
+    found = {r.doc_id: r.text for r in line_dedup.without_repeats(docs).collect()}
+    assert found == {k: texts[k] for k in (1, 2, 3, 5, 7)} | {4: "mine", 6: "other", 8: "b\nc\nd", 9: "e\nf\ng", 10: "h"}
+
+
 def test_scores_equal_a_plain_count_and_beat_it_on_held_out_texts(spark, monkeypatch):
     monkeypatch.setattr(language_model, "HEAD_WORDS", 40)  # so that the rarer words take the join
     line = ["the", "cat", "sat", "on", "a", "mat", "while", "it", "rained"]
