@@ -1,5 +1,7 @@
 """Known licence texts and notices, by licence id. Copyright lines may be left out: they never count."""
 
+from importlib.resources import files
+
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
 rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
@@ -39,15 +41,72 @@ LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON A
 CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS
 SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
-KNOWN_TEXTS = (
+BSD_3_CLAUSE = BSD_2_CLAUSE.replace("THIS SOFTWARE IS", """3. Neither the name of the copyright holder nor the names of its
+contributors may be used to endorse or promote products derived from this software without specific prior written
+permission.
+
+THIS SOFTWARE IS""", 1)
+
+# Licence, file, and the words with which its terms begin and before which they end. Headings and appendices are often
+# left out or changed.
+LONG_TEXTS = (
+    ("Apache-2.0", "Apache-2.0", "1. Definitions.", "END OF TERMS AND CONDITIONS"),
+    ("GPL-1.0", "GPL-1", "0. This License", "END OF TERMS AND CONDITIONS"),
+    ("GPL-2.0", "GPL-2", "0. This License", "END OF TERMS AND CONDITIONS"),
+    ("GPL-3.0", "GPL-3", "0. Definitions.", "END OF TERMS AND CONDITIONS"),
+    ("LGPL-2.0", "LGPL-2", "0. This License", "END OF TERMS AND CONDITIONS"),
+    ("LGPL-2.1", "LGPL-2.1", "0. This License", "END OF TERMS AND CONDITIONS"),
+    ("LGPL-3.0", "LGPL-3", "This version of the GNU Lesser", None),
+    ("MPL-1.1", "MPL-1.1", "1. Definitions.", "EXHIBIT A -"),
+    ("MPL-2.0", "MPL-2.0", "1. Definitions", "Exhibit A - Source"),
+    ("CC0-1.0", "CC0-1.0", "Statement of Purpose", None),
+    ("GFDL-1.2", "GFDL-1.2", "0. PREAMBLE", "ADDENDUM: How"),
+    ("GFDL-1.3", "GFDL-1.3", "0. PREAMBLE", "ADDENDUM: How"),
+    ("Artistic-1.0", "Artistic", "The intent of this document", "The End"),
+)
+
+
+def terms(file: str, begin: str, end: str | None) -> str:
+    """The terms of a licence kept as a file."""
+    text = (files("carebridge.llm") / "licence_files" / f"{file}.txt").read_text("utf-8")
+    return text[text.index(begin):text.index(end) if end else None]
+
+
+def _gnu_notice(name: str, version: str) -> str:
+    return (f"you can redistribute it and/or modify it under the terms of the GNU {name} as published by the Free Software "
+            f"Foundation; either version {version} of the License, or (at your option) any later version.")
+
+
+# Texts long enough to be known wherever they stand, also amid other words: full licences and the notices of source files.
+PASSAGES = (
     ("MIT", MIT),
+    ("ISC", ISC),
+    ("ISC", ISC.replace("and/or distribute", "and distribute")),
+    *((name, variant) for name, text in (("BSD-2-Clause", BSD_2_CLAUSE), ("BSD-3-Clause", BSD_3_CLAUSE))
+      for variant in (text, text.replace("1. ", "").replace("2. ", "").replace("3. ", ""))),
+    *((name, terms(*place)) for name, *place in LONG_TEXTS),
+    ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+compliance with the License."""),
+    ("GPL-2.0", _gnu_notice("General Public License", "2")),
+    ("GPL-3.0", _gnu_notice("General Public License", "3")),
+    ("LGPL-2.0", _gnu_notice("Library General Public License", "2")),
+    ("LGPL-2.1", _gnu_notice("Lesser General Public License", "2.1")),
+    ("LGPL-3.0", _gnu_notice("Lesser General Public License", "3")),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    *((f"CC-{code}-4.0", f"licensed under {article} Creative Commons {name} 4.0 International License")
+      for code, name in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"))
+      for article in ("a", "the")),
+)
+
+# Texts that count where they are a whole document, paragraph or line.
+KNOWN_TEXTS = (
+    *PASSAGES,
     ("MIT", f"The MIT License\n{MIT}"),
     ("MIT", f"MIT License\n{MIT}"),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
-    ("ISC", ISC),
     ("ISC", f"ISC License\n{ISC}"),
-    ("BSD-2-Clause", BSD_2_CLAUSE),
     ("BSD-2-Clause", f"BSD 2-Clause License\n{BSD_2_CLAUSE}"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),

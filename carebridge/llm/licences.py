@@ -2,7 +2,8 @@
 
 Two copies of a licence differ in case, punctuation, line breaks, spelling and the copyright line, so all of these are
 evened out before a text is digested. Each document is looked up as a whole, and each of its paragraphs and lines too,
-since a licence usually stands beside other text. The digests of the known texts are few and fixed, so they are broadcast;
+since a licence usually stands beside other text. Full licences and notices of source files are also found as passages, that
+is anywhere among the words of a document, however these are parted into paragraphs. The digests of the known texts are few and fixed, so they are broadcast;
 the documents are read once and never shuffled.
 
 Defined results: null and empty texts, and texts of copyright lines alone, match nothing. Repeated documents are reported
@@ -11,10 +12,12 @@ one by one, and a text that occurs several times in one document counts its occu
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carebridge.llm.licence_texts import KNOWN_TEXTS
+from carebridge.llm.licence_texts import KNOWN_TEXTS, PASSAGES
 
 # A line that only names the holder of a copyright. "Copyright notice" and the like within a sentence stay.
 COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*(?:copyright|\(c\)|©)[^\p{L}\p{N}\n]*(?:\(c\)|©|copyright|[0-9]{4})[^\n]*$"
@@ -25,47 +28,57 @@ SPELLINGS = (  # pattern, the form that all its spellings take
     (r"\bv(?:ersion)?[ .]*(?=[0-9])", ""),
     (r"\bcopyright (?:owner|holder)s?\b", "copyright holder"),
     (r"\bcreative commons\b", "cc"),
+    (r"\bhttps\b", "http"),
+    (r"\b(?:regents|authors?)(?= (?:and|or) contributors\b)", "copyright holder"),
+    (r"\bneither the name of (?:[^ ]+ ){1,12}?nor the names of\b", "neither the name of the copyright holder nor the names of"),
 )
 
 
-def canonical(text: Column) -> Column:
-    """Lower case, one spelling, no copyright lines; line breaks stay, all other runs of non-letters become a space."""
-    text = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, "")
-    text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
+def plain(text: Column) -> Column:
+    """Lower case, no copyright lines; line breaks stay, all other runs of non-letters become a space."""
+    return F.regexp_replace(F.regexp_replace(F.lower(text), COPYRIGHT_LINE, ""), r"[^\p{L}\p{N}\n]+", " ")
+
+
+def joined(text: Column) -> Column:
+    """The words of a plain text in one line and one spelling."""
+    text = F.trim(F.regexp_replace(text, r"[ \n]+", " "))
     for pattern, spelling in SPELLINGS:
         text = F.regexp_replace(text, pattern, spelling)
     return text
 
 
-def _joined(text: Column) -> Column:
-    return F.trim(F.regexp_replace(text, r"[ \n]+", " "))
-
-
 def known_digests(spark: SparkSession) -> DataFrame:
     """Licence id and digest of every known text."""
     rows = F.explode(F.array(*(F.struct(F.lit(name).alias("licence"), F.lit(text).alias("text"))
                                for name, text in KNOWN_TEXTS))).alias("known")
     return (spark.range(1).select(rows)
-            .select("known.licence", F.sha2(_joined(canonical(F.col("known.text"))), 256).alias("digest"))
+            .select("known.licence", F.sha2(joined(plain(F.col("known.text"))), 256).alias("digest"))
             .distinct())
 
 
 def licence_scan(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per document, licence and scope ('document', 'paragraph' or 'line') with its number of occurrences."""
+    """One row per document, licence and scope ('document', 'passage', 'paragraph' or 'line') with its number of
+    occurrences."""
     known = known_digests(docs.sparkSession)
     # Every known text has this stem or phrase, so other documents need no canonical form.
     text = F.when(F.lower(text_column).rlike("licen[cs]|permission|redistribution|rights reserved"), F.col(text_column))
-    plain = docs.select(id_column, canonical(text).alias("_plain")).where(F.col("_plain").isNotNull())
-
-    def units(scope: str, texts: Column) -> Column:
-        return F.transform(texts, lambda t: F.struct(F.lit(scope).alias("scope"), _joined(t).alias("unit")))
-
-    lines, paragraphs = F.split("_plain", "\n"), F.split("_plain", r"\n *\n")
-    parts = F.flatten(F.array(units("document", F.array("_plain")), units("paragraph", paragraphs), units("line", lines)))
-    return (plain.select(id_column, F.explode(parts).alias("_part"))
-            .select(id_column, "_part.scope", F.sha2("_part.unit", 256).alias("digest"))
+    found = (docs.select(id_column, plain(text).alias("_plain")).where(F.col("_plain").isNotNull())
+             .withColumn("_words", joined(F.col("_plain"))))
+
+    def units(scope: str, texts: Column, n_found: Callable[[Column], Column] = lambda unit: F.lit(1)) -> Column:
+        return F.transform(texts, lambda t: F.struct(F.lit(scope).alias("scope"), t.alias("unit"), n_found(t).alias("n")))
+
+    passages = F.filter(F.array(*(joined(plain(F.lit(text))) for _, text in PASSAGES)), lambda t: F.contains("_words", t))
+    parts = F.flatten(F.array(
+        units("document", F.array("_words")),
+        # The words hold letters and digits only, so they are a pattern of themselves.
+        units("passage", passages, lambda t: F.regexp_count("_words", F.concat(F.lit("(?<![^ ])"), t, F.lit("(?![^ ])")))),
+        units("paragraph", F.transform(F.split("_plain", r"\n *\n"), joined)),
+        units("line", F.transform(F.split("_plain", "\n"), joined))))
+    return (found.select(id_column, F.explode(parts).alias("_part")).where("_part.n > 0")
+            .select(id_column, "_part.scope", "_part.n", F.sha2("_part.unit", 256).alias("digest"))
             .join(F.broadcast(known), "digest")
-            .groupBy(id_column, "scope", "licence").agg(F.count("*").alias("n_found")))
+            .groupBy(id_column, "scope", "licence").agg(F.sum("n").alias("n_found")))
 
 
 def document_licences(spark: SparkSession, store: str) -> DataFrame:

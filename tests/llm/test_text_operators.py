@@ -132,6 +132,26 @@ def test_licences_are_found_whatever_their_spelling(spark):
     assert licences.licence_scan(odd_documents(spark)).count() == 0
 
 
+def test_full_licences_are_found_beside_other_text(spark):
+    def commented(text):
+        return "/*\n" + "".join(f" * {line}\n" for line in text.split("\n")) + " */\nint main() { return 0; }\n"
+
+    regents = licence_texts.BSD_3_CLAUSE.replace("the copyright holder", "Example University").replace(
+        "COPYRIGHT HOLDERS AND", "REGENTS AND").replace("COPYRIGHT HOLDER OR", "REGENTS OR")
+    texts = {"MIT": commented(licence_texts.MIT), "ISC": f"About\n{licence_texts.ISC}\n\nMore", "BSD-3-Clause": commented(regents),
+             "BSD-2-Clause": commented(licence_texts.BSD_2_CLAUSE.replace("1. ", "* ").replace("2. ", "* ")),
+             "LGPL-2.1": """# This library is free software; you can redistribute it and/or
+# modify it under the terms of the GNU Lesser General Public
+# License as published by the Free Software Foundation; either
+# version 2.1 of the License, or (at your option) any later version."""}
+    texts |= {name: f"Contents\n\n{licence_texts.terms(*place)}\n\nEnd" for name, *place in licence_texts.LONG_TEXTS
+              if name not in texts}
+    docs = spark.createDataFrame([*texts.items(), ("twice", f"{licence_texts.MIT} {licence_texts.MIT} end")],
+                                 "doc_id string, text string")
+    found = {(r.doc_id, r.licence, r.n_found) for r in licences.licence_scan(docs).where("scope = 'passage'").collect()}
+    assert found == {(name, name, 1) for name in texts} | {("twice", "MIT", 2)}
+
+
 def test_leaks_are_found_with_replaced_words_and_clean_texts_stay(spark):
     item = " ".join(f"token{k}" for k in range(30))
     worn = item.replace("token7 ", "other ").replace("token16 ", "more ").upper()
