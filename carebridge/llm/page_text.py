@@ -1,10 +1,11 @@
 """Main text of web pages by composite text density.
 
 Each block element of a page gets a density: characters per tag, lowered where much of the text is links. An element
-whose child blocks have the largest sum of densities holds the article; where a page marks articles, only they compete. The least density on the path from that
-element up to the body is the threshold: other parts of the page that reach it, and that lie beside the article
-under the same ancestor, belong to the text too. Menus, sidebars, notices, adverts, forms and reader comments are known by their
-tags and class names and never count.
+whose child blocks have the largest sum of densities holds the article; where it lies in an element that the page marks as an
+article, all of that belongs to it, and where it holds the page's only such element, that is the article. The least density on the path from that element up to the body is the threshold: other parts
+of the page that reach it, and that lie beside the article under the same ancestor, belong to the text too, and so do
+headings and short blocks between them or directly before them. Menus, sidebars, notices, adverts, forms and reader
+comments are known by their tags and class names and don't count, unless such an element turns out to wrap the article.
 
 Defined results: a null or empty page, or one without text, gives an empty text. Unclosed and stray tags are
 repaired as browsers do for paragraphs and list items. Repeated rows give repeated results; other columns are ignored.
@@ -26,10 +27,10 @@ BLOCK_TAGS = frozenset(
     "ul".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 SKIPPED_TAGS = frozenset(
-    "head script style noscript template title nav aside footer form button select textarea option iframe object "
-    "svg canvas audio video dialog menu search".split())
-SKIPPED_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu menubar".split())
-SKIPPED_NAMES = re.compile(
+    "script style noscript template title button select textarea option iframe object svg canvas audio video".split())
+EXTRA_TAGS = frozenset("nav aside footer form dialog menu search".split())
+EXTRA_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu menubar".split())
+EXTRA_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert|adverts|advertisement|advertising|banner|breadcrumbs?|comments?|comment-list|cookies?|"
     r"disqus|footer|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|"
     r"replies|share|sharing|sidebar|signup|skip-link|social|sponsor|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
@@ -37,22 +38,27 @@ CLOSED_BY = {  # an open element that ends where one of these begins
     "p": BLOCK_TAGS - {"html", "body"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
 }
 HOLDERS = frozenset("ul ol dl table article section div blockquote body main td th".split())
+ARTICLE_TAGS = ("article", "main")
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+SHORT = 250  # characters of a block that is no article by itself
 SPACES = re.compile(r"\s+")
 
 
 class Block:
-    """A block element: its own text pieces and child blocks in order, and counts of what lies in it."""
+    """A block element: its own text pieces and child blocks in order, and counts of what lies in it.
 
-    __slots__ = ("chars", "link_chars", "links", "parent", "parts", "tag", "tags")
+    ``extra`` marks menus, adverts and the like, which may also be elements within a line."""
 
-    def __init__(self, tag: str, parent: Block | None):
-        self.tag, self.parent, self.parts = tag, parent, []
+    __slots__ = ("chars", "extra", "link_chars", "links", "parent", "parts", "tag", "tags")
+
+    def __init__(self, tag: str, parent: Block | None, extra: bool = False):
+        self.tag, self.parent, self.parts, self.extra = tag, parent, [], extra
         self.chars = self.link_chars = self.links = 0
         self.tags = 1
 
 
 class PageParser(HTMLParser):
-    """Builds the tree of blocks; what never counts as main text is left out."""
+    """Builds the tree of blocks; what is never text is left out."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -71,25 +77,24 @@ class PageParser(HTMLParser):
             return
         self._close_implied(tag)
         named = " ".join(v for k, v in attrs if k in ("class", "id") and v) if tag not in ("html", "body") else ""
-        if (tag in SKIPPED_TAGS or (tag == "header" and not any(t in ("article", "main") for t, _ in self.open))
-                or (named and SKIPPED_NAMES.search(named) and tag not in ("article", "main"))
-                or any((k == "role" and v in SKIPPED_ROLES) or k == "hidden" for k, v in attrs)):
+        if tag in SKIPPED_TAGS:
             self.skipped, self.skipped_tag = 1, tag
-            if tag in BLOCK_TAGS:
-                self.block.parts.append(Block(tag, self.block))  # still parts the text around it
             return
-        is_block = tag in BLOCK_TAGS
+        extra = bool(tag in EXTRA_TAGS or (tag == "header" and not any(t in ARTICLE_TAGS for t, _ in self.open))
+                     or (named and EXTRA_NAMES.search(named) and tag not in ARTICLE_TAGS)
+                     or any((k == "role" and v in EXTRA_ROLES) or k == "hidden" for k, v in attrs))
+        is_block = tag in BLOCK_TAGS or extra
+        if tag in ("td", "th"):
+            self.block.parts.append(" ")
         if is_block:
-            inner = Block(tag, self.block)
+            inner = Block(tag, self.block, extra)
             self.block.parts.append(inner)
             self.block = inner
         else:
             self.block.tags += 1
-            if tag == "a":
-                self.block.links += 1
-                self.in_link += 1
-            elif tag in ("td", "th"):
-                self.block.parts.append(" ")
+        if tag == "a":
+            self.block.links += 1
+            self.in_link += 1
         self.open.append((tag, is_block))
 
     def _close_implied(self, tag: str) -> None:
@@ -116,7 +121,7 @@ class PageParser(HTMLParser):
         for tag, is_block in reversed(self.open[k:]):
             if is_block:
                 self.block = self.block.parent
-            elif tag == "a":
+            if tag == "a":
                 self.in_link -= 1
         del self.open[k:]
 
@@ -137,6 +142,14 @@ def in_order(root: Block) -> list[Block]:
     return found
 
 
+def path_up(block: Block) -> list[Block]:
+    """The block and all that it lies in, up to the root."""
+    path = [block]
+    while path[-1].parent is not None:
+        path.append(path[-1].parent)
+    return path
+
+
 def density(block: Block, body: Block) -> float:
     """Characters per tag, divided by a logarithm that grows with the share of links in the text."""
     if not block.chars:
@@ -147,8 +160,61 @@ def density(block: Block, body: Block) -> float:
     return block.chars / block.tags * math.log(share + 1, base + 1)
 
 
-def article_blocks(root: Block) -> list[Block]:
-    """The subtrees that hold the article, in page order."""
+def drop_extras(root: Block) -> None:
+    """Empty the blocks marked as extra, except those that wrap the article.
+
+    Such a wrapper holds most of the page's text, and also its title, or all but a short rest of what is no extra."""
+    blocks = in_order(root)
+    chars = {id(block): block.chars for block in blocks}
+    plain = dict(chars)  # without the extras further inside
+    titled = {id(block): block.tag in (*ARTICLE_TAGS, "h1") for block in blocks}
+    for block in reversed(blocks[1:]):
+        chars[id(block.parent)] += chars[id(block)]
+        plain[id(block.parent)] += 0 if block.extra else plain[id(block)]
+        titled[id(block.parent)] |= titled[id(block)]
+    rest, dropped = plain[id(root)], set()
+    for block in blocks[1:]:
+        if id(block.parent) in dropped:
+            dropped.add(id(block))
+        elif block.extra:
+            if 2 * chars[id(block)] > chars[id(root)] and (titled[id(block)] or rest < SHORT):
+                rest += plain[id(block)]
+                continue
+            dropped.add(id(block))
+            block.parts, block.chars, block.link_chars, block.links, block.tags = [], 0, 0, 0, 1
+            if block.tag not in BLOCK_TAGS:  # it doesn't part the text around it
+                block.parent.parts = ["" if part is block else part for part in block.parent.parts]
+
+
+def _is_short(part: str | Block) -> bool:
+    """Whether a part may stand beside the article as a heading or note: short, and not mostly links."""
+    return len(part.strip()) <= SHORT if isinstance(part, str) else part.chars <= SHORT and 2 * part.link_chars <= part.chars
+
+
+def _with_lead(chosen: list[str | Block], block: Block, start: int) -> list[str | Block]:
+    """The chosen parts of ``block``, from ``start`` on, after the short parts directly before them up to a heading."""
+    def has_heading(parts: list[str | Block]) -> bool:
+        return any(inner.tag in HEADINGS and inner.chars for part in parts if isinstance(part, Block)
+                   for inner in in_order(part))
+
+    lead = []
+    while not has_heading(chosen[:1]):
+        for part in reversed(block.parts[:start]):
+            if not _is_short(part):
+                return chosen
+            lead.insert(0, part)
+            if has_heading([part]):
+                return lead + chosen
+        if block.parent is None:
+            return chosen
+        start = next(k for k, part in enumerate(block.parent.parts) if part is block)
+        block = block.parent
+    return chosen
+
+
+def article_parts(root: Block) -> list[str | Block]:
+    """The parts of the page that hold the article, in page order."""
+    drop_extras(root)
     blocks = in_order(root)
     for block in reversed(blocks[1:]):
         up = block.parent
@@ -162,21 +228,23 @@ def article_blocks(root: Block) -> list[Block]:
         sums[id(block.parent)] += dense[id(block)]
     if not root.chars:
         return []
-
-    def score(block: Block) -> tuple[float, float]:
-        return sums[id(block)], dense[id(block)]
-
-    if named := [block for block in blocks if block.tag in ("article", "main") and block.chars]:
-        return [max(named, key=score)]  # the page names its article: keep it whole
-    best = max(blocks, key=score)
-    path = [best]
-    while path[-1].parent is not None:
-        path.append(path[-1].parent)
+    best = max(blocks, key=lambda block: (sums[id(block)], dense[id(block)]))
+    path = path_up(best)
+    marked = [block for block in blocks if block.tag in ARTICLE_TAGS and block.chars
+              and not any(up.tag in ARTICLE_TAGS for up in path_up(block)[1:])]
+    if any(block.tag in ARTICLE_TAGS for block in path):
+        best = next(block for block in path if block.tag in ARTICLE_TAGS)
+    elif len(marked) == 1 and best in path_up(marked[0]):
+        best = marked[0]
     if best is root:
         return [root]
+    parts = best.parent.parts
     threshold = min(dense[id(block)] for block in path)
-    return [part for part in best.parent.parts
-            if part is best or isinstance(part, Block) and part.chars and dense[id(part)] >= threshold]
+    accepted = [k for k, part in enumerate(parts) if part is best or best.tag not in ARTICLE_TAGS
+                and isinstance(part, Block) and part.chars and dense[id(part)] >= threshold]
+    first, last = accepted[0], accepted[-1]
+    chosen = [part for k, part in enumerate(parts[first:last + 1], first) if k in accepted or _is_short(part)]
+    return _with_lead(chosen, best.parent, first)
 
 
 def text_lines(block: Block) -> Iterator[str]:
@@ -204,7 +272,9 @@ def main_text(html: str | None) -> str:
     parser = PageParser()
     parser.feed(html)
     parser.close()
-    return "\n".join(line for block in article_blocks(parser.root) for line in text_lines(block))
+    article = Block("article", None)
+    article.parts = article_parts(parser.root)
+    return "\n".join(text_lines(article))
 
 
 def page_texts(pages: DataFrame, html_column: str = "html", keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:

@@ -116,6 +116,22 @@ def test_main_text(html, text):
     assert page_text.main_text(html) == text
 
 
+PARAGRAPHS = [" ".join(f"word{line}x{k}" for k in range(60)) for line in range(4)]
+BODY = "".join(f"<p>{text}</p>" for text in PARAGRAPHS)
+
+
+@pytest.mark.parametrize("html", [
+    f"<body><form id=aspnetForm><div class=menu>Home</div><div><h1>Title</h1>{BODY}</div></form></body>",
+    *(f"<body><div class='{name}'><div><h1>Title</h1>{BODY}</div><div class=comments><p>{'I say ' * 900}</p></div></div></body>"
+      for name in ("content-sidebar-wrap", "no-sidebar", "ad-free", "elementor-widget")),
+    f"<body><p class=notice>Closed today<h1>Title</h1>{BODY.replace('</p>', '')}</body>",
+    f"<body><div><div><h2>Title</h2></div><div>{BODY}</div></div></body>",
+    f"<body><div><h1>Title</h1><div>{BODY}</div></div><div><article><p>A teaser</p></article></div></body>",
+])
+def test_articles_stay_whole_whatever_wraps_them(html):
+    assert page_text.main_text(html) == "\n".join(["Title", *PARAGRAPHS])
+
+
 def test_page_texts_keep_every_row(spark):
     pages = spark.createDataFrame([(1, "u", PAGE), (1, "u", PAGE), (2, None, None)], "page_id long, url string, html string")
     found = sorted(tuple(row) for row in page_text.page_texts(pages).select("page_id", "text", "n_chars").collect())
