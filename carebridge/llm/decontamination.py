@@ -29,7 +29,7 @@ from carebridge.llm.words import U64, TextBlock, mix, running_total, text_blocks
 
 MASKS = ("11111", "1101011", "110010011")
 MIN_WORDS = 13
-AGREEMENT = 0.8
+AGREEMENT = 4, 5         # four of five words are equal
 BLOCK_CHARS = 8_000_000  # of benchmark text
 MATCHES = 1 << 20        # pairs of equal seeds that are held in memory at a time
 _FACTOR = U64(0xD6E8FEB86659FD93)
@@ -106,18 +106,21 @@ class Passages:
             start, stop = best_stretch(equal)
             n = int(equal[start:stop].sum())
             length = self.bounds[item + 1] - self.bounds[item]
-            if n >= min(MIN_WORDS, AGREEMENT * length) and n > found.get((doc, item), (0,))[0]:
+            if (n >= MIN_WORDS or AGREEMENT[1] * n >= AGREEMENT[0] * length) and n > found.get((doc, item), (0,))[0]:
                 begin = int(low + shift + start - doc_bounds[doc])
                 found[doc, item] = (n, begin, begin + int(stop - start))
         return found
 
 
 def best_stretch(equal: np.ndarray) -> tuple[int, int]:
-    """The stretch with most equal words over those needed for the agreement."""
-    gain = np.concatenate(([0.0], np.cumsum(np.where(equal, 1 - AGREEMENT, -AGREEMENT))))
-    above = gain - np.minimum.accumulate(gain)
-    stop = int(np.argmax(above))
-    return int(np.argmin(gain[:stop + 1])), stop
+    """The stretch with most equal words among all that reach the agreement; it begins and ends with an equal word."""
+    needed, of = AGREEMENT
+    gain = running_total(np.where(equal, of - needed, -needed))  # a stretch agrees if it ends no lower than it begins
+    starts = np.searchsorted(-np.minimum.accumulate(gain), -gain)  # the first place that is no higher
+    so_far = running_total(equal)
+    stop = int(np.argmax(so_far - so_far[starts]))
+    start = int(starts[stop])
+    return start + int(np.argmax(equal[start:stop])) if stop > start else start, stop
 
 
 def _passage_blocks(benchmark: DataFrame, item_column: str, text_column: str) -> Iterator[Passages]:

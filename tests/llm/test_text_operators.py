@@ -184,6 +184,26 @@ def test_leaks_are_found_with_replaced_words_and_clean_texts_stay(spark):
     assert set(CLASHING) <= set(kept.columns)
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.sampled_from([True, True, True, False]), min_size=1, max_size=40))
+def test_best_stretch_has_most_equal_words(equal):
+    start, stop = decontamination.best_stretch(np.array(equal))
+    counts = [sum(equal[a:b]) for b in range(len(equal) + 1) for a in range(b) if 5 * sum(equal[a:b]) >= 4 * (b - a)]
+    assert sum(equal[start:stop]) == max(counts, default=0) and 5 * sum(equal[start:stop]) >= 4 * (stop - start)
+
+
+@pytest.mark.parametrize(("length", "replaced"), [*((10, [k]) for k in (2, 3, 5, 6, 7)), *((15, [k]) for k in (3, 10, 11)),
+                                                  (40, range(4, 40, 5))])
+def test_items_with_replaced_words_are_found(length, replaced):
+    words = [f"token{k}" for k in range(length)]
+    passages = decontamination.Passages.of([7], [" ".join(words)])
+    for k in replaced:
+        words[k] = f"other{k}"
+    block, = text_blocks(pa.array([f"some words before {' '.join(words)} and after"]))
+    (n_equal, _, _), = passages.leaks(block, np.unpackbits(passages.present).view(bool)).values()
+    assert n_equal == length - len(replaced)
+
+
 def test_texts_that_repeat_one_word_are_compared_in_parts(monkeypatch):
     item, text = " ".join(["again"] * 40), pa.array([None, "before " + " ".join(["again"] * 300), "a clean text of six words"])
     passages = decontamination.Passages.of([7], [item])
