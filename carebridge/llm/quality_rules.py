@@ -33,6 +33,9 @@ RULES = {
     "word_length": lambda m: (m["word_chars"] < 2 * m["n_words"]) | (m["word_chars"] > 20 * m["n_words"]),
     "upper_case": lambda m: 2 * m["n_upper"] > m["word_chars"],
     "few_distinct_words": lambda m: (m["n_words"] >= 50) & (10 * m["n_distinct_words"] < m["n_words"]),
+    # Distinct words grow about with the root of the length: a tenth of 1,000 words, a hundredth of 100,000.
+    "few_distinct_for_length": lambda m: ((m["n_words"] >= 50) & (10 * m["n_distinct_words"] < m["n_words"])
+                                          & (m["n_distinct_words"] ** 2 < 10 * m["n_words"])),
 }
 
 # Versions stay as they are once used; a change gets a new name.
@@ -40,6 +43,8 @@ POLICIES = {
     "base": ("few_words", "repeated_windows"),
     "v1": ("few_words", "repeated_windows", "symbols", "exclamations", "repeated_lines", "word_length",
            "few_distinct_words"),
+    "v2": ("few_words", "repeated_windows", "symbols", "exclamations", "repeated_lines", "word_length",
+           "few_distinct_for_length"),
 }
 
 _SYMBOL = np.zeros(256, bool)
@@ -103,12 +108,12 @@ def rule_ledger(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     return docs.select(id_column, text_column).mapInArrow(evaluate, schema)
 
 
-def apply_policy(ledger: DataFrame, policy: str = "v1") -> DataFrame:
+def apply_policy(ledger: DataFrame, policy: str = "v2") -> DataFrame:
     """The ledger with ``kept``: whether the document fails no rule of the policy."""
     return ledger.withColumn("kept", F.col("failed").bitwiseAND(policy_mask(policy)) == 0)
 
 
-def ablations(ledger: DataFrame, policy: str = "v1") -> DataFrame:
+def ablations(ledger: DataFrame, policy: str = "v2") -> DataFrame:
     """For each rule of a policy, how many documents fail it, and how many would be kept without it."""
     names, mask = list(RULES), policy_mask(policy)
     patterns = ledger.groupBy(F.col("failed").bitwiseAND(mask).alias("failed")).agg(F.count("*").alias("n"))
@@ -121,7 +126,7 @@ def ablations(ledger: DataFrame, policy: str = "v1") -> DataFrame:
                  F.sum(F.when(F.col("failed") == F.col("r.bit"), F.col("n")).otherwise(0)).alias("n_only")))
 
 
-def keep_passing(docs: DataFrame, policy: str = "v1", text_column: str = "text") -> DataFrame:
+def keep_passing(docs: DataFrame, policy: str = "v2", text_column: str = "text") -> DataFrame:
     """The documents that fail no rule of the policy, with all their columns, without a shuffle."""
     mask, place = policy_mask(policy), docs.columns.index(text_column)
 

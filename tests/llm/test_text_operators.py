@@ -1,5 +1,6 @@
 import re
 from collections import Counter
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,13 @@ def test_policies_and_ablations_use_the_ledger_only(spark):
     assert lost["few_words"] == (1, 1) and lost["symbols"] == (1, 0)
 
 
+def test_books_are_kept_and_long_texts_of_few_words_are_not():
+    random = Random(5)
+    book, poor = (" ".join(f"word{k}" for k in random.choices(range(n), k=200_000)) for n in (15_000, 900))
+    failed = quality_rules.failure_bits(quality_rules.measure(pa.array([book, poor])))
+    assert (failed & quality_rules.policy_mask("v2") != 0).tolist() == [False, True]
+
+
 def test_quality_rules_take_odd_rows(spark):
     docs = odd_documents(spark)
     assert quality_rules.rule_ledger(docs).count() == docs.count()
