@@ -32,7 +32,7 @@ from carebridge.session import stored
 MAX_WORDS = 5
 MIN_COUNT = 100
 TOP = 2000
-SHARD_BYTES = 12 << 20
+SHARD_BYTES = 4 << 20  # an index takes some 60 times its text in memory
 FILTER_BITS = (22, 30)  # the bit table has 2^22 to 2^30 bits (128 MB)
 _COUNTS = "lang string, phrase string, n long"
 _KIND = np.zeros(256, np.uint8)  # 0: part of a word, 1: between words, 2: between pieces
