@@ -46,7 +46,8 @@ def later_copies(docs: DataFrame, ledger: DataFrame) -> DataFrame:
     tasks = F.ceil(F.col("copies") / COPIES_PER_TASK).cast("int")
     suspects = stored(ledger.select("id", "hash").join(groups.select("hash", tasks.alias("tasks")), "hash").distinct(),
                       "repeated-hashes")
-    texts = stored(docs.join(suspects, "id").where(F.xxhash64("text") == F.col("hash")), "repeated-texts")
+    # Merged at every size: the texts are moved once, and a growing table of suspects is never broadcast.
+    texts = stored(docs.join(suspects.hint("merge"), "id").where(F.xxhash64("text") == F.col("hash")), "repeated-texts")
     later = texts.withColumn("task", F.pmod(F.xxhash64("id"), F.col("tasks")).cast("int"))
     first = (texts.groupBy("hash", "text", "tasks").agg(F.min("id").alias("first"))
              .select("hash", "text", "first", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("task")))
