@@ -2,8 +2,8 @@
 
 Candidate duplicates are equal on a normalised key (given and family name, birthdate, sex); the join is an
 equi-join on that key. Clusters never materialise all pairs: each key group and each shared identifier links
-its members to the group's smallest member (a star), and connected components are found by label
-propagation.
+its members to the group's smallest member (a star), and connected components are found by
+alternating star operations.
 """
 
 from __future__ import annotations
@@ -78,6 +78,20 @@ def patient_identity_clusters(spark: SparkSession, store, book: Codebook = DEFAU
         F.col("label.site").alias("cluster_site"), F.col("label.person_id").alias("cluster_person_id"), "size")
 
 
+def person_records(spark: SparkSession, store, as_of=DEFAULT_AS_OF, book: Codebook = DEFAULT_CODEBOOK) -> DataFrame:
+    """The records of the patient index with the ``person`` each belongs to: its identity cluster, or itself alone."""
+    src = tables(spark, store)
+    clusters = patient_identity_clusters(spark, src, book).select(
+        "site", F.col("person_id").alias("patient_id"),
+        F.struct(F.col("cluster_site").alias("site"), F.col("cluster_person_id").alias("patient_id")).alias("cluster"))
+    return stored(
+        patient_profile(src, as_of, book).join(clusters, ["site", "patient_id"], "left")
+        .select(F.coalesce("cluster", F.struct("site", "patient_id")).alias("person"), "location_uuid",
+                F.col("patient_id").alias("patientid"), "uuid", "full_name", "next_ts", "data_inicio_tarv", "dead",
+                "exit_label", "activo_33_dia",
+                ((F.col("activo_33_dia") == book.active_label) & F.col("exit_label").isNull()).alias("active")), "records")
+
+
 def unified_patient_index(spark: SparkSession, store, as_of=DEFAULT_AS_OF, target_root: str | None = None,
                           book: Codebook = DEFAULT_CODEBOOK) -> DataFrame:
     """One row per real person over all sites, shown by the record with the latest booked date.
@@ -86,16 +100,8 @@ def unified_patient_index(spark: SparkSession, store, as_of=DEFAULT_AS_OF, targe
     Writes ``unified_patient`` (the result) and ``unified_patient_link`` (each record with the site and patient id that
     name its person) below ``target_root``, a folder that doesn't hold them yet; by default a new one.
     """
-    src = tables(spark, store)
     target_root = target_root or fresh_folder(spark, "unified")
-    clusters = patient_identity_clusters(spark, src, book).select(
-        "site", F.col("person_id").alias("patient_id"),
-        F.struct(F.col("cluster_site").alias("site"), F.col("cluster_person_id").alias("patient_id")).alias("cluster"))
-    records = stored(
-        patient_profile(src, as_of, book).join(clusters, ["site", "patient_id"], "left")
-        .select(F.coalesce("cluster", F.struct("site", "patient_id")).alias("person"), "location_uuid",
-                F.col("patient_id").alias("patientid"), "uuid", "full_name", "next_ts", "data_inicio_tarv", "dead",
-                ((F.col("activo_33_dia") == book.active_label) & F.col("exit_label").isNull()).alias("active")), "records")
+    records = person_records(spark, store, as_of, book)
     # The time until a fixed far date is least for the latest booked date.
     wait = F.lit("9999-12-31").cast("timestamp_ntz") - F.col("next_ts")
     main = F.min(F.struct(F.col("next_ts").isNull().alias("unbooked"), wait.alias("wait"), "location_uuid", "patientid",
@@ -119,7 +125,8 @@ def transfer_linkage(spark: SparkSession, store, tolerance_days: int = 90,
     """Match each live transfer-out state with the first transfer-in state of the same identity cluster at another site, starting no earlier than ``tolerance_days`` before the transfer out.
 
     Within a cluster, transfers are ordered by date and each transfer out takes the next transfer in (an as-of
-    match by window), so no pairs are formed.
+    match by window), so no pairs are formed. A transfer in belongs to the last transfer out that it can follow; earlier
+    ones were never received and stay without a match.
     """
     src = tables(spark, store)
     clusters = patient_identity_clusters(spark, src, book).select(
@@ -151,6 +158,9 @@ def transfer_linkage(spark: SparkSession, store, tolerance_days: int = 90,
     matched = moved.withColumn("f", following).withColumn(
         "next_in", F.when(F.col("f.place.site") != F.col("site"), F.col("f.place")).otherwise(F.col("f.then")))
     outs = matched.where(F.col("state") == book.transfer_out_state)
+    claims = Window.partitionBy("cluster", "next_in").orderBy(F.desc("start_date"), "site", "state_id")
+    outs = outs.withColumn("claim", F.row_number().over(claims)).withColumn(
+        "next_in", F.when(F.col("claim") == 1, F.col("next_in")))
     return outs.select(
         F.col("site").alias("from_site"), F.col("person_id").alias("from_person_id"),
         F.col("start_date").alias("transfer_out_date"), F.col("next_in.site").alias("to_site"),

@@ -18,6 +18,7 @@ from carebridge.operators.common import persons
 from carebridge.operators.demographics import current_demographics
 from carebridge.operators.registry import home_keys
 from carebridge.plans.sql_parts import patient_ctes, patient_index_select, patient_index_sql, with_ctes
+from carebridge.sources import central
 from carebridge.sources.store import tables
 
 DEFAULT_AS_OF = "2022-04-01"
@@ -135,6 +136,12 @@ def conform_patient(staged: DataFrame) -> DataFrame:
         parse("data_inicio").alias("data_inicio_tarv"), F.col("location").alias("location_uuid"))
 
 
+def central_patients(spark: SparkSession, target_root: str, site_uuid: str) -> DataFrame:
+    """One site's rows of the loaded patient index; only the site's own files are read."""
+    index = central.read_table(spark, central.table_path(target_root, "patient"))
+    return index.where(F.col("location_uuid") == F.lit(site_uuid))
+
+
 def patients_by_site(spark: SparkSession, store, site_uuid: str | None = None, as_of=DEFAULT_AS_OF,
                      book: Codebook = DEFAULT_CODEBOOK) -> DataFrame:
     """One site's rows of the index, selected by its home location uuid (by default the smallest home uuid).

@@ -16,7 +16,7 @@ import time
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -29,7 +29,7 @@ from carebridge.plans.patient_index import conform_patient, patient_extract
 from carebridge.plans.quality import site_error_log as unloadable_sites
 from carebridge.plans.sql_parts import HOME, fact_ctes, index_ctes, repaired, with_ctes
 from carebridge.session import shared_folder
-from carebridge.sources import central
+from carebridge.sources import central, snapshots
 from carebridge.sources.store import tables
 
 DEFAULT_AS_OF = "2022-04-01"
@@ -52,6 +52,13 @@ RUN_SCHEMA = StructType([
 ])
 
 
+def written_order(table: str) -> tuple[str | Column, ...]:
+    """The order of a site's rows in a central table: by patient, and a patient's latest admission first."""
+    if table == "patient":
+        return ("uuid",)
+    return ("patient_uuid", F.desc("data_admissao")) if table == "patient_program" else ("patient_uuid",)
+
+
 @dataclass
 class LoadReport:
     """Outcome of one load: per-site row counts of this run's extract, and the table written."""
@@ -142,7 +149,7 @@ def load_fact(spark: SparkSession, store, target_root: str, job: str, book: Code
     """Refresh one fact table for every site: stage the extract, replace each site's partition, log.
 
     ``base`` is an already staged ``facts.fact_base`` shared by the observation-based loads. With a ``progress`` folder
-    each site is replaced on its own, and a load that was stopped goes on where it was."""
+    a load that was stopped goes on from its staged extract and leaves finished sites as they are."""
     src = tables(spark, store)
     table, build = FACT_JOBS[job]
     started = time.monotonic()
@@ -150,10 +157,10 @@ def load_fact(spark: SparkSession, store, target_root: str, job: str, book: Code
     path = central.table_path(target_root, table)
     if progress:
         staged, staged_path = central.staged_by_site(spark, extract, progress)
-        central.replace_site_by_site(spark, staged, path, progress, sort_by=("patient_uuid",))
+        central.replace_unfinished_sites(spark, staged, path, progress, sort_by=written_order(table))
     else:
         staged, staged_path = _stage(spark, extract, target_root, table)
-        central.replace_sites(staged, path, sort_by=("patient_uuid",))
+        central.replace_sites(staged, path, sort_by=written_order(table))
     report = LoadReport(job, path, _site_counts(src, staged, book), time.monotonic() - started)
     _write_logs(spark, src, target_root, report, table, run_time or _now(), book)
     if staged_path:
@@ -173,13 +180,13 @@ def load_patients(spark: SparkSession, store, target_root: str, as_of=DEFAULT_AS
     extract = patient_extract(spark, src, as_of, book)
     path = central.table_path(target_root, "patient")
     if progress:
-        staged, staged_path = central.staged_by_site(spark, extract, progress, "location")
+        staged, staged_path = central.staged_by_site(spark, extract, progress)
         conformed = conform_patient(staged)
-        central.replace_site_by_site(spark, conformed, path, progress, sort_by=("patientid",))
+        central.replace_unfinished_sites(spark, conformed, path, progress, sort_by=written_order("patient"))
     else:
         staged, staged_path = _stage(spark, extract, target_root, "temp_patients")
         conformed = conform_patient(staged)
-        central.replace_sites(conformed, path, sort_by=("patientid",))
+        central.replace_sites(conformed, path, sort_by=written_order("patient"))
     counts = _site_counts(src, conformed, book)
     report = LoadReport("patient_master_refresh", path, counts, time.monotonic() - started)
     homes = home_keys(src, book).select("site", "location_uuid")
@@ -226,8 +233,6 @@ def _job_site_rows(spark: SparkSession, src, job: str, table_path: str, book: Co
     """(job, site, status, record_count) for every known site after ``job`` has run."""
     homes = home_keys(src, book).select("site", "location_uuid")
     table = central.read_table(spark, table_path)
-    if "uuid" in table.columns:
-        table = table.where(F.col("uuid").isNotNull())  # without the marks of emptied sites
     if job == "site_registry_refresh":
         per = table.groupBy(F.col("db_name").alias("site")).agg(F.count(F.lit(1)).alias("n"))
         held = homes.join(per, "site", "left")
@@ -322,8 +327,7 @@ def _load_and_read(spark: SparkSession, store, job: str, target_root: str | None
     target_root = target_root or _default_target(spark, store, "central")
     schema = FACT_JOBS[job][1](src, book).schema
     report = load_fact(spark, src, target_root, job, book)
-    read = central.read_facts if "uuid" in schema.names else central.read_table
-    return read(spark, report.table_path, schema).select(*schema.names)
+    return central.read_table(spark, report.table_path).select(*schema.names)
 
 
 def visit_refresh(spark: SparkSession, store, target_root: str | None = None,
@@ -377,41 +381,58 @@ def merge_site_extract(spark: SparkSession, new: DataFrame, table_path: str,
 
 def replace_by_patient(old: DataFrame, new: DataFrame, refreshed_patients: DataFrame,
                        key: str = "patient_uuid") -> DataFrame:
-    """For a table without a site column: drop the old rows of the refreshed sites' indexed patients, then add
-    the new rows. Other patients' rows are kept as they were."""
-    kept = old.join(refreshed_patients.select(key).distinct(), key, "left_anti")
-    return kept.unionByName(new.select(*old.columns))
+    """For a table without a site column: drop the old rows of the refreshed sites' indexed patients and of the patients
+    with new rows, then add the new rows. Other patients' rows are kept as they were."""
+    replaced = refreshed_patients.select(key).unionByName(new.select(key)).distinct()
+    return old.join(replaced, key, "left_anti").unionByName(new.select(*old.columns))
+
+
+def refresh_by_patient(spark: SparkSession, new: DataFrame, table_path: str, refreshed_patients: DataFrame,
+                       key: str = "patient_uuid") -> DataFrame:
+    """``replace_by_patient`` on a written table, which changes in one step; returns the table.
+
+    A second run with the same rows changes nothing, and a run that stops leaves the old table."""
+    if central.table_exists(spark, table_path):
+        new = replace_by_patient(central.read_table(spark, table_path), new, refreshed_patients, key)
+    snapshots.replace_table(new.repartition(key), table_path, (key,))
+    return central.read_table(spark, table_path)
 
 
 INCREMENTAL_JOBS = ("visit_refresh", "drug_pickup_refresh", "viral_load_refresh", "program_history_refresh")
 
 
+def site_fingerprints(src) -> DataFrame:
+    """One row per site with a sum over the hashes of its people, encounters, observations and enrolments.
+
+    It doesn't depend on the order of rows, and any added, removed or changed row changes it. Each half of a hash is summed
+    on its own, so that billions of rows fit."""
+    parts = [src[table].select("site", F.xxhash64(F.lit(table), *src[table].columns).alias("hash"))
+             for table in ("person", "encounter", "obs", "patient_program")]
+    half = (1 << 31) - 1
+    return functools.reduce(DataFrame.unionByName, parts).groupBy("site").agg(
+        F.sum(F.col("hash").bitwiseAND(half)).alias("low"),
+        F.sum(F.shiftright("hash", 32).bitwiseAND(half)).alias("high"))
+
+
 def incremental_refresh(spark: SparkSession, store, target_root: str, book: Codebook = DEFAULT_CODEBOOK) -> DataFrame:
-    """Refresh the four fact tables only for sites whose encounter or obs rows changed since the last run.
+    """Refresh the four fact tables only for sites whose rows changed since the last run.
 
-    The last change time seen per site (the greatest date_created of its encounter and obs rows) is kept in
-    ``_state/last_change``; a site whose latest change time moved on is re-extracted and its partitions are
-    replaced, every other site is left as it is. Returns one row per site with a home location: changed and
-    refreshed.
+    A fingerprint of each site's rows is kept in ``_state/fingerprints``. It also tells of rows that were voided or corrected
+    without a new entry time. A site whose fingerprint differs is extracted again and its rows are replaced, every other site
+    is left as it is. Returns one row per site with a home location: changed and refreshed.
     """
     src = tables(spark, store)
-    homes = home_keys(src, book).select("site", "location_uuid")
-    enc = src["encounter"].select("site", "date_created")
-    obs = src["obs"].select("site", "date_created")
-    # Enrolments have no time of entry. They count as a change before all others, so a site that has nothing else is
-    # loaded once, and its first encounter or observation is still seen.
-    enrolled = src["patient_program"].select("site", F.lit("1900-01-01").cast("timestamp_ntz").alias("date_created"))
-    latest = (enc.unionByName(obs).unionByName(enrolled).groupBy("site").agg(F.max("date_created").alias("last_change"))
-              .join(homes.select("site"), "site", "right"))
-    state_path = os.path.join(target_root, "_state", "last_change")
-    if central.exists(spark, state_path):
-        seen = central.read_table(spark, state_path).select("site", F.col("last_change").alias("seen"))
+    # The home location decides which rows count, so it is part of the fingerprint.
+    now = home_keys(src, book).select("site", "location_uuid").join(site_fingerprints(src), "site", "left").select(
+        "site", F.concat_ws("-", "location_uuid", "low", "high").alias("fingerprint"), F.col("low").isNotNull().alias("filled"))
+    state_path = os.path.join(target_root, "_state", "fingerprints")
+    if central.table_exists(spark, state_path):
+        seen = central.read_table(spark, state_path).select("site", F.col("fingerprint").alias("seen"))
     else:
-        seen = spark.createDataFrame([], "site string, seen timestamp_ntz")
-    status = latest.join(seen, "site", "left").select(
-        "site", "last_change",
-        (F.col("last_change").isNotNull()
-         & (F.col("seen").isNull() | (F.col("last_change") > F.col("seen")))).alias("changed"))
+        seen = spark.createDataFrame([], "site string, seen string")
+    status = now.join(seen, "site", "left").select(
+        "site", "fingerprint", F.when(F.col("seen").isNull(), F.col("filled"))
+        .otherwise(F.col("seen") != F.col("fingerprint")).alias("changed"))
     collected = status.collect()  # one row per site with a home location
     status = src.spark.createDataFrame(collected, status.schema)
     changed = sorted(r.site for r in collected if r.changed)
@@ -426,11 +447,9 @@ def incremental_refresh(spark: SparkSession, store, target_root: str, book: Code
             break
         extract = build(only_changed, book)
         staged, staged_path = _stage(spark, extract, target_root, table)
-        central.replace_sites(staged, central.table_path(target_root, table), sort_by=("patient_uuid",))
+        central.replace_sites(staged, central.table_path(target_root, table), sort_by=written_order(table))
         _delete(spark, staged_path)
-    status.select("site", "last_change").coalesce(1).write.mode("overwrite").parquet(state_path + "_next")
-    central.read_table(spark, state_path + "_next").write.mode("overwrite").parquet(state_path)
-    _delete(spark, state_path + "_next")
+    snapshots.replace_table(status.select("site", "fingerprint").coalesce(1), state_path)
     return status.select("site", "changed", F.col("changed").alias("refreshed"))
 
 

@@ -1,8 +1,7 @@
-"""The central store: fact and index tables partitioned by site (``location_uuid``), plus audit logs.
+"""The central store: fact and index tables held by site (``location_uuid``), plus audit logs.
 
-Refreshing a site replaces exactly its partition: Spark's dynamic partition overwrite rewrites only the
-partitions present in the new data, so sites absent from an extract (or with an empty extract) keep their rows,
-and the old files stay readable until the job commits the new ones.
+Refreshing a site replaces exactly its rows, in one step for all sites of a load (see ``snapshots``). Sites absent from an
+extract (or with an empty extract) keep their rows.
 """
 
 from __future__ import annotations
@@ -10,12 +9,14 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
 
+from carebridge.sources import snapshots
+
 SITE_COLUMN = "location_uuid"
 
 LOG_SCHEMA = StructType([
@@ -41,75 +42,56 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a load of the table was ever finished."""
+    return snapshots.latest(spark, path) is not None
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The current rows of a central table, or of a plain folder of files."""
+    snapshot = snapshots.latest(spark, path)
+    if snapshot is not None:
+        return snapshots.read(spark, path, snapshot)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
 
 
-def replace_sites(df: DataFrame, path: str, site_column: str = SITE_COLUMN, sort_by: tuple[str, ...] = ()) -> None:
-    """Write ``df`` replacing only the site partitions it holds.
-
-    The rows are rebalanced on the site column: adaptive execution keeps a small site's rows together and splits
-    a large site into chunks of the advisory partition size, so a site holding a third of all rows is written by
-    many tasks in parallel rather than by one.
-    """
-    out = df.hint("rebalance", site_column)
-    if sort_by:
-        out = out.sortWithinPartitions(site_column, *sort_by)
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(site_column).parquet(path))
-
-
-def replace_and_empty_sites(df: DataFrame, path: str, emptied: DataFrame, sort_by: tuple[str, ...] = ()) -> None:
-    """Like ``replace_sites``, and the sites in ``emptied`` (column ``location_uuid``) lose their rows.
+def replace_sites(df: DataFrame, path: str, site_column: str = SITE_COLUMN, sort_by: tuple[str | Column, ...] = (),
+                  emptied: Iterable[str] = ()) -> None:
+    """Replace the rows of the sites that ``df`` holds; the sites in ``emptied`` lose theirs."""
+    snapshots.replace_sites(df, path, site_column, sort_by, emptied)
 
-    A partition without rows can't be overwritten, so an emptied site keeps one row whose other columns are all NULL;
-    ``read_facts`` leaves it out.
-    """
-    marks = emptied.select(*[F.col(f.name) if f.name == SITE_COLUMN else F.lit(None).cast(f.dataType).alias(f.name)
-                             for f in df.schema.fields])
-    replace_sites(df.unionByName(marks), path, sort_by=sort_by)
 
-
-def staged_by_site(spark: SparkSession, df: DataFrame, progress: str,
-                   site_column: str = SITE_COLUMN) -> tuple[DataFrame, str | None]:
-    """``df``, written by site below the folder ``progress``, or the extract that a stopped load left complete there.
+def staged_by_site(spark: SparkSession, df: DataFrame, progress: str) -> tuple[DataFrame, str | None]:
+    """``df``, written below the folder ``progress``, or the extract that a stopped load left complete there.
 
     Also returns the folder to delete afterwards, if this call wrote one."""
     jvm = spark.sparkContext._jvm
     pattern = jvm.org.apache.hadoop.fs.Path(os.path.join(progress, "extract-*", "_SUCCESS"))
     complete = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
     if complete:
-        return read_table(spark, complete[0].getPath().getParent().toString(), df.schema).select(*df.columns), None
+        return spark.read.schema(df.schema).parquet(complete[0].getPath().getParent().toString()), None
     path = os.path.join(progress, f"extract-{uuid.uuid4().hex}")
-    replace_sites(df, path, site_column)
-    return read_table(spark, path, df.schema).select(*df.columns), path
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
 
 
-def replace_site_by_site(spark: SparkSession, df: DataFrame, path: str, progress: str,
-                         sort_by: tuple[str, ...] = ()) -> None:
-    """Like ``replace_sites`` with a write for each site, after which the site is marked below ``progress``.
+def replace_unfinished_sites(spark: SparkSession, df: DataFrame, path: str, progress: str,
+                             sort_by: tuple[str | Column, ...] = ()) -> None:
+    """Like ``replace_sites``, and marks the sites below ``progress``. Marked sites are left as they are.
 
-    Marked sites are left as they are, so a load that was stopped goes on with the others."""
+    All other sites are written by one job and change together, so a stopped load has finished all of them or none."""
     jvm = spark.sparkContext._jvm
-
-    def replace(site: str) -> None:
-        mark = jvm.org.apache.hadoop.fs.Path(os.path.join(progress, "finished", site))
-        fs = mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(mark):
-            replace_sites(df.where(F.col(SITE_COLUMN) == site), path, sort_by=sort_by)
-            fs.create(mark).close()
-
-    sites = sorted(row[0] for row in df.select(SITE_COLUMN).distinct().collect())  # at most one row per site
-    with ThreadPoolExecutor(8) as pool:
-        list(pool.map(replace, sites))
-
-
-def read_facts(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A central table whose rows carry a ``uuid``, without the marks of emptied sites."""
-    return read_table(spark, path, schema).select(*schema.names).where(F.col("uuid").isNotNull())
+    sites = {row[0] for row in df.select(SITE_COLUMN).distinct().collect()}  # at most one row per site
+    marks = {site: jvm.org.apache.hadoop.fs.Path(os.path.join(progress, "finished", site)) for site in sorted(sites)}
+    fs = jvm.org.apache.hadoop.fs.Path(progress).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    left = [site for site, mark in marks.items() if not fs.exists(mark)]
+    if left or not table_exists(spark, path):
+        replace_sites(df.where(F.col(SITE_COLUMN).isin(left)) if len(left) < len(marks) else df, path, sort_by=sort_by)
+    for site in left:
+        fs.create(marks[site]).close()
 
 
 def append_log(spark: SparkSession, rows: DataFrame, path: str, with_elapsed: bool) -> None:

@@ -66,7 +66,7 @@ def test_later_extract_updates_the_tables_once(spark, sf0001, scratch):
     for job in refresh.INCREMENTAL_JOBS:
         table, build = refresh.FACT_JOBS[job]
         expected = build(merged)
-        assert _rows(central.read_facts(spark, os.path.join(scratch, table), expected.schema)) == _rows(expected)
+        assert _rows(central.read_table(spark, os.path.join(scratch, table), expected.schema)) == _rows(expected)
     files = {os.path.join(d, f) for d, _, names in os.walk(os.path.join(scratch, "drug_pickup")) for f in names}
     assert later_extract.later_extract_refresh(spark, sf0001, scratch).count() == 0
     assert files == {os.path.join(d, f) for d, _, names in os.walk(os.path.join(scratch, "drug_pickup")) for f in names}
@@ -80,7 +80,7 @@ def test_later_extract_empties_a_site(spark, scratch):
     assert {(r.table_name, r.uuid, r.change) for r in changes} == {
         ("drug_pickup", "o2", "removed"), ("drug_pickup", "o5", "removed")}
     schema = facts.drug_pickups(src).schema
-    assert central.read_facts(spark, os.path.join(scratch, "drug_pickup"), schema).count() == 0
+    assert central.read_table(spark, os.path.join(scratch, "drug_pickup"), schema).count() == 0
 
 
 def test_failed_sites_keep_their_rows_until_the_next_run(spark, sf0001, scratch):
@@ -93,7 +93,7 @@ def test_failed_sites_keep_their_rows_until_the_next_run(spark, sf0001, scratch)
     assert errors.where(F.col("error_message").contains("failed after staging")).count() == len(failed)
     later_extract.partial_failure_refresh(spark, sf0001, failing=(), target_root=scratch)
     new = facts.drug_pickups(later_extract.merged_sources(tables(spark, sf0001)))
-    table = central.read_facts(spark, os.path.join(scratch, "drug_pickup"), old.schema)
+    table = central.read_table(spark, os.path.join(scratch, "drug_pickup"), old.schema)
     assert _rows(table) == _rows(new)
 
 
