@@ -3,10 +3,13 @@
 Candidates come from a MinHash LSH forest. Each tree of the forest is a prefix trie over its own part of the
 signatures. Matching starts at whole signatures and shortens the prefixes until a pair at the threshold shares one in
 some tree with the target probability. All sets of a small node of the trie are compared with each other. Those of a large
-one are compared with two hubs, one of which is the set that meets most others in the forest, so the number of
-candidates stays linear in the size of a group. Each candidate pair is then verified on the whole shingle sets. Links
-are followed to classes, and within a class all pairs are counted in blocks, so no link between two members of a class
-is missed.
+one are first compared with two hubs, one of which is the set that meets most others in the forest. Each candidate pair is
+then verified on the whole shingle sets, and links are followed to classes.
+
+That settles most large nodes, such as a text with its edited copies. Where one still holds several classes, as when many
+families of texts share a template, its sets are joined exactly: two sets at the threshold share one of their rarest
+shingles, so only sets of different classes that do are compared. Within a class all pairs are then counted in blocks, so no
+link between two members of a class is missed.
 
 Documents with equal shingle sets are one entry throughout, however many they are.
 
@@ -103,8 +106,8 @@ def _sets(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
             .mapInArrow(hashed, f"id {id_type}, set long, nodes array<long>"))
 
 
-def _candidates(sets: DataFrame) -> DataFrame:
-    """Pairs of sets, a < b, that share a node of the forest."""
+def _candidates(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs of sets, a < b, that share a node of the forest, and the members of large nodes, which meet hubs only."""
     members = sets.select("set", F.explode("nodes").alias("node"))
     nodes = members.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
     shared = stored(members.join(nodes, "node"), "shared-nodes")
@@ -119,7 +122,7 @@ def _candidates(sets: DataFrame) -> DataFrame:
              .agg(F.sort_array(F.collect_set("set")).alias("own")).select("own").distinct()
              .select("own", F.posexplode("own").alias("place", "a"))
              .select("a", F.explode(F.slice("own", F.col("place") + 2, SMALL_NODE)).alias("b")))
-    return with_hub.unionByName(small).distinct()
+    return with_hub.unionByName(small).distinct(), large.select("node", "set")
 
 
 def _shingle_sets(docs: DataFrame, wanted: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -179,11 +182,58 @@ def _classes(docs: DataFrame, id_column: str, text_column: str) -> tuple[DataFra
     hashed = stored(_sets(docs, id_column, text_column), "sets")
     sets = stored(hashed.groupBy("set").agg(F.min("id").alias("first"), F.count("*").alias("copies"),
                                             F.any_value("nodes").alias("nodes")), "distinct-sets")
-    pairs = stored(_candidates(sets), "pairs")
+    candidates, large_nodes = _candidates(sets)
+    pairs = stored(candidates, "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(sets.select("set", "first"), "set")
     shingle_sets = stored(_shingle_sets(docs, wanted, id_column, text_column), "shingles")
-    classes = connected_components(_verified(pairs, shingle_sets)).toDF("first", "class_id")
-    return hashed.select("id", "set"), stored(sets.drop("nodes").join(classes, "first", "left"), "classes"), shingle_sets
+    linked = connected_components(_verified(pairs, shingle_sets)).toDF("first", "class_id")
+    classes = stored(sets.drop("nodes").join(linked, "first", "left"), "classes")
+    joined = stored(_links_between_classes(large_nodes, classes, shingle_sets), "links-between-classes")
+    if not joined.isEmpty():
+        merged = connected_components(joined).toDF("own", "merged")
+        classes = stored(classes.withColumn("own", F.coalesce("class_id", "first")).join(merged, "own", "left")
+                         .withColumn("class_id", F.coalesce("merged", "class_id")).drop("own", "merged"), "merged-classes")
+    return hashed.select("id", "set"), classes, shingle_sets
+
+
+def _links_between_classes(large_nodes: DataFrame, classes: DataFrame, shingle_sets: DataFrame) -> DataFrame:
+    """Pairs of classes, a and b, with similar sets among the members of large nodes."""
+    own = classes.select("set", F.coalesce("class_id", "first").alias("class"))
+    members = large_nodes.join(own, "set")
+    mixed = members.groupBy("node").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most")
+    open_sets = stored(members.join(mixed.select("node"), "node").select("set", "class").distinct(), "open-sets")
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, shingles in zip(batch.column(0), batch.column(1), strict=True):
+                shingles = np.frombuffer(shingles.as_buffer(), np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(shingles), name.as_py())), pa.array(np.full(len(shingles), len(shingles))),
+                     pa.array(shingles)], ["set", "size", "shingle"])
+
+    spelled = (shingle_sets.select("set", "shingles").join(open_sets.select("set"), "set", "left_semi")
+               .mapInArrow(spread, "set long, size long, shingle long"))
+    spelled = stored(spelled, "open-shingles")
+    shared = spelled.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    # Sets of sizes x and y with similarity t share more than t * x shingles, so one of the rarest x - ceil(t * x) + 1 of each
+    # is shared. Those that no other set has come first in that order and need no row.
+    rarest = F.col("size") - F.ceil(F.col("size") * F.lit(THRESHOLD) - 1e-9) + 1
+    leading = (spelled.join(shared, "shingle").groupBy("set", "size")
+               .agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("found"))
+               .withColumn("taken", (rarest - (F.col("size") - F.size("found"))).cast("int")).where("taken > 0")
+               .select("set", "size", F.explode(F.slice("found", F.lit(1), F.col("taken"))).alias("one"))
+               .select("set", "size", F.col("one.shingle").alias("shingle")).join(open_sets, "set"))
+    a, b = (leading.select("shingle", *(F.col(name).alias(f"{name}_{side}") for name in ("set", "size", "class")))
+            for side in "ab")
+    near_sizes = F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * F.lit(THRESHOLD) - 1e-9
+    pairs = a.join(b, "shingle").where((F.col("class_a") < F.col("class_b")) & near_sizes).select(
+        F.col("set_a").alias("a"), F.col("set_b").alias("b")).distinct()
+    by_first = classes.select("first", F.coalesce("class_id", "first").alias("class"))
+    found = _verified(pairs, shingle_sets)
+    for side in "ab":
+        found = (found.withColumnRenamed(side, "first").join(by_first, "first")
+                 .drop("first").withColumnRenamed("class", side))
+    return found.select("a", "b").distinct()
 
 
 def _linked_copies(classes: DataFrame, shingle_sets: DataFrame) -> DataFrame:

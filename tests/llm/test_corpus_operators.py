@@ -190,3 +190,27 @@ def test_repeated_rows_count_as_copies_in_links(spark):
     rows = [(1, PROSE, None), (1, PROSE, None), (2, edited, None), (3, "another text that stands alone", None)]
     found = near_duplicates.near_duplicate_links(odd_documents(spark, rows)).collect()
     assert sorted(map(tuple, found)) == [(1, 1, 2), (1, 1, 2), (2, 1, 2), (3, 3, 0)]
+
+
+@pytest.mark.parametrize(("families", "copies", "changed"), [(150, 4, 2), (40, 31, 3)])
+def test_near_duplicates_on_one_template_are_all_found(spark, families, copies, changed):
+    random, template, rows = Random(11), [f"t{k}" for k in range(160)], []
+    for family in range(families):
+        # The families are about 75 % alike, the texts of a family more than 80 %.
+        own = [f"f{family}x{k}" if k % 40 in (7, 8, 9) else word for k, word in enumerate(template)]
+        for copy in range(copies):
+            words = own.copy()
+            for place in random.sample(range(160), changed if copy else 0):
+                words[place] = f"c{family}x{copy}x{place}"
+            rows.append((len(rows), " ".join(words)))
+    sets = [shingles(text) for _, text in rows]
+    links, group = Counter(), list(range(len(rows)))
+    for i, j in combinations(range(len(rows)), 2):
+        common = len(sets[i] & sets[j])
+        if common >= 0.8 * (len(sets[i]) + len(sets[j]) - common):
+            links.update((i, j))
+            low, high = sorted((group[i], group[j]))
+            group = [low if g == high else g for g in group]
+    got = near_duplicates.near_duplicate_links(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.class_id, r.n_links) for r in got} == {(i, group[i], links[i]) for i in range(len(rows))}
+    assert len(set(group)) > families // 2
