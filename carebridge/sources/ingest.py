@@ -1,6 +1,6 @@
 """Ingest of raw site extracts into a site-partitioned store with declared schemas.
 
-Each table is shuffled once, on (site, key): exact repeats are collapsed and conflicting versions of a key are
+Each table is shuffled once, on (site, key), apart from rows that lack either: exact repeats are collapsed and conflicting versions of a key are
 found within that one partitioning, valid rows are written partitioned by site and invalid rows go to a
 quarantine table with a reason.
 """
@@ -10,11 +10,11 @@ from __future__ import annotations
 import os
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carebridge.schemas import SOURCE_KEYS, SOURCE_SCHEMAS, SOURCE_TABLES
+from carebridge.session import stored
 from carebridge.sources.tables import SourceTables
 
 
@@ -40,38 +40,36 @@ def check_schema(spark: SparkSession, path: str, name: str) -> None:
 
 def classify(df: DataFrame, key: str) -> DataFrame:
     """Distinct rows with ``copies`` (how often each was read) and ``reason`` (NULL when valid)."""
-    cols = df.columns
-    distinct = df.repartition("site", key).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    cols, missing = df.columns, F.col("site").isNull() | F.col(key).isNull()
+    copies = F.count(F.lit(1)).alias("copies")
+    distinct = df.where(~missing).repartition("site", key).groupBy(*cols).agg(copies)
     versions = F.count(F.lit(1)).over(Window.partitionBy("site", key))
-    reason = (F.when(F.col("site").isNull() | F.col(key).isNull(), "missing key")
-              .when(F.col("versions") > 1, "conflicting versions"))
-    return distinct.withColumn("versions", versions).withColumn("reason", reason)
+    keyed = distinct.withColumn("reason", F.when(versions > 1, "conflicting versions"))
+    # Rows without a key are dealt by all their columns, however many there are.
+    return keyed.unionByName(df.where(missing).groupBy(*cols).agg(copies).withColumn("reason", F.lit("missing key")))
 
 
 def ingest_table(spark: SparkSession, src: SourceTables, name: str, target_root: str) -> DataFrame:
-    """Ingest one table; returns its per-site statistics (computed before the classified rows are released)."""
+    """Ingest one table; returns its per-site statistics."""
     check_schema(spark, src.path(name), name)
     key = SOURCE_KEYS[name]
-    rows = classify(src[name], key).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        data_cols = list(SOURCE_SCHEMAS[name].names)
-        (rows.where(F.col("reason").isNull()).select(*data_cols)
-         .write.mode("overwrite").option("partitionOverwriteMode", "static")
-         .partitionBy("site").parquet(os.path.join(target_root, "raw", name)))
-        (rows.where(F.col("reason").isNotNull()).select(*data_cols, "reason", "copies")
-         .write.mode("overwrite").parquet(os.path.join(target_root, "quarantine", name)))
-        stats = rows.groupBy("site").agg(
-            F.sum("copies").cast("long").alias("rows_read"),
-            F.count(F.lit(1)).alias("distinct_rows"),
-            F.count(F.when(F.col("reason").isNotNull(), 1)).cast("long").alias("rows_rejected"))
-        stats = stats.select(
-            F.lit(name).alias("table_name"), "site", "rows_read",
-            (F.col("rows_read") - F.col("distinct_rows")).alias("rows_repeated"), "rows_rejected",
-            (F.col("distinct_rows") - F.col("rows_rejected")).alias("rows_stored"))
-        path = os.path.join(target_root, "_ingest_stats", name)
-        stats.coalesce(1).write.mode("overwrite").parquet(path)
-    finally:
-        rows.unpersist()
+    rows = stored(classify(src[name], key), f"classified-{name}")
+    data_cols = list(SOURCE_SCHEMAS[name].names)
+    (rows.where(F.col("reason").isNull()).select(*data_cols)
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("site").parquet(os.path.join(target_root, "raw", name)))
+    (rows.where(F.col("reason").isNotNull()).select(*data_cols, "reason", "copies")
+     .write.mode("overwrite").parquet(os.path.join(target_root, "quarantine", name)))
+    stats = rows.groupBy("site").agg(
+        F.sum("copies").cast("long").alias("rows_read"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.count(F.when(F.col("reason").isNotNull(), 1)).cast("long").alias("rows_rejected"))
+    stats = stats.select(
+        F.lit(name).alias("table_name"), "site", "rows_read",
+        (F.col("rows_read") - F.col("distinct_rows")).alias("rows_repeated"), "rows_rejected",
+        (F.col("distinct_rows") - F.col("rows_rejected")).alias("rows_stored"))
+    path = os.path.join(target_root, "_ingest_stats", name)
+    stats.coalesce(1).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

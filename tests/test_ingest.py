@@ -29,3 +29,12 @@ def test_schema_mismatch_is_refused(spark, scratch):
     spark.range(3).withColumnRenamed("id", "encounter_id").write.parquet(path)
     with pytest.raises(SchemaMismatch):
         check_schema(spark, path, "encounter")
+
+
+def test_rows_without_a_key_are_not_dealt_by_it(spark):
+    rows = [("a", k % 50 or None, f"v{k}") for k in range(300)] + [(None, 1, "x")] * 3 + [("b", None, "y")] * 2
+    found = classify(spark.createDataFrame(rows, "site string, id int, value string"), "id")
+    counts = {(r.reason, r.site): (r.n, r.copies) for r in found.groupBy("reason", "site").agg(
+        F.count("*").alias("n"), F.sum("copies").alias("copies")).collect()}
+    assert counts == {("conflicting versions", "a"): (294, 294), ("missing key", "a"): (6, 6),
+                      ("missing key", None): (1, 3), ("missing key", "b"): (1, 2)}
