@@ -140,6 +140,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc
     """One row for each document and benchmark item of which it holds a passage, and where in the document."""
     spark = docs.sparkSession
     types = docs.schema[id_column].dataType.simpleString(), benchmark.schema[item_column].dataType.simpleString()
+    item_type = benchmark.select(item_column).limit(0).toArrow().schema.field(0).type
     schema = (f"`{id_column}` {types[0]}, `{item_column}` {types[1]}, n_equal_words long, first_word long, "
               "end_word long")
 
@@ -155,7 +156,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc
                     if found:
                         rows = pa.array([doc + block.first_row for doc, _ in found])
                         places = [pa.array(x, pa.int64()) for x in zip(*found.values(), strict=True)]
-                        items = pa.array([own.ids[item] for _, item in found])
+                        items = pa.array([own.ids[item] for _, item in found], item_type)
                         yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), items, *places],
                                                          [id_column, item_column, "n_equal_words", "first_word",
                                                           "end_word"])
