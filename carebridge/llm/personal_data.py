@@ -53,6 +53,7 @@ COUNTER_CUES = "version|isbn|issn|order|invoice|page|fig|table|section|release|b
 CONTEXT = 30  # characters before a span that its labelers see
 SPAN = "struct<kind:string,start:int,end:int,value:string,before:string>"
 SMOOTHING = 1.0
+RUN = 32  # matches whose places are counted together
 
 
 def _located(kind: str, pattern: str, text: str, matches: str) -> Column:
@@ -69,7 +70,25 @@ def _located(kind: str, pattern: str, text: str, matches: str) -> Column:
 
     start = F.struct(F.lit(0).alias("at"), F.array().alias("spans")).cast(f"struct<at:int,spans:array<{SPAN}>>")
     pairs = F.arrays_zip(F.slice(gaps, 1, F.size(matches)).alias("gap"), F.col(matches).alias("match"))
-    return F.when(F.size(matches) > 0, F.aggregate(pairs, start, step, lambda state: state["spans"]))
+
+    # Adding to an array copies it. So places are first counted within short runs of matches, and then moved by where each
+    # run begins. Transforms of one-element arrays give a name to what is used again and again.
+    def in_runs(pairs: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.floor((F.size(pairs) - 1) / RUN).cast("int")),
+                           lambda k: F.aggregate(F.slice(pairs, k * RUN + 1, F.lit(RUN)), start, step))
+
+    def begins(runs: Column) -> Column:
+        return F.aggregate(runs, F.array(F.lit(0)), lambda known, run: F.concat(
+            known, F.array(F.element_at(known, F.size(known)) + run["at"])))
+
+    def moved(runs: Column, begin: Column) -> Column:
+        return F.flatten(F.transform(runs, lambda run, k: F.transform(run["spans"], lambda span: F.struct(
+            span["kind"].alias("kind"), (span["start"] + F.get(begin, k)).alias("start"),
+            (span["end"] + F.get(begin, k)).alias("end"), span["value"].alias("value"), span["before"].alias("before")))))
+
+    spans = F.transform(F.transform(F.array(pairs), in_runs),
+                        lambda runs: F.transform(F.array(begins(runs)), lambda begin: moved(runs, begin))[0])[0]
+    return F.when(F.size(matches) > 0, spans)
 
 
 def _digits(value: Column) -> Column:
