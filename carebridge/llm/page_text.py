@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -37,9 +38,11 @@ EXTRA_NAMES = re.compile(
 CLOSED_BY = {  # an open element that ends where one of these begins
     "p": BLOCK_TAGS - {"html", "body"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
 }
+CLOSES = {tag: frozenset(inner for inner, ends in CLOSED_BY.items() if tag in ends) for tag in BLOCK_TAGS | {"dt", "dd", "li", "tr"}}
 HOLDERS = frozenset("ul ol dl table article section div blockquote body main td th".split())
 ARTICLE_TAGS = ("article", "main")
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+JUDGED_BY_NAME = BLOCK_TAGS - HEADINGS - {"html", "body", "hgroup", *ARTICLE_TAGS}  # never headings or words within a line
 SHORT = 250  # characters of a block that is no article by itself
 SPACES = re.compile(r"\s+")
 
@@ -64,6 +67,7 @@ class PageParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self.block = Block("html", None)
         self.open: list[tuple[str, bool]] = []  # tag, and whether it opened a block
+        self.n_open: Counter[str] = Counter()  # open elements by tag
         self.skipped = 0  # depth of open elements since the one that is left out
         self.in_link = 0
 
@@ -73,15 +77,18 @@ class PageParser(HTMLParser):
             return
         if tag in VOID_TAGS:
             self.block.tags += 1
-            self.block.parts.append("\n" if tag != "wbr" else "")
+            if tag == "hr":  # ends a line
+                self.block.parts.append(Block(tag, self.block))
+            elif tag == "br":
+                self.block.parts.append(" ")
             return
         self._close_implied(tag)
-        named = " ".join(v for k, v in attrs if k in ("class", "id") and v) if tag not in ("html", "body") else ""
+        named = " ".join(v for k, v in attrs if k in ("class", "id") and v) if tag in JUDGED_BY_NAME else ""
         if tag in SKIPPED_TAGS:
             self.skipped, self.skipped_tag = 1, tag
             return
-        extra = bool(tag in EXTRA_TAGS or (tag == "header" and not any(t in ARTICLE_TAGS for t, _ in self.open))
-                     or (named and EXTRA_NAMES.search(named) and tag not in ARTICLE_TAGS)
+        extra = bool(tag in EXTRA_TAGS or (tag == "header" and not any(self.n_open[t] for t in ARTICLE_TAGS))
+                     or (named and EXTRA_NAMES.search(named))
                      or any((k == "role" and v in EXTRA_ROLES) or k == "hidden" for k, v in attrs))
         is_block = tag in BLOCK_TAGS or extra
         if tag in ("td", "th"):
@@ -96,8 +103,11 @@ class PageParser(HTMLParser):
             self.block.links += 1
             self.in_link += 1
         self.open.append((tag, is_block))
+        self.n_open[tag] += 1
 
     def _close_implied(self, tag: str) -> None:
+        if not any(self.n_open[inner] for inner in CLOSES.get(tag, ())):
+            return
         for k in range(len(self.open) - 1, -1, -1):
             inner = self.open[k][0]
             if tag in CLOSED_BY.get(inner, ()):
@@ -110,6 +120,8 @@ class PageParser(HTMLParser):
         if self.skipped:
             self.skipped -= tag == self.skipped_tag or tag in ("body", "html")
             return
+        if not self.n_open[tag]:
+            return
         for k in range(len(self.open) - 1, -1, -1):
             if self.open[k][0] == tag:
                 self._close(k)
@@ -121,6 +133,7 @@ class PageParser(HTMLParser):
         for tag, is_block in reversed(self.open[k:]):
             if is_block:
                 self.block = self.block.parent
+            self.n_open[tag] -= 1
             if tag == "a":
                 self.in_link -= 1
         del self.open[k:]
