@@ -5,9 +5,9 @@ the words that follow, and for each the word before it. A phrase is an interval
 intervals of all phrases that are one word longer to the left at once; longer phrases to the right are parts of an interval.
 Counts of the shards are then summed.
 
-Three passes keep the sums small: words, then pairs of frequent words, then longer phrases made of frequent pairs only.
-What is frequent travels to the shards as a bit table of bounded size. A wrong hit in it costs some work and changes no
-result, so counts are exact at every size.
+A pass for each length keeps the sums small: a phrase is counted only where both phrases that are one word shorter are
+frequent. What is frequent travels to the shards as a bit table of bounded size. A wrong hit in it costs some work and
+changes no result, so counts are exact at every size.
 
 A phrase is scored by its weakest cut into two parts, in whole numbers: 1000 * f(phrase) * words / (f(left) * f(right)).
 Phrases that are never seen outside one longer phrase are left out.
@@ -63,18 +63,12 @@ class WordIndex:
         # Row ``longer[j]`` continues to the left as row j.
         self.longer = np.argsort(words[self.places - 1], kind="stable")
 
-    def phrases(self, depth: int, joined: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For 1, 2, ... ``depth`` words: the length, a place of each distinct phrase, and how often it occurs.
-
-        ``joined`` says for each place whether its word and the next one may stand together in a phrase."""
-        joined = np.ones(len(self.words), bool) if joined is None else np.append(joined, False)
-        joined = joined[self.places]
+    def phrases(self, depth: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For 1, 2, ... ``depth`` words: the length, a place of each distinct phrase, and how often it occurs."""
         interval = np.zeros(len(self.words), np.int64)  # of the empty phrase
         for length in range(1, depth + 1):
             before = interval[self.longer]
             inside = (before >= 0) & (self.first > 0)
-            if length > 1:
-                inside &= joined
             begins = inside.copy()
             begins[1:] &= (before[1:] != before[:-1]) | (self.first[1:] != self.first[:-1]) | ~inside[:-1]
             interval = np.where(inside, np.cumsum(begins) - 1, -1)
@@ -165,15 +159,19 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["lang", "phrase", "n"])
 
 
-def _pair_hashes(hashes: np.ndarray) -> np.ndarray:
-    """A hash of each word with the one after it."""
-    return mix(hashes[:-1] * U64(3) + hashes[1:])
+def _phrase_hashes(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of the phrases of ``length`` words that begin at the given places."""
+    hashes = np.zeros(len(starts), U64)
+    for k in range(length):
+        hashes = hashes * U64(0x9E3779B97F4A7C15) + words[starts + k]
+    return mix(hashes)
 
 
 class FrequentPhrases:
-    """A bit table that holds every given phrase of one or two words, and few others."""
+    """A bit table that holds every given phrase of ``length`` words, and few others."""
 
-    def __init__(self, phrases: DataFrame):
+    def __init__(self, phrases: DataFrame, length: int):
+        self.length = length
         n = phrases.count()
         self.bits = min(FILTER_BITS[1], max(FILTER_BITS[0], (16 * n).bit_length()))
         shift = U64(64 - self.bits)
@@ -181,11 +179,8 @@ class FrequentPhrases:
         def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for block in text_blocks(batch.column(0)):
-                    hashes = block.word_hashes()
-                    first = block.word_bounds()[:-1]
-                    if len(first) < len(hashes):
-                        hashes = _pair_hashes(hashes)
-                    slot = (mix(hashes[first]) >> shift).astype(np.int64)
+                    slot = _phrase_hashes(block.word_hashes(), block.word_bounds()[:-1], length) >> shift
+                    slot = slot.astype(np.int64)
                     yield pa.RecordBatch.from_arrays([pa.array(slot >> 6), pa.array(slot & 63)], ["at", "bit"])
 
         filled = (phrases.select("phrase").mapInArrow(slots, "at long, bit long")
@@ -194,9 +189,41 @@ class FrequentPhrases:
         table[filled["at"].to_numpy()] = filled["bits"].to_numpy()
         self.table = phrases.sparkSession.sparkContext.broadcast(table)
 
-    def holds(self, hashes: np.ndarray) -> np.ndarray:
-        slot = (mix(hashes) >> U64(64 - self.bits)).astype(np.int64)
-        return (self.table.value[slot >> 6] >> (slot & 63)) & 1 == 1
+    def at(self, shard: Shard) -> np.ndarray:
+        """For each place of a shard, whether such a phrase may begin there."""
+        separators = np.append(0, np.cumsum(shard.ids == 0))
+        found = np.zeros(len(shard.ids), bool)
+        starts = np.flatnonzero(separators[self.length:] == separators[:-self.length])
+        slot = (_phrase_hashes(shard.word_hashes(), starts, self.length) >> U64(64 - self.bits)).astype(np.int64)
+        found[starts] = (self.table.value[slot >> 6] >> (slot & 63)) & 1 == 1
+        return found
+
+
+def _longer_phrases(shorter: FrequentPhrases):
+    """Counts the phrases that are one word longer than the given ones and begin and end with one of them."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        length = shorter.length + 1
+        for langs, texts in _shards(batches):
+            shard = Shard(langs, texts)
+            frequent = shorter.at(shard)
+            begins = frequent & np.append(frequent[1:], False)
+            covered = begins.copy()
+            for k in range(1, length):
+                covered[k:] |= begins[:-k]
+            places = np.flatnonzero(covered)
+            if not len(places):
+                continue
+            # Only these words are indexed, with a separator where others were left out.
+            gaps = np.flatnonzero(np.diff(places) > 1) + 1
+            places = np.insert(places, gaps, -1)
+            words = np.where(places >= 0, shard.ids[places], 0)
+            for found, starts, counts in WordIndex(words, length).phrases(length):
+                if found == length:
+                    wanted = begins[places[starts]]
+                    yield shard.table(places[starts[wanted]], length, counts[wanted])
+
+    return count
 
 
 def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, text_column: str = "text",
@@ -209,35 +236,12 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, text_column: str
         return stored(texts.mapInArrow(count, _COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
                       .where((F.col("n") >= min_count) | (F.col("phrase") == "")), name)
 
-    words = summed(_word_counts, "word-counts")
-    frequent_words = FrequentPhrases(words.where("phrase != ''"))
-
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for langs, texts in _shards(batches):
-            shard = Shard(langs, texts)
-            index = WordIndex(np.where(frequent_words.holds(shard.word_hashes()), shard.ids, 0), 2)
-            for length, places, counts in index.phrases(2):
-                if length == 2:
-                    yield shard.table(places, 2, counts)
-
-    pair_counts = summed(pairs, "pair-counts")
-    frequent_pairs = FrequentPhrases(pair_counts)
-
-    def longer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for langs, texts in _shards(batches):
-            shard = Shard(langs, texts)
-            if len(shard.ids) < 2:
-                continue
-            joined = np.append(frequent_pairs.holds(_pair_hashes(shard.word_hashes())), False)
-            joined[:-1] &= (shard.ids[:-1] > 0) & (shard.ids[1:] > 0)
-            # Words in no frequent pair only separate the others.
-            kept = joined | np.append(False, joined[:-1])
-            index = WordIndex(np.where(kept, shard.ids, 0), MAX_WORDS)
-            for length, places, counts in index.phrases(MAX_WORDS, joined):
-                if length > 2:
-                    yield shard.table(places, length, counts)
-
-    return words.unionByName(pair_counts).unionByName(summed(longer, "phrase-counts"))
+    counts = summed(_word_counts, "word-counts")
+    found = counts.where("phrase != ''")
+    for length in range(1, MAX_WORDS):
+        found = summed(_longer_phrases(FrequentPhrases(found, length)), "phrase-counts")
+        counts = counts.unionByName(found)
+    return counts
 
 
 def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP, text_column: str = "text",
