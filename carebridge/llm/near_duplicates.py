@@ -8,7 +8,7 @@ then verified on the whole shingle sets, and links are followed to classes.
 
 That settles most large nodes, such as a text with its edited copies. Where one still holds several classes, as when many
 families of texts share a template, its sets are joined exactly: two sets at the threshold share one of their rarest
-shingles, so only sets of different classes that do are compared. Within a class all pairs are then counted in blocks, so no
+shingles, so only sets of different classes that do are compared. Shingles that one class has for itself count as rarest. Within a class all pairs are then counted in blocks, so no
 link between two members of a class is missed.
 
 Documents with equal shingle sets are one entry throughout, however many they are.
@@ -205,20 +205,21 @@ def _links_between_classes(large_nodes: DataFrame, classes: DataFrame, shingle_s
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, shingles in zip(batch.column(0), batch.column(1), strict=True):
+            for k, shingles in enumerate(batch.column(2)):
                 shingles = np.frombuffer(shingles.as_buffer(), np.int64)
+                row = pa.array(np.full(len(shingles), k))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(shingles), name.as_py())), pa.array(np.full(len(shingles), len(shingles))),
-                     pa.array(shingles)], ["set", "size", "shingle"])
+                    [batch.column(0).take(row), batch.column(1).take(row), pa.array(np.full(len(shingles), len(shingles))),
+                     pa.array(shingles)], ["set", "class", "size", "shingle"])
 
-    spelled = (shingle_sets.select("set", "shingles").join(open_sets.select("set"), "set", "left_semi")
-               .mapInArrow(spread, "set long, size long, shingle long"))
-    spelled = stored(spelled, "open-shingles")
-    shared = spelled.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    spelled = stored(shingle_sets.select("set", "shingles").join(open_sets, "set").select("set", "class", "shingles").mapInArrow(
+        spread, f"set long, class {own.schema['class'].dataType.simpleString()}, size long, shingle long"), "open-shingles")
+    shared = (spelled.groupBy("shingle").agg(F.count("*").alias("n"), F.min("class").alias("least"), F.max("class").alias("most"))
+              .where("least < most").select("shingle", "n"))
     # Sets of sizes x and y with similarity t share more than t * x shingles, so one of the rarest x - ceil(t * x) + 1 of each
-    # is shared. Those that no other set has come first in that order and need no row.
+    # is shared. Those that no other class has come first in that order and need no row.
     rarest = F.col("size") - F.ceil(F.col("size") * F.lit(THRESHOLD) - 1e-9) + 1
-    leading = (spelled.join(shared, "shingle").groupBy("set", "size")
+    leading = (spelled.join(shared, "shingle").groupBy("set", "class", "size")
                .agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("found"))
                .withColumn("taken", (rarest - (F.col("size") - F.size("found"))).cast("int")).where("taken > 0")
                .select("set", "size", F.explode(F.slice("found", F.lit(1), F.col("taken"))).alias("one"))
