@@ -221,13 +221,16 @@ def _links_between_classes(large_nodes: DataFrame, classes: DataFrame, shingle_s
     rarest = F.col("size") - F.ceil(F.col("size") * F.lit(THRESHOLD) - 1e-9) + 1
     leading = (spelled.join(shared, "shingle").groupBy("set", "class", "size")
                .agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("found"))
-               .withColumn("taken", (rarest - (F.col("size") - F.size("found"))).cast("int")).where("taken > 0")
-               .select("set", "size", F.explode(F.slice("found", F.lit(1), F.col("taken"))).alias("one"))
-               .select("set", "size", F.col("one.shingle").alias("shingle")).join(open_sets, "set"))
-    a, b = (leading.select("shingle", *(F.col(name).alias(f"{name}_{side}") for name in ("set", "size", "class")))
+               .withColumn("common", F.size("found"))
+               .withColumn("taken", (rarest - (F.col("size") - F.col("common"))).cast("int")).where("taken > 0")
+               .select("set", "class", "size", "common", F.explode(F.slice("found", F.lit(1), F.col("taken"))).alias("one"))
+               .select("set", "class", "size", "common", F.col("one.shingle").alias("shingle")))
+    a, b = (leading.select("shingle", *(F.col(name).alias(f"{name}_{side}") for name in ("set", "size", "common", "class")))
             for side in "ab")
-    near_sizes = F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * F.lit(THRESHOLD) - 1e-9
-    pairs = a.join(b, "shingle").where((F.col("class_a") < F.col("class_b")) & near_sizes).select(
+    # No more can be shared than what each has in common with any other class.
+    possible = (F.least("common_a", "common_b") * F.lit(1 + THRESHOLD)
+                >= (F.col("size_a") + F.col("size_b")) * F.lit(THRESHOLD) - 1e-6)
+    pairs = a.join(b, "shingle").where((F.col("class_a") < F.col("class_b")) & possible).select(
         F.col("set_a").alias("a"), F.col("set_b").alias("b")).distinct()
     by_first = classes.select("first", F.coalesce("class_id", "first").alias("class"))
     found = _verified(pairs, shingle_sets)
