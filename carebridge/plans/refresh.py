@@ -381,19 +381,21 @@ def merge_site_extract(spark: SparkSession, new: DataFrame, table_path: str,
 
 def replace_by_patient(old: DataFrame, new: DataFrame, refreshed_patients: DataFrame,
                        key: str = "patient_uuid") -> DataFrame:
-    """For a table without a site column: drop the old rows of the refreshed sites' indexed patients and of the patients
-    with new rows, then add the new rows. Other patients' rows are kept as they were."""
-    replaced = refreshed_patients.select(key).unionByName(new.select(key)).distinct()
-    return old.join(replaced, key, "left_anti").unionByName(new.select(*old.columns))
+    """For a table without a site column: drop the old rows of the refreshed sites' indexed patients, then add
+    the new rows. Other patients' rows are kept as they were."""
+    kept = old.join(refreshed_patients.select(key).distinct(), key, "left_anti")
+    return kept.unionByName(new.select(*old.columns))
 
 
 def refresh_by_patient(spark: SparkSession, new: DataFrame, table_path: str, refreshed_patients: DataFrame,
                        key: str = "patient_uuid") -> DataFrame:
     """``replace_by_patient`` on a written table, which changes in one step; returns the table.
 
-    A second run with the same rows changes nothing, and a run that stops leaves the old table."""
+    Patients with new rows lose their old ones too, indexed or not, so a second run with the same rows changes nothing. A run
+    that stops leaves the old table."""
     if central.table_exists(spark, table_path):
-        new = replace_by_patient(central.read_table(spark, table_path), new, refreshed_patients, key)
+        replaced = refreshed_patients.select(key).unionByName(new.select(key))
+        new = replace_by_patient(central.read_table(spark, table_path), new, replaced, key)
     snapshots.replace_table(new.repartition(key), table_path, (key,))
     return central.read_table(spark, table_path)
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carebridge.schemas import SOURCE_SCHEMAS
-from carebridge.sources.ingest import SchemaMismatch, check_schema, ingest
+from carebridge.sources.ingest import SchemaMismatch, check_schema, classify, ingest
 from tests.conftest import data_root
 
 
