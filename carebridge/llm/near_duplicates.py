@@ -7,9 +7,10 @@ one are first compared with two hubs, one of which is the set that meets most ot
 then verified on the whole shingle sets, and links are followed to classes.
 
 That settles most large nodes, such as a text with its edited copies. Where one still holds several classes, as when many
-families of texts share a template, its sets are joined exactly: two sets at the threshold share one of their rarest
-shingles, so only sets of different classes that do are compared. Shingles that one class has for itself count as rarest. Within a class all pairs are then counted in blocks, so no
-link between two members of a class is missed.
+families of texts share a template, sets of different classes are joined exactly. Each set's shingles are parted into those of
+the hub and others. Two sets at the threshold share one of their rarest other shingles, or have enough of the hub's for their
+sizes, so only such pairs are compared. Within a class all pairs are then counted in blocks, so no link between two members of
+a class is missed.
 
 Documents with equal shingle sets are one entry throughout, however many they are.
 
@@ -24,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carebridge.llm.words import U64, TextBlock, mix, repeats, text_blocks, window_hashes
@@ -107,7 +108,7 @@ def _sets(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 
 
 def _candidates(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs of sets, a < b, that share a node of the forest, and the members of large nodes, which meet hubs only."""
+    """Pairs of sets, a < b, that share a node of the forest, and the members of large nodes, which meet hubs only, by hub."""
     members = sets.select("set", F.explode("nodes").alias("node"))
     nodes = members.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
     shared = stored(members.join(nodes, "node"), "shared-nodes")
@@ -122,7 +123,8 @@ def _candidates(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
              .agg(F.sort_array(F.collect_set("set")).alias("own")).select("own").distinct()
              .select("own", F.posexplode("own").alias("place", "a"))
              .select("a", F.explode(F.slice("own", F.col("place") + 2, SMALL_NODE)).alias("b")))
-    return with_hub.unionByName(small).distinct(), large.select("node", "set")
+    groups = large.join(hubs, "node").select(F.col("hubs")[0].alias("hub"), "set").distinct()
+    return with_hub.unionByName(small).distinct(), groups
 
 
 def _shingle_sets(docs: DataFrame, wanted: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -182,13 +184,13 @@ def _classes(docs: DataFrame, id_column: str, text_column: str) -> tuple[DataFra
     hashed = stored(_sets(docs, id_column, text_column), "sets")
     sets = stored(hashed.groupBy("set").agg(F.min("id").alias("first"), F.count("*").alias("copies"),
                                             F.any_value("nodes").alias("nodes")), "distinct-sets")
-    candidates, large_nodes = _candidates(sets)
+    candidates, groups = _candidates(sets)
     pairs = stored(candidates, "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(sets.select("set", "first"), "set")
     shingle_sets = stored(_shingle_sets(docs, wanted, id_column, text_column), "shingles")
     linked = connected_components(_verified(pairs, shingle_sets)).toDF("first", "class_id")
     classes = stored(sets.drop("nodes").join(linked, "first", "left"), "classes")
-    joined = stored(_links_between_classes(large_nodes, classes, shingle_sets), "links-between-classes")
+    joined = stored(_links_between_classes(groups, classes, shingle_sets), "links-between-classes")
     if not joined.isEmpty():
         merged = connected_components(joined).toDF("own", "merged")
         classes = stored(classes.withColumn("own", F.coalesce("class_id", "first")).join(merged, "own", "left")
@@ -196,48 +198,86 @@ def _classes(docs: DataFrame, id_column: str, text_column: str) -> tuple[DataFra
     return hashed.select("id", "set"), classes, shingle_sets
 
 
-def _links_between_classes(large_nodes: DataFrame, classes: DataFrame, shingle_sets: DataFrame) -> DataFrame:
-    """Pairs of classes, a and b, with similar sets among the members of large nodes."""
+def _beside_hubs(groups: DataFrame, classes: DataFrame, shingle_sets: DataFrame) -> DataFrame:
+    """Each set that shares a large node with one of another class, beside the node's hub: its size, how many shingles it
+    has in common with the hub, and its ``other`` shingles."""
     own = classes.select("set", F.coalesce("class_id", "first").alias("class"))
-    members = large_nodes.join(own, "set")
-    mixed = members.groupBy("node").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most")
-    open_sets = stored(members.join(mixed.select("node"), "node").select("set", "class").distinct(), "open-sets")
+    members = groups.join(own, "set")
+    mixed = (members.groupBy("hub").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most")
+             .select("hub").join(own.toDF("hub", "hub_class"), "hub"))
 
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for k, shingles in enumerate(batch.column(2)):
-                shingles = np.frombuffer(shingles.as_buffer(), np.int64)
-                row = pa.array(np.full(len(shingles), k))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(row), batch.column(1).take(row), pa.array(np.full(len(shingles), len(shingles))),
-                     pa.array(shingles)], ["set", "class", "size", "shingle"])
-
-    spelled = stored(shingle_sets.select("set", "shingles").join(open_sets, "set").select("set", "class", "shingles").mapInArrow(
-        spread, f"set long, class {own.schema['class'].dataType.simpleString()}, size long, shingle long"), "open-shingles")
-    shared = (spelled.groupBy("shingle").agg(F.count("*").alias("n"), F.min("class").alias("least"), F.max("class").alias("most"))
-              .where("least < most").select("shingle", "n"))
-    # Sets of sizes x and y with similarity t share more than t * x shingles, so one of the rarest x - ceil(t * x) + 1 of each
-    # is shared. Those that no other class has come first in that order and need no row.
-    rarest = F.col("size") - F.ceil(F.col("size") * F.lit(THRESHOLD) - 1e-9) + 1
-    leading = (spelled.join(shared, "shingle").groupBy("set", "class", "size")
-               .agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("found"))
+            sizes, others = [], []
+            for x, y in zip(batch.column(4), batch.column(5), strict=True):
+                own, hub = np.frombuffer(x.as_buffer(), U64), np.frombuffer(y.as_buffer(), U64)
+                sizes.append(len(own))
+                others.append(own[hub[np.minimum(np.searchsorted(hub, own), len(hub) - 1)] != own].view(np.int64))
+            offsets = np.concatenate(([0], np.cumsum([len(x) for x in others]))).astype(np.int32)
+            other = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int64), *others])))
+            sizes = np.array(sizes, np.int64)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(sizes), pa.array(sizes - np.diff(offsets)), other],
+                                             ["hub", "hub_class", "set", "class", "size", "in_hub", "other"])
+
+    class_type = own.schema["class"].dataType.simpleString()
+    return (members.join(mixed, "hub").join(shingle_sets.select("set", "shingles"), "set")
+            .join(shingle_sets.select(F.col("set").alias("hub"), F.col("shingles").alias("of_hub")), "hub")
+            .select("hub", "hub_class", "set", "class", "shingles", "of_hub")
+            .mapInArrow(compare, f"hub long, hub_class {class_type}, set long, class {class_type}, size long, in_hub long, "
+                                 "other array<long>"))
+
+
+def _links_between_classes(groups: DataFrame, classes: DataFrame, shingle_sets: DataFrame) -> DataFrame:
+    """Pairs of classes, a and b, with similar sets among the members of large nodes.
+
+    Two sets have at most as many of the hub's shingles in common as the one with fewer of them has. So they are similar only if
+    both have enough of these for their sizes, or if they share others too."""
+    measured = stored(_beside_hubs(groups, classes, shingle_sets), "open-sets")
+    spelled = measured.select("hub", "set", "class", F.explode("other").alias("shingle"))
+    shared = (spelled.groupBy("hub", "shingle")
+              .agg(F.count("*").alias("n"), F.min("class").alias("least"), F.max("class").alias("most"))
+              .where("least < most").select("hub", "shingle", "n"))
+    found = (spelled.join(shared, ["hub", "shingle"]).groupBy("hub", "set")
+             .agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("found")))
+    # Sets of sizes x and y with similarity t share more than t * x shingles, so one of the first x - ceil(t * x) + 1 of each is
+    # shared in any order. Here those that no other class has come first, then the rarest, and the hub's last.
+    first = F.col("size") - F.ceil(F.col("size") * F.lit(THRESHOLD) - 1e-9) + 1
+    leading = (measured.withColumn("n_other", F.size("other")).drop("other").join(found, ["hub", "set"])
                .withColumn("common", F.size("found"))
-               .withColumn("taken", (rarest - (F.col("size") - F.col("common"))).cast("int")).where("taken > 0")
-               .select("set", "class", "size", "common", F.explode(F.slice("found", F.lit(1), F.col("taken"))).alias("one"))
-               .select("set", "class", "size", "common", F.col("one.shingle").alias("shingle")))
-    a, b = (leading.select("shingle", *(F.col(name).alias(f"{name}_{side}") for name in ("set", "size", "common", "class")))
-            for side in "ab")
-    # No more can be shared than what each has in common with any other class.
-    possible = (F.least("common_a", "common_b") * F.lit(1 + THRESHOLD)
-                >= (F.col("size_a") + F.col("size_b")) * F.lit(THRESHOLD) - 1e-6)
-    pairs = a.join(b, "shingle").where((F.col("class_a") < F.col("class_b")) & possible).select(
-        F.col("set_a").alias("a"), F.col("set_b").alias("b")).distinct()
+               .withColumn("taken", (first - (F.col("n_other") - F.col("common"))).cast("int")).where("taken > 0")
+               .withColumn("one", F.explode(F.slice("found", F.lit(1), F.col("taken"))))
+               .select("hub", F.col("one.shingle").alias("shingle"), "set", "class", "size", "in_hub", "common"))
+
+    def side(rows: DataFrame, name: str, *keys: str) -> DataFrame:
+        return rows.select(*keys, *(F.col(c).alias(f"{c}_{name}") for c in rows.columns if c not in keys))
+
+    def enough(common: Column) -> Column:
+        return common * F.lit(1 + THRESHOLD) >= (F.col("size_a") + F.col("size_b")) * F.lit(THRESHOLD) - 1e-6
+
+    in_hub = F.least("in_hub_a", "in_hub_b")
+    by_others = (side(leading, "a", "hub", "shingle").join(side(leading, "b", "hub", "shingle"), ["hub", "shingle"])
+                 .where((F.col("class_a") < F.col("class_b")) & enough(in_hub + F.least("common_a", "common_b"))))
+    # One of two classes is not the hub's. Its sets meet those of the sizes that they can be similar to, in steps of 5 %.
+    most = F.col("in_hub") * F.lit((1 + THRESHOLD) / THRESHOLD) - F.col("size") + 1e-6
+    least = F.col("size") * F.lit(THRESHOLD) - 1e-6
+    sized = measured.drop("other").where(most >= least)
+
+    def step(size: Column) -> Column:
+        return F.floor(F.log(size) * 20)
+
+    outside = sized.where("class != hub_class").withColumn("step", F.explode(F.sequence(step(least), step(most))))
+    by_hub = (side(outside, "a", "hub", "step").join(side(sized.withColumn("step", step(F.col("size"))), "b", "hub", "step"),
+                                                     ["hub", "step"])
+              .where(((F.col("class_b") == F.col("hub_class_b")) | (F.col("class_a") < F.col("class_b")))
+                     & (F.col("class_a") != F.col("class_b")) & enough(in_hub)))
+    pairs = (by_others.select("set_a", "set_b").unionByName(by_hub.select("set_a", "set_b"))
+             .select(F.least("set_a", "set_b").alias("a"), F.greatest("set_a", "set_b").alias("b")).distinct())
     by_first = classes.select("first", F.coalesce("class_id", "first").alias("class"))
-    found = _verified(pairs, shingle_sets)
-    for side in "ab":
-        found = (found.withColumnRenamed(side, "first").join(by_first, "first")
-                 .drop("first").withColumnRenamed("class", side))
-    return found.select("a", "b").distinct()
+    links = _verified(pairs, shingle_sets)
+    for name in "ab":
+        links = (links.withColumnRenamed(name, "first").join(by_first, "first")
+                 .drop("first").withColumnRenamed("class", name))
+    return links.select("a", "b").distinct()
 
 
 def _linked_copies(classes: DataFrame, shingle_sets: DataFrame) -> DataFrame:
