@@ -77,6 +77,22 @@ def _gnu_notice(name: str, version: str) -> str:
             f"Foundation; either version {version} of the License, or (at your option) any later version.")
 
 
+def _gnu_notices_of_one_version(name: str, version: str) -> tuple[str, ...]:
+    terms = f"you can redistribute it and/or modify it under the terms of the GNU {name}"
+    return (f"{terms} version {version} as published by the Free Software Foundation",
+            f"{terms} as published by the Free Software Foundation; version {version} of the License")
+
+
+# Licence, name and version in the notices of source files.
+GNU_LICENCES = (
+    ("GPL-2.0", "General Public License", "2"),
+    ("GPL-3.0", "General Public License", "3"),
+    ("LGPL-2.0", "Library General Public License", "2"),
+    ("LGPL-2.1", "Lesser General Public License", "2.1"),
+    ("LGPL-3.0", "Lesser General Public License", "3"),
+    ("AGPL-3.0", "Affero General Public License", "3"),
+)
+
 # Texts long enough to be known wherever they stand, also amid other words: full licences and the notices of source files.
 PASSAGES = (
     ("MIT", MIT),
@@ -87,24 +103,30 @@ PASSAGES = (
     *((name, terms(*place)) for name, *place in LONG_TEXTS),
     ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License."""),
-    ("GPL-2.0", _gnu_notice("General Public License", "2")),
-    ("GPL-3.0", _gnu_notice("General Public License", "3")),
-    ("LGPL-2.0", _gnu_notice("Library General Public License", "2")),
-    ("LGPL-2.1", _gnu_notice("Lesser General Public License", "2.1")),
-    ("LGPL-3.0", _gnu_notice("Lesser General Public License", "3")),
-    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    *((licence, _gnu_notice(name, version)) for licence, name, version in GNU_LICENCES),
+    *((licence, text) for licence, name, version in GNU_LICENCES for text in _gnu_notices_of_one_version(name, version)),
+    ("MPL-1.1", 'The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License")'),
+    ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
+not distributed with this file"""),
     *((f"CC-{code}-4.0", f"licensed under {article} Creative Commons {name} 4.0 International License")
       for code, name in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"))
       for article in ("a", "the")),
 )
 
+# Identifiers of the SPDX list, as in the first lines of source files.
+SPDX_LINES = tuple((licence, f"SPDX-License-Identifier: {licence}{ending}")
+                   for licence in sorted({name for name, _ in PASSAGES})
+                   for ending in ("", *(("-only", "-or-later") if "GPL" in licence or "GFDL" in licence else ())))
+
 # Texts that count where they are a whole document, paragraph or line.
 KNOWN_TEXTS = (
     *PASSAGES,
+    *SPDX_LINES,
     ("MIT", f"The MIT License\n{MIT}"),
     ("MIT", f"MIT License\n{MIT}"),
     ("MIT", "Released under the MIT License."),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("MIT", "Licensed under the MIT License."),
     ("ISC", f"ISC License\n{ISC}"),
     ("BSD-2-Clause", f"BSD 2-Clause License\n{BSD_2_CLAUSE}"),

@@ -176,6 +176,30 @@ def test_full_licences_are_found_beside_other_text(spark):
     assert found == {(name, name, 1) for name in texts} | {("twice", "MIT", 2)}
 
 
+def test_licence_notices_of_one_version_and_identifiers_are_found(spark):
+    terms = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU"
+    by = "as published by the Free Software Foundation"
+    texts = {"AGPL-3.0": f"{terms} Affero General Public License {by}, either version 3 of the License, or (at your option) any "
+                         "later version. More text.",
+             "GPL-2.0": f"{terms} General Public License version 2 {by}.\nint x;",
+             "GPL-3.0": f"{terms} General Public License {by}; version 3 of the License.",
+             "MIT": "// SPDX-License-Identifier: MIT\nint x;", "LGPL-2.1": "/* SPDX-License-Identifier: LGPL-2.1-or-later */\nint x;"}
+    # A notice that counts as a line of its own only, cut off where a longer one would go on.
+    rows = [*texts.items(), ("short", "Some words. Licensed under the Apache License, Version 2.0")]
+    found = licences.licence_scan(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert {(r.doc_id, r.licence) for r in found} == {(name, name) for name in texts} and len(found) == len(texts)
+
+
+def test_no_licence_passage_has_an_opening_within(spark):
+    known = licences.openings(spark)
+    starts = {tuple(opening.split()) for opening, _ in known}
+    texts = [licences.joined(licences.plain(licences.F.lit(text))) for _, text in licence_texts.PASSAGES]
+    for text in spark.range(1).select(*texts).first():
+        words = text.split()
+        # An opening that begins in the last words of a passage would end it too early as well.
+        assert not [k for k in range(1, len(words)) for start in starts if tuple(words[k:k + len(start)]) == start[:len(words) - k]]
+
+
 def test_leaks_are_found_with_replaced_words_and_clean_texts_stay(spark):
     item = " ".join(f"token{k}" for k in range(30))
     worn = item.replace("token7 ", "other ").replace("token16 ", "more ").upper()
