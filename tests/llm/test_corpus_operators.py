@@ -153,10 +153,26 @@ def test_scores_equal_a_plain_count_and_beat_it_on_held_out_texts(spark, monkeyp
     assert language_model.language_scores(odd_documents(spark).limit(0)).count() == 0
 
 
-def test_class_probabilities_are_normalised():
-    codes = list(accumulate([5] * 50))
-    table = language_model.train(*map(language_model.np.array, (codes, [3] * 50)))
-    assert language_model.np.allclose((10.0 ** table).sum(1), 1, atol=1e-4)
+def test_probabilities_are_normalised_and_learned_from_context():
+    np = language_model.np
+    tokens = np.arange(6000) * 7 % 300  # each token follows from the one before it
+    examples = np.stack([np.roll(tokens, k) for k in range(language_model.CONTEXT + 1)], 1)
+    model = language_model.Model(np.bincount(tokens)).train(np.tile(examples, (10, 1)))
+    units = np.arange(300)
+    for row in (0, 17, 250):
+        chances = 10.0 ** model.log_probabilities(np.tile(examples[row, 1:], (300, 1)), units)
+        assert chances.sum() == pytest.approx(1, abs=1e-4)
+        assert chances.argmax() == tokens[row]
+
+
+def test_more_words_get_vectors_as_the_corpus_grows(spark):
+    sizes = []
+    for n in (10_000, 640_000):
+        counts = spark.range(5000).selectExpr("id as word", "id % 700 as ending", f"{n} div 5000 as n")
+        vocabulary = language_model.build_vocabulary(counts)
+        assert vocabulary.unit_counts.sum() == vocabulary.n_tokens == n
+        sizes.append(len(vocabulary.own))
+    assert sizes == [689, 2758]
 
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
