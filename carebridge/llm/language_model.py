@@ -5,8 +5,8 @@ grows with the cube root of the corpus. All others share the vector of their las
 that of its ending times its smoothed share among the words with this ending.
 
 The vectors of the four tokens before a token are weighted by place and added. The product of this sum with the token's
-output vector is its score. The model learns in numpy to tell the tokens that follow a context from noise. Its examples
-are drawn evenly from all training texts, a fixed number for each vector, so that training grows with the corpus too.
+output vector is its score. The model learns to tell the tokens that follow a context from noise, and learns from every token
+of the training texts. Tasks learn from their texts side by side, and the mean of their vectors goes into the next round.
 
 To give normalised probabilities at a bearable cost, words are dealt into groups by their endings, about as many groups as
 there are words in each. A word's probability is that of its group times its own within the group. Batched matrix products
@@ -21,11 +21,13 @@ without an id belongs to the training part. Other columns are ignored.
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,12 +36,14 @@ from carebridge.session import stored
 
 WORDS_PER_ROOT = 32  # words with vectors of their own, for each unit of the cube root of the number of tokens
 ENDINGS = 256        # vectors that the other words share
-EXAMPLES = 100       # for each vector
+SHARE = 200          # tokens that one task learns from, for each vector
 CONTEXT = 4          # tokens before a token that the model looks at
+RUN = 32             # tokens that are learned in a row
 HEAD_WORDS = 1 << 19  # most word counts that travel to the tasks
 SMOOTHING = 0.1
 END = np.int64(-1)
-DIMENSIONS, NOISE, BATCH, EPOCHS, RATE = 32, 256, 1024, 2, 0.1
+DIMENSIONS, NOISE, BATCH, RATE = 32, 64, 1024, 0.1
+SENT = 1024  # vectors that tasks send in one row
 SCORED, BY_GROUP = 1 << 16, 1 << 11  # tokens that are scored at once, and those in one product with all groups
 
 
@@ -110,6 +114,13 @@ class Vocabulary:
             before[k:, k - 1] = np.where(doc[k:] == doc[:-k], units[:-k], self.n_units)
         return before
 
+    def runs(self, units: np.ndarray, doc: np.ndarray) -> np.ndarray:
+        """All units as rows of RUN, the last one first, then the CONTEXT units before them. n_units stands before each text."""
+        at = np.arange(len(units)) + CONTEXT * (doc - doc[0] + 1)
+        padded = np.full(-(-(at[-1] + 1 - CONTEXT) // RUN) * RUN + CONTEXT, self.n_units, np.int32)
+        padded[at] = units
+        return np.lib.stride_tricks.sliding_window_view(padded, RUN + CONTEXT)[::RUN, ::-1]
+
 
 def build_vocabulary(counts: DataFrame) -> Vocabulary:
     """Units, head words and totals from the stored word counts."""
@@ -137,59 +148,25 @@ def build_vocabulary(counts: DataFrame) -> Vocabulary:
     return Vocabulary(head[own][by_word], by_word, head, n, np.concatenate((n[own], others)), norm, n_tokens, n_words)
 
 
-def draw_examples(docs: DataFrame, text_column: str, vocabulary: Vocabulary) -> np.ndarray:
-    """Tokens drawn evenly from all texts: the unit of each, and those of its context."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    share = min(1.0, EXAMPLES * vocabulary.n_units / max(1, vocabulary.n_tokens))
-    names = [f"unit{k}" for k in range(CONTEXT + 1)]
-
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in text_blocks(batch.column(0), fold_case=True):
-                words, doc, ending = tokens(block)
-                units = shared.value.units(words, ending)
-                # Drawn by the token and its place in the text, so that each run draws the same.
-                place = np.arange(len(doc)) - np.searchsorted(doc, doc)
-                drawn = mix(mix(words.view(U64)) + place.astype(U64)) < U64(int(share * (2 ** 64 - 2 ** 11)))
-                contexts = shared.value.contexts(units, doc)[drawn]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(column.astype(np.int32)) for column in (units[drawn], *contexts.T)], names)
-
-    found = docs.select(text_column).mapInArrow(draw, ", ".join(f"{name} int" for name in names)).toArrow()
-    examples = np.stack([column.to_numpy() for column in found.columns], 1)
-    return examples[np.lexsort(examples.T)]
-
-
-def climb(values: np.ndarray, squares: np.ndarray, rows: np.ndarray, slopes: np.ndarray) -> None:
-    """Add the slopes to the given rows, which may repeat, each divided by the root of its squares so far."""
-    order = np.argsort(rows, kind="stable")
-    rows = rows[order]
-    first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
-    slopes, rows = np.add.reduceat(slopes[order], first), rows[first]
-    squares[rows] += slopes * slopes
-    values[rows] += RATE * slopes / np.sqrt(squares[rows])
+class Vectors:
+    """Rows of numbers that climb slopes, each at its own pace. ``seen`` counts the examples that each row had in this round."""
 
+    def __init__(self, values: np.ndarray):
+        self.values = values.astype(np.float32)
+        self.squares, self.seen = np.full_like(self.values, 1e-2), np.zeros(len(values), np.float32)
 
-class Outputs:
-    """Output vectors and biases (the last column) of some choices, trained to tell them from noise."""
+    def climb(self, rows: np.ndarray, slopes: np.ndarray) -> None:
+        """Add the slopes to the given rows, which may repeat, each divided by the root of its squares so far."""
+        order = np.argsort(rows.astype(np.uint16) if len(self.values) <= 1 << 16 else rows, kind="stable")
+        rows = rows[order]
+        first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
+        self.step(rows[first], np.add.reduceat(slopes[order], first))
 
-    def __init__(self, counts: np.ndarray, random: np.random.Generator):
-        share = (counts + 1) / (counts.sum() + len(counts))
-        self.vectors = random.normal(0, 0.1, (len(counts), DIMENSIONS + 1)).astype(np.float32)
-        self.vectors[:, -1] = np.log(share)
-        self.squares = np.full_like(self.vectors, 1e-2)
-        self.chances, self.log_noise, self.random = np.cumsum(share), np.log(NOISE * share).astype(np.float32), random
-
-    def learn(self, hidden: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-        """One step on a batch. Returns the slopes of the context sums, whose last column is 1."""
-        noise = np.minimum(np.searchsorted(self.chances, self.random.random(NOISE)), len(self.chances) - 1)
-        right, wrong = self.vectors[chosen], self.vectors[noise]
-        up = 1 / (1 + np.exp((hidden * right).sum(1) - self.log_noise[chosen]))
-        down = -1 / (1 + np.exp(self.log_noise[noise] - hidden @ wrong.T))
-        back = up[:, None] * right + down @ wrong
-        climb(self.vectors, self.squares, np.concatenate((chosen, noise)),
-              np.concatenate((up[:, None] * hidden, down.T @ hidden)))
-        return back[:, :-1]
+    def step(self, rows: np.ndarray | slice, slopes: np.ndarray) -> None:
+        """Like ``climb``, for rows that don't repeat."""
+        squares = self.squares[rows] + slopes * slopes
+        self.squares[rows] = squares
+        self.values[rows] += RATE * slopes / np.sqrt(squares)
 
 
 def log_share(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
@@ -208,28 +185,74 @@ class Model:
         n_units = len(unit_counts)
         self.first = np.linspace(0, n_units, round(n_units ** 0.5) + 1).astype(np.int64)  # unit of each group
         self.group = np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
-        self.inputs = random.normal(0, 0.1, (n_units + 1, DIMENSIONS)).astype(np.float32)
-        self.weights = np.ones((CONTEXT, DIMENSIONS), np.float32)
-        self.words, self.groups = Outputs(unit_counts, random), Outputs(np.bincount(self.group, unit_counts), random)
+        share = (unit_counts + 1) / (unit_counts.sum() + n_units)
+        self.chances, self.log_noise = np.cumsum(share), np.log(NOISE * share).astype(np.float32)
+        self.inputs = Vectors(random.normal(0, 0.1, (n_units + 1, DIMENSIONS)))
+        self.weights = Vectors(np.ones((CONTEXT, DIMENSIONS)))
+        # Output vectors end with a bias.
+        self.words, self.groups = (Vectors(np.column_stack((random.normal(0, 0.1, (len(p), DIMENSIONS)), np.log(p))))
+                                   for p in (share, np.bincount(self.group, share)))
+
+    @property
+    def parts(self) -> tuple[Vectors, ...]:
+        return self.inputs, self.weights, self.words, self.groups
 
     def hidden(self, contexts: np.ndarray) -> np.ndarray:
         total = np.ones((len(contexts), DIMENSIONS + 1), np.float32)
-        total[:, :-1] = sum(self.inputs[contexts[:, k]] * self.weights[k] for k in range(CONTEXT))
+        total[:, :-1] = sum(self.inputs.values[contexts[:, k]] * self.weights.values[k] for k in range(CONTEXT))
         return total
 
-    def train(self, examples: np.ndarray) -> Model:
-        squares = [np.full_like(values, 1e-2) for values in (self.inputs, self.weights)]
-        places = np.arange(CONTEXT)
-        for _ in range(EPOCHS):
-            order = self.random.permutation(len(examples))
-            for start in range(0, len(order), BATCH):
-                batch = examples[order[start:start + BATCH]]
-                units, contexts = batch[:, 0], batch[:, 1:]
-                hidden = self.hidden(contexts)
-                back = self.words.learn(hidden, units) + self.groups.learn(hidden, self.group[units])
-                by_place = np.stack([(back * self.inputs[contexts[:, k]]).sum(0) for k in places])
-                climb(self.inputs, squares[0], contexts.T.ravel(), (self.weights[:, None] * back).reshape(-1, DIMENSIONS))
-                climb(self.weights, squares[1], places, by_place)
+    def learn_words(self, hidden: np.ndarray, units: np.ndarray) -> np.ndarray:
+        """Tell the units from noise, by one step. Returns the slopes of the context sums."""
+        noise = np.minimum(np.searchsorted(self.chances, self.random.random(NOISE)), len(self.chances) - 1)
+        right, wrong = self.words.values[units], self.words.values[noise]
+        up = 1 / (1 + np.exp(np.einsum("ij,ij->i", hidden, right) - self.log_noise[units]))
+        down = hidden @ wrong.T
+        np.subtract(self.log_noise[noise], down, out=down)
+        np.exp(down, out=down)
+        down += 1
+        np.divide(-1, down, out=down)
+        right *= up[:, None]
+        right += down @ wrong
+        self.words.climb(np.concatenate((units, noise)), np.concatenate((up[:, None] * hidden, down.T @ hidden)))
+        return right
+
+    def learn_groups(self, hidden: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        """Make the chosen groups likelier than all others, by one step. Returns the slopes of the context sums."""
+        chances = hidden @ self.groups.values.T
+        np.exp(chances, out=chances)
+        chances *= (-1 / (chances @ np.ones(chances.shape[1], np.float32)))[:, None]
+        chances[np.arange(len(chosen)), chosen] += 1
+        back = chances @ self.groups.values
+        self.groups.step(slice(None), chances.T @ hidden)
+        return back
+
+    def train(self, runs: np.ndarray) -> Model:
+        """Learn from rows of consecutive units, the last one first. Each but the CONTEXT earliest is learned from those before it."""
+        none, length = len(self.group), runs.shape[1] - CONTEXT
+        order, some = self.random.permutation(len(runs)), max(1, BATCH // length)
+        for start in range(0, len(order), some):
+            run = runs[order[start:start + some]]
+            before, weights = self.inputs.values[run], self.weights.values
+            earlier = [before[:, k:k + length] for k in range(1, CONTEXT + 1)]
+            units = run[:, :length].ravel()
+            real = np.flatnonzero(units < none)
+            if not len(real):
+                continue
+            hidden = np.ones((len(real), DIMENSIONS + 1), np.float32)
+            hidden[:, :-1] = sum(values * weight for values, weight in zip(earlier, weights)).reshape(-1, DIMENSIONS)[real]
+            back = np.zeros((len(units), DIMENSIONS), np.float32)
+            back[real] = (self.learn_words(hidden, units[real]) + self.learn_groups(hidden, self.group[units[real]]))[:, :-1]
+            back = back.reshape(len(run), length, DIMENSIONS)
+            by_place = np.stack([np.einsum("rij,rij->j", back, values) for values in earlier])
+            slopes = np.zeros_like(before)
+            for k, weight in enumerate(weights, 1):
+                slopes[:, k:k + length] += back * weight
+            self.inputs.climb(run.ravel(), slopes.reshape(-1, DIMENSIONS))
+            self.weights.step(np.arange(CONTEXT), by_place)
+        seen = np.bincount(runs[:, :length].ravel(), minlength=none + 1)
+        for part, n in zip(self.parts, (seen, seen[:-1].sum(), seen[:-1], seen[:-1].sum())):
+            part.seen += n
         return self
 
     def log_probabilities(self, contexts: np.ndarray, units: np.ndarray) -> np.ndarray:
@@ -242,17 +265,80 @@ class Model:
             for k in range(0, len(group), BY_GROUP):
                 few = slice(k, k + BY_GROUP)  # they stay in the processor's cache
                 hidden[few] = self.hidden(contexts[some][few])
-                logs[few] = log_share(hidden[few] @ self.groups.vectors.T, group[few])
+                logs[few] = log_share(hidden[few] @ self.groups.values.T, group[few])
             order = np.argsort(group, kind="stable")
             bounds = np.searchsorted(group[order], np.arange(len(self.first)))
             for k in np.flatnonzero(np.diff(bounds)):
                 rows, first = order[bounds[k]:bounds[k + 1]], self.first[k]
-                logs[rows] += log_share(hidden[rows] @ self.words.vectors[first:self.first[k + 1]].T,
+                logs[rows] += log_share(hidden[rows] @ self.words.values[first:self.first[k + 1]].T,
                                         units[some][rows] - first)
             found[some] = logs
         return found / np.log(10)
 
 
+def learn_apart(docs: DataFrame, text_column: str, vocabulary: Vocabulary, model: Model) -> Model:
+    """Every partition goes on from the model with all its texts. Returns the mean of their models.
+
+    The mean of a vector is weighted by how often each partition met its unit."""
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, model))
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, start = shared.value
+        learned = copy.deepcopy(start)
+        for batch in batches:
+            for block in text_blocks(batch.column(0), fold_case=True):
+                words, doc, ending = tokens(block)
+                units = own.units(words, ending)
+                learned.train(own.runs(units, doc))
+        if not learned.weights.seen.any():
+            return
+        for k, part in enumerate(learned.parts):
+            table = np.column_stack((part.values, part.squares, part.seen))
+            for first in range(0, len(table), SENT):
+                yield pa.RecordBatch.from_pylist([{"part": k, "first": first, "task": TaskContext.get().partitionId(),
+                                                   "numbers": table[first:first + SENT].tobytes()}])
+
+    def mean(group: pa.Table) -> pa.Table:
+        group = group.sort_by("task")  # so that each run adds in the same order
+        k, first = group["part"][0].as_py(), group["first"][0].as_py()
+        width = 2 * shared.value[1].parts[k].values.shape[1] + 1
+        total = 0
+        for numbers in group["numbers"]:
+            table = np.frombuffer(numbers.as_py(), np.float32).reshape(-1, width).astype(np.float64)
+            table[:, -1] += 1e-3  # units that nobody met have moved as noise
+            table[:, :-1] *= table[:, -1:]
+            total = total + table
+        return pa.table({"part": [k], "first": [first], "numbers": [(total[:, :-1] / total[:, -1:]).astype(np.float32).tobytes()]})
+
+    found = (docs.select(text_column).mapInArrow(learn, "part long, first long, task long, numbers binary")
+             .groupBy("part", "first").applyInArrow(mean, "part long, first long, numbers binary"))
+    for row in found.toArrow().to_pylist():  # as large as the model
+        part = model.parts[row["part"]]
+        table = np.frombuffer(row["numbers"], np.float32).reshape(-1, 2 * part.values.shape[1])
+        rows = slice(row["first"], row["first"] + len(table))
+        part.values[rows], part.squares[rows] = np.hsplit(table, 2)
+    return model
+
+
+def train_model(docs: DataFrame, id_column: str, text_column: str, vocabulary: Vocabulary) -> Model:
+    """Learn from every token of all texts, once.
+
+    The texts are dealt into rounds, each four times as large as the one before. The first is learned by one task, the later ones
+    by ever more tasks, which start from the mean of the models before. A task has about SHARE tokens for each vector."""
+    model = Model(vocabulary.unit_counts)
+    tasks = vocabulary.n_tokens / (SHARE * vocabulary.n_units)
+    rounds = max(1, int(np.log(3 * tasks + 1) / np.log(4)))
+    whole, done = (4 ** rounds - 1) // 3, 0
+    place = F.xxhash64(id_column, text_column)
+    for k in range(rounds):
+        turn = F.pmod(place, F.lit(whole))
+        some = docs.where((turn >= done) & (turn < done + 4 ** k)).select(text_column, place.alias("place"))
+        done += 4 ** k
+        some = some.repartition(max(1, round(tasks * 4 ** k / whole)), "place").sortWithinPartitions("place")
+        model = learn_apart(some, text_column, vocabulary, model)
+    return model
+
+
 def score_texts(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, model: Model, id_column: str,
                 text_column: str) -> DataFrame:
     """One row per document: tokens, known tokens, the log10 probability by word counts alone, and the model's."""
@@ -298,7 +384,7 @@ def language_scores(docs: DataFrame, id_column: str = "doc_id", text_column: str
     training = docs.where(~held_out(id_column))
     counts = stored(count_words(training, text_column), "word-counts")
     vocabulary = build_vocabulary(counts)
-    model = Model(vocabulary.unit_counts).train(draw_examples(training, text_column, vocabulary))
+    model = train_model(training, id_column, text_column, vocabulary)
     scores = score_texts(docs, counts, vocabulary, model, id_column, text_column)
     return scores.withColumn("held_out", held_out(id_column))
 

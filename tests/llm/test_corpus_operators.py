@@ -165,6 +165,28 @@ def test_probabilities_are_normalised_and_learned_from_context():
         assert chances.argmax() == tokens[row]
 
 
+def test_the_model_learns_from_every_token_once(spark, monkeypatch):
+    np, rounds = language_model.np, []
+    texts = [f"text {k} " + "word " * (k % 50) for k in range(400)]
+    docs = odd_documents(spark, [(k, text, None) for k, text in enumerate(texts)])
+    vocabulary = language_model.build_vocabulary(language_model.count_words(docs, "text"))
+    monkeypatch.setattr(language_model, "SHARE", 1)
+    learn = language_model.learn_apart
+
+    def learn_and_note(docs, *rest):
+        rounds.append([row.text for row in docs.collect()])
+        return learn(docs, *rest)
+
+    monkeypatch.setattr(language_model, "learn_apart", learn_and_note)
+    language_model.train_model(docs, "doc_id", "text", vocabulary)
+    assert len(rounds) > 1 and sorted(sum(rounds, [])) == sorted(texts)
+    doc = np.repeat([0, 1, 2], [1, 70, 40])
+    runs = vocabulary.runs(np.arange(111) % vocabulary.n_units, doc)
+    contexts = vocabulary.contexts(np.arange(111) % vocabulary.n_units, doc)
+    found = [row[k:k + language_model.CONTEXT + 1].tolist() for row in runs for k in reversed(range(language_model.RUN))]
+    assert [example for example in found if example[0] < vocabulary.n_units] == np.column_stack((range(111), contexts)).tolist()
+
+
 def test_more_words_get_vectors_as_the_corpus_grows(spark):
     sizes = []
     for n in (10_000, 640_000):
