@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carebridge.session import checkpoint_root
+from carebridge.session import stored
 from carebridge.sources import central
 
 
@@ -24,21 +24,15 @@ def upsert_latest(batch: DataFrame, path: str, key: list[str], order_col: str,
     partitions the batch touches are rewritten. Removals are versions like any other, which readers filter out: so a
     partition that loses its last live row is still rewritten, and an older version that comes late can't revive a key."""
     spark = batch.sparkSession
-    w = Window.partitionBy(*key).orderBy(F.col(order_col).desc())
-    latest = batch.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    versions = batch.withColumn("_new", F.lit(True))
     if central.exists(spark, path):
-        current = central.read_table(spark, path, latest.schema).join(
-            _touched(latest, partition_cols), partition_cols, "left_semi")
-        current = current.select(*latest.columns)
-        # An older version arriving late never replaces a newer one.
-        newer = latest.join(current.select(*key, F.col(order_col).alias("_cur")), key, "left").where(
-            F.col("_cur").isNull() | (F.col(order_col) >= F.col("_cur"))).drop("_cur")
-        kept = current.join(newer.select(*key), key, "left_anti")
-        merged = kept.unionByName(newer)
-    else:
-        merged = latest
-    # Cut the lineage to the files being replaced before overwriting them.
-    checkpoint_root(spark)
-    staged = merged.checkpoint(eager=True)
+        current = central.read_table(spark, path, batch.schema).join(
+            _touched(batch, partition_cols), partition_cols, "left_semi")
+        versions = versions.unionByName(current.select(*batch.columns).withColumn("_new", F.lit(False)))
+    # An older version arriving late never replaces a newer one; of equally old ones the batch's counts.
+    w = Window.partitionBy(*key).orderBy(F.col(order_col).desc(), F.col("_new").desc())
+    merged = versions.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "_new")
+    # The files being replaced are read to the end before they are overwritten.
+    staged = stored(merged, "merged")
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))

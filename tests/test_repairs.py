@@ -11,7 +11,7 @@ from carebridge.plans import analytics, history, identity, models
 from carebridge.sources import central
 from carebridge.sources.ingest import SchemaMismatch, check_schema
 from carebridge.sources.tables import SourceTables
-from carebridge.streaming import feeds
+from carebridge.streaming import feeds, keyed_table
 
 
 def test_numbers_keep_their_fraction(spark):
@@ -61,6 +61,21 @@ def test_site_activity_counts_again_after_a_stop_between_its_writes(spark, sf000
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
 
 
+def test_an_upsert_shuffles_each_row_once(spark, scratch, monkeypatch):
+    def upsert(*rows):
+        batch = spark.createDataFrame(rows, "key long, version long, value string, part long")
+        keyed_table.upsert_latest(batch, f"{scratch}/table", ["key"], "version", ["part"])
+
+    plans, stored = [], keyed_table.stored
+    monkeypatch.setattr(keyed_table, "stored", lambda df, name: plans.append(df._jdf.queryExecution().toString()) or stored(df, name))
+    upsert((1, 5, "a", 0), (2, 5, "b", 0), (3, 5, "c", 1))
+    upsert((1, 4, "older", 0), (2, 5, "as old", 0), (2, 3, "older", 0), (4, 1, "d", 0))
+    found = {r.key: r.value for r in spark.read.parquet(f"{scratch}/table").collect()}
+    assert found == {1: "a", 2: "as old", 3: "c", 4: "d"}
+    physical = plans[-1].split("== Physical Plan ==")[1]
+    assert physical.count("hashpartitioning(key") == 1
+
+
 def test_retention_series_starts_at_the_next_first_of_a_month(spark, sf0001):
     series = analytics.retention_series(spark, sf0001, first="2021-01-15", last="2021-04-20")
     assert {r.as_of for r in series.select("as_of").distinct().collect()} == {dt.date(2021, m, 1) for m in (2, 3, 4)}
