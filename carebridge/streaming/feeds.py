@@ -16,7 +16,6 @@ from pyspark.sql.streaming import StreamingQuery
 from carebridge.codebook import DEFAULT_CODEBOOK, Codebook
 from carebridge.operators.common import persons
 from carebridge.operators.registry import home_keys
-from carebridge.session import checkpoint_root
 from carebridge.sources import central
 from carebridge.sources.tables import SourceTables
 from carebridge.streaming.keyed_table import upsert_latest
@@ -99,7 +98,7 @@ def start_site_activity(encounters: DataFrame, root: str, checkpoint: str,
                         available_now: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Daily live-encounter and patient counts per site, updated as encounters stream in.
 
-    Each batch inserts its new (site, encounter_id) keys into a key table partitioned by site and month of the
+    Each batch inserts its new (site, encounter_id) keys into a key table partitioned by month of the
     encounter (repeats are no-ops: an exact repeat falls in the same month), then recounts every
     (site, day) of the batch and replaces those rows of the daily table, so a batch that is replayed after a stop between the
     two writes still brings its days up to date. A batch reads only the
@@ -120,9 +119,9 @@ def start_site_activity(encounters: DataFrame, root: str, checkpoint: str,
             seen = central.read_table(spark, keys_path, live.schema).join(
                 touched_months, ["site", "month"], "left_semi")
             live = live.join(seen.select("site", "encounter_id"), ["site", "encounter_id"], "left_anti")
-        checkpoint_root(spark)
-        staged = live.checkpoint(eager=True)
-        staged.write.mode("append").partitionBy("site", "month").parquet(keys_path)
+        # A month's keys go to four tasks at most, or each task would write a file for every month.
+        (live.repartition("month", F.pmod("encounter_id", F.lit(4)))
+         .write.mode("append").partitionBy("month").parquet(keys_path))
         counts = (central.read_table(spark, keys_path, live.schema).join(days, ["site", "month", "day"], "left_semi")
                   .groupBy("site", "day").agg(F.count(F.lit(1)).alias("encounters"),
                                               F.count_distinct("patient_id").alias("patients")))

@@ -59,6 +59,8 @@ def test_site_activity_counts_again_after_a_stop_between_its_writes(spark, sf000
                 .agg(F.count_distinct("encounter_id"), F.count_distinct("patient_id")))
     got = central.read_table(spark, f"{scratch}/out/daily").select("site", "day", "encounters", "patients")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+    keys = spark.read.parquet(f"{scratch}/out/encounter_keys")
+    assert len(keys.inputFiles()) <= 4 * keys.select("month").distinct().count()
 
 
 def test_an_upsert_shuffles_each_row_once(spark, scratch, monkeypatch):
