@@ -6,7 +6,8 @@ that of its ending times its smoothed share among the words with this ending.
 
 The vectors of the four tokens before a token are weighted by place and added. The product of this sum with the token's
 output vector is its score. The model learns to tell the tokens that follow a context from noise, and learns from every token
-of the training texts. Tasks learn from their texts side by side, and the mean of their vectors goes into the next round.
+of the training texts. Learners go through their texts side by side, and the mean of their vectors goes into the next round.
+The corpus sets the number of learners, whatever the number of partitions, so what they send stays in proportion to it.
 
 To give normalised probabilities at a bearable cost, words are dealt into groups by their endings, about as many groups as
 there are words in each. A word's probability is that of its group times its own within the group. Batched matrix products
@@ -27,7 +28,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,14 +36,14 @@ from carebridge.session import stored
 
 WORDS_PER_ROOT = 32  # words with vectors of their own, for each unit of the cube root of the number of tokens
 ENDINGS = 256        # vectors that the other words share
-SHARE = 200          # tokens that one task learns from, for each vector
+SHARE = 200          # tokens that one learner has, for each vector
 CONTEXT = 4          # tokens before a token that the model looks at
 RUN = 32             # tokens that are learned in a row
 HEAD_WORDS = 1 << 19  # most word counts that travel to the tasks
 SMOOTHING = 0.1
 END = np.int64(-1)
 DIMENSIONS, NOISE, BATCH, RATE = 32, 64, 1024, 0.1
-SENT = 1024  # vectors that tasks send in one row
+SENT = 1024  # vectors that learners send in one row
 SCORED, BY_GROUP = 1 << 16, 1 << 11  # tokens that are scored at once, and those in one product with all groups
 
 
@@ -276,30 +276,28 @@ class Model:
         return found / np.log(10)
 
 
-def learn_apart(docs: DataFrame, text_column: str, vocabulary: Vocabulary, model: Model) -> Model:
-    """Every partition goes on from the model with all its texts. Returns the mean of their models.
+def learn_apart(docs: DataFrame, vocabulary: Vocabulary, model: Model) -> Model:
+    """Every ``learner`` goes on from the model with all rows of ``text`` that name it. Returns the mean of their models.
 
-    The mean of a vector is weighted by how often each partition met its unit."""
+    The mean of a vector is weighted by how often each learner met its unit."""
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, model))
 
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def learn(learner: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, start = shared.value
         learned = copy.deepcopy(start)
         for batch in batches:
-            for block in text_blocks(batch.column(0), fold_case=True):
+            for block in text_blocks(batch.column("text"), fold_case=True):
                 words, doc, ending = tokens(block)
                 units = own.units(words, ending)
                 learned.train(own.runs(units, doc))
-        if not learned.weights.seen.any():
-            return
         for k, part in enumerate(learned.parts):
             table = np.column_stack((part.values, part.squares, part.seen))
             for first in range(0, len(table), SENT):
-                yield pa.RecordBatch.from_pylist([{"part": k, "first": first, "task": TaskContext.get().partitionId(),
+                yield pa.RecordBatch.from_pylist([{"part": k, "first": first, "learner": learner[0].as_py(),
                                                    "numbers": table[first:first + SENT].tobytes()}])
 
     def mean(group: pa.Table) -> pa.Table:
-        group = group.sort_by("task")  # so that each run adds in the same order
+        group = group.sort_by("learner")  # so that each run adds in the same order
         k, first = group["part"][0].as_py(), group["first"][0].as_py()
         width = 2 * shared.value[1].parts[k].values.shape[1] + 1
         total = 0
@@ -310,7 +308,7 @@ def learn_apart(docs: DataFrame, text_column: str, vocabulary: Vocabulary, model
             total = total + table
         return pa.table({"part": [k], "first": [first], "numbers": [(total[:, :-1] / total[:, -1:]).astype(np.float32).tobytes()]})
 
-    found = (docs.select(text_column).mapInArrow(learn, "part long, first long, task long, numbers binary")
+    found = (docs.groupBy("learner").applyInArrow(learn, "part long, first long, learner long, numbers binary")
              .groupBy("part", "first").applyInArrow(mean, "part long, first long, numbers binary"))
     for row in found.toArrow().to_pylist():  # as large as the model
         part = model.parts[row["part"]]
@@ -323,19 +321,21 @@ def learn_apart(docs: DataFrame, text_column: str, vocabulary: Vocabulary, model
 def train_model(docs: DataFrame, id_column: str, text_column: str, vocabulary: Vocabulary) -> Model:
     """Learn from every token of all texts, once.
 
-    The texts are dealt into rounds, each four times as large as the one before. The first is learned by one task, the later ones
-    by ever more tasks, which start from the mean of the models before. A task has about SHARE tokens for each vector."""
+    The texts are dealt into rounds, each four times as large as the one before. The first has one learner, the later ones have
+    ever more, which start from the mean of the models before. A learner has about SHARE tokens for each vector."""
     model = Model(vocabulary.unit_counts)
-    tasks = vocabulary.n_tokens / (SHARE * vocabulary.n_units)
-    rounds = max(1, int(np.log(3 * tasks + 1) / np.log(4)))
+    learners = vocabulary.n_tokens / (SHARE * vocabulary.n_units)
+    rounds = max(1, int(np.log(3 * learners + 1) / np.log(4)))
     whole, done = (4 ** rounds - 1) // 3, 0
     place = F.xxhash64(id_column, text_column)
     for k in range(rounds):
         turn = F.pmod(place, F.lit(whole))
-        some = docs.where((turn >= done) & (turn < done + 4 ** k)).select(text_column, place.alias("place"))
+        n = max(1, round(learners * 4 ** k / whole))
+        some = (docs.where((turn >= done) & (turn < done + 4 ** k))
+                .select(F.col(text_column).alias("text"), place.alias("place"), F.pmod(F.hash(place), F.lit(n)).alias("learner")))
         done += 4 ** k
-        some = some.repartition(max(1, round(tasks * 4 ** k / whole)), "place").sortWithinPartitions("place")
-        model = learn_apart(some, text_column, vocabulary, model)
+        some = some.repartition(4 * n, "learner").sortWithinPartitions("learner", "place")  # few learners have to share a task
+        model = learn_apart(some, vocabulary, model)
     return model
 
 

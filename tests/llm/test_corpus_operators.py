@@ -187,6 +187,15 @@ def test_the_model_learns_from_every_token_once(spark, monkeypatch):
     assert [example for example in found if example[0] < vocabulary.n_units] == np.column_stack((range(111), contexts)).tolist()
 
 
+def test_each_learner_sends_one_model_however_its_texts_are_partitioned(spark):
+    np = language_model.np
+    docs = spark.createDataFrame([(f"text {k} " + "word " * k, k) for k in range(5)], "text string, learner int")
+    vocabulary = language_model.build_vocabulary(language_model.count_words(docs, "text"))
+    one, many = (language_model.learn_apart(own, vocabulary, language_model.Model(vocabulary.unit_counts))
+                 for own in (docs.coalesce(1), docs.repartition(9)))
+    assert all(np.array_equal(a.values, b.values) for a, b in zip(one.parts, many.parts, strict=True))
+
+
 def test_more_words_get_vectors_as_the_corpus_grows(spark):
     sizes = []
     for n in (10_000, 640_000):
