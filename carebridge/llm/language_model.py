@@ -61,16 +61,28 @@ def tokens(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             np.insert(block.doc, ends_at, np.arange(block.n_docs)), np.insert(last * 256 + before, ends_at, 0))
 
 
+def keep_freed_memory() -> None:
+    """Let the C library reuse the memory of arrays, as handing it back after each step takes time.
+
+    It does so for arrays up to the size of the largest one freed so far, but not beyond 32 MB."""
+    np.empty(31 << 20, np.uint8)
+
+
 def count_words(docs: DataFrame, text_column: str) -> DataFrame:
     """Every token of the texts: its hash, ending and count."""
 
+    def added(table: pa.Table) -> pa.Table:
+        found = table.group_by("word", use_threads=False).aggregate([("ending", "min"), ("n", "sum")])
+        return found.select(["word", "ending_min", "n_sum"]).rename_columns(["word", "ending", "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            found = []
             for block in text_blocks(batch.column(0), fold_case=True):
                 words, _, ending = tokens(block)
-                _, first, n = np.unique(words, return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(words[first]), pa.array(ending[first]), pa.array(n)],
-                                                 ["word", "ending", "n"])
+                found.append(added(pa.table({"word": words, "ending": ending, "n": np.ones(len(words), np.int64)})))
+            if found:
+                yield from added(pa.concat_tables(found)).to_batches()
 
     return (docs.select(text_column).mapInArrow(count, "word long, ending long, n long")
             .groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n")))
@@ -107,6 +119,15 @@ class Vocabulary:
         at = np.minimum(np.searchsorted(self.own, words), len(self.own) - 1)
         return np.where(self.own[at] == words, self.own_unit[at], shared)
 
+    def counts(self, words: np.ndarray, units: np.ndarray) -> np.ndarray:
+        """The counts of the head words among these, 0 for all others."""
+        found = np.where(units < len(self.own), self.unit_counts[units], 0)
+        others = np.flatnonzero(units >= len(self.own))  # only they need a search of the whole head
+        if len(self.head) and len(others):
+            at = np.minimum(np.searchsorted(self.head, words[others]), len(self.head) - 1)
+            found[others] = np.where(self.head[at] == words[others], self.head_counts[at], 0)
+        return found
+
     def contexts(self, units: np.ndarray, doc: np.ndarray) -> np.ndarray:
         """The units of the CONTEXT tokens before each token in its text, the nearest first; n_units where there is none."""
         before = np.full((len(units), CONTEXT), self.n_units, np.int32)
@@ -160,13 +181,17 @@ class Vectors:
         order = np.argsort(rows.astype(np.uint16) if len(self.values) <= 1 << 16 else rows, kind="stable")
         rows = rows[order]
         first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
-        self.step(rows[first], np.add.reduceat(slopes[order], first))
+        self.step(rows[first], np.add.reduceat(slopes.take(order, 0), first))
 
-    def step(self, rows: np.ndarray | slice, slopes: np.ndarray) -> None:
-        """Like ``climb``, for rows that don't repeat."""
-        squares = self.squares[rows] + slopes * slopes
+    def step(self, rows: np.ndarray, slopes: np.ndarray) -> None:
+        """Like ``climb``, for rows that don't repeat. Overwrites the slopes."""
+        squares = slopes * slopes
+        squares += self.squares.take(rows, 0)
         self.squares[rows] = squares
-        self.values[rows] += RATE * slopes / np.sqrt(squares)
+        slopes *= RATE
+        slopes /= np.sqrt(squares, out=squares)
+        slopes += self.values.take(rows, 0)
+        self.values[rows] = slopes
 
 
 def log_share(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
@@ -199,13 +224,13 @@ class Model:
 
     def hidden(self, contexts: np.ndarray) -> np.ndarray:
         total = np.ones((len(contexts), DIMENSIONS + 1), np.float32)
-        total[:, :-1] = sum(self.inputs.values[contexts[:, k]] * self.weights.values[k] for k in range(CONTEXT))
+        total[:, :-1] = sum(self.inputs.values.take(contexts[:, k], 0) * self.weights.values[k] for k in range(CONTEXT))
         return total
 
     def learn_words(self, hidden: np.ndarray, units: np.ndarray) -> np.ndarray:
         """Tell the units from noise, by one step. Returns the slopes of the context sums."""
         noise = np.minimum(np.searchsorted(self.chances, self.random.random(NOISE)), len(self.chances) - 1)
-        right, wrong = self.words.values[units], self.words.values[noise]
+        right, wrong = self.words.values.take(units, 0), self.words.values[noise]
         up = 1 / (1 + np.exp(np.einsum("ij,ij->i", hidden, right) - self.log_noise[units]))
         down = hidden @ wrong.T
         np.subtract(self.log_noise[noise], down, out=down)
@@ -224,7 +249,7 @@ class Model:
         chances *= (-1 / (chances @ np.ones(chances.shape[1], np.float32)))[:, None]
         chances[np.arange(len(chosen)), chosen] += 1
         back = chances @ self.groups.values
-        self.groups.step(slice(None), chances.T @ hidden)
+        self.groups.step(np.arange(len(self.groups.values)), chances.T @ hidden)
         return back
 
     def train(self, runs: np.ndarray) -> Model:
@@ -233,7 +258,7 @@ class Model:
         order, some = self.random.permutation(len(runs)), max(1, BATCH // length)
         for start in range(0, len(order), some):
             run = runs[order[start:start + some]]
-            before, weights = self.inputs.values[run], self.weights.values
+            before, weights = self.inputs.values.take(run, 0), self.weights.values
             earlier = [before[:, k:k + length] for k in range(1, CONTEXT + 1)]
             units = run[:, :length].ravel()
             real = np.flatnonzero(units < none)
@@ -270,7 +295,7 @@ class Model:
             bounds = np.searchsorted(group[order], np.arange(len(self.first)))
             for k in np.flatnonzero(np.diff(bounds)):
                 rows, first = order[bounds[k]:bounds[k + 1]], self.first[k]
-                logs[rows] += log_share(hidden[rows] @ self.words.values[first:self.first[k + 1]].T,
+                logs[rows] += log_share(hidden.take(rows, 0) @ self.words.values[first:self.first[k + 1]].T,
                                         units[some][rows] - first)
             found[some] = logs
         return found / np.log(10)
@@ -283,6 +308,7 @@ def learn_apart(docs: DataFrame, vocabulary: Vocabulary, model: Model) -> Model:
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, model))
 
     def learn(learner: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keep_freed_memory()
         own, start = shared.value
         learned = copy.deepcopy(start)
         for batch in batches:
@@ -346,15 +372,16 @@ def score_texts(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, mode
     id_type = docs.schema[id_column].dataType.simpleString()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keep_freed_memory()
         own, learned = shared.value
         for batch in batches:
             for block in text_blocks(batch.column(1), fold_case=True):
                 words, doc, ending = tokens(block)
                 units = own.units(words, ending)
                 by_unit = learned.log_probabilities(own.contexts(units, doc), units) - own.unit_norm[units]
-                at = np.minimum(np.searchsorted(own.head, words), max(len(own.head) - 1, 0))
-                frequent = own.head[at] == words if len(own.head) else np.zeros(len(words), bool)
-                logs = np.log10(own.head_counts[at[frequent]] + SMOOTHING)
+                n = own.counts(words, units)
+                frequent = n > 0
+                logs = np.log10(n[frequent] + SMOOTHING)
                 rare = running_total(np.bincount(doc[~frequent], minlength=block.n_docs)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(block.first_row, block.n_docs), pa.array(block.per_doc(doc)),
