@@ -71,18 +71,16 @@ def keep_freed_memory() -> None:
 def count_words(docs: DataFrame, text_column: str) -> DataFrame:
     """Every token of the texts: its hash, ending and count."""
 
-    def added(table: pa.Table) -> pa.Table:
-        found = table.group_by("word", use_threads=False).aggregate([("ending", "min"), ("n", "sum")])
-        return found.select(["word", "ending_min", "n_sum"]).rename_columns(["word", "ending", "n"])
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for block in text_blocks(batch.column(0), fold_case=True):
                 words, _, ending = tokens(block)
-                found.append(added(pa.table({"word": words, "ending": ending, "n": np.ones(len(words), np.int64)})))
+                words, first, n = np.unique(words, return_index=True, return_counts=True)
+                found.append(pa.table({"word": words, "ending": ending[first], "n": n}))
             if found:
-                yield from added(pa.concat_tables(found)).to_batches()
+                counts = pa.concat_tables(found).group_by("word", use_threads=False).aggregate([("ending", "min"), ("n", "sum")])
+                yield from counts.select(["word", "ending_min", "n_sum"]).rename_columns(["word", "ending", "n"]).to_batches()
 
     return (docs.select(text_column).mapInArrow(count, "word long, ending long, n long")
             .groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n")))
